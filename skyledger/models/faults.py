@@ -1,5 +1,8 @@
 """Finding feeds that pass every check and are still wrong: stuck sensors, changed units, swapped locations."""
 
+from collections.abc import Iterable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,18 +12,22 @@ from skyledger.operators.neighbours import nearest_neighbours
 from skyledger.rules import MEASURES, REQUIRED_COLUMNS, ROWS_PER_LOCATION
 from skyledger.session import checkpoint
 
-# Codes and compass directions have no meaningful mean; they are judged by the signals further down.
+# Codes and compass directions have no meaningful mean; other signals look at them.
 _AVERAGED = [measure for measure in MEASURES if measure not in ("weather_code", "wind_direction_10m")]
 _LONG_TAILED = ("precipitation", "rain", "wind_speed_10m", "wind_gusts_10m")
 _NEVER_STILL = ("temperature_2m", "relative_humidity_2m", "wind_speed_10m", "wind_direction_10m")
 
+
+def _level(measure: str) -> str:
+    """A measure's daily mean. With many hours missing it would only tell which hours those are, so it is null."""
+    mean = f"ln(1 + abs(avg({measure})))" if measure in _LONG_TAILED else f"avg({measure})"
+    return f"if(count({measure}) >= 0.9 * count(*), {mean}, NULL)"
+
+
 # What is measured of a city's day: each measure's level, whether it moves, and whether measures contradict
 # each other. WMO codes from 50 up report precipitation.
 SIGNALS = {
-    **{
-        f"{measure} level": f"ln(1 + abs(avg({measure})))" if measure in _LONG_TAILED else f"avg({measure})"
-        for measure in _AVERAGED
-    },
+    **{f"{measure} level": _level(measure) for measure in _AVERAGED},
     **{f"{measure} variation": f"ln(0.01 + stddev_pop({measure}))" for measure in _NEVER_STILL},
     "felt minus measured temperature": "avg(apparent_temperature - temperature_2m)",
     "gusts below the wind speed": "avg(int(wind_gusts_10m < wind_speed_10m))",
@@ -28,11 +35,32 @@ SIGNALS = {
     "code contradicts precipitation": "avg(int((weather_code >= 50) <> (precipitation > 0)))",
 }
 
+# Spreads are read off the 99th percentile, which in a normal distribution is this many standard deviations.
+# Unlike the standard deviation itself, it is not widened by the very faults that are looked for.
+_P99_DEVIATIONS = 2.576
+
 # The least spread assumed of any signal, so that one which is nearly always zero does not give endless scores.
 _LEAST_SPREAD = 0.05
 
 
-def rank_faulty_days(readings: DataFrame, locations: DataFrame, neighbour_km: float = 500, places: int = 10) -> DataFrame:
+@dataclass(frozen=True)
+class _Norm:
+    """What is normal for a signal: its spread, the share of a neighbour's departure to expect, and the spread left."""
+
+    spread: float
+    slope: float
+    residual_spread: float
+
+    def score(self, own: str, theirs: str) -> str:
+        """SQL for a departure in standard deviations. Of two neighbours at odds, the more unusual is the suspect."""
+        alone = f"abs({own}) / {self.spread!r}D"
+        beside = f"abs({own} - {self.slope!r}D * {theirs}) / {self.residual_spread!r}D"
+        return f"round(if(abs({own}) >= abs({theirs}), {beside}, least({alone}, {beside})), 3)"
+
+
+def rank_faulty_days(
+    readings: DataFrame, locations: DataFrame, neighbour_km: float = 500, places: int = 10
+) -> DataFrame:
     """Each day's ``places`` most suspect listed cities, among those whose day is complete and passes the checks.
 
     A signal's departure is its distance from the city's own median. Real weather moves nearby cities alike, so a
@@ -40,54 +68,55 @@ def rank_faulty_days(readings: DataFrame, locations: DataFrame, neighbour_km: fl
     ``neighbour_km``. ``score`` is the greatest unexplained departure in standard deviations, and ``signal`` says
     which it is. Sound days rarely score above 5.
     """
-    departures = checkpoint(_departures(_day_signals(readings)))
+    departures = checkpoint(_departures(readings))
     nearby = nearest_neighbours(locations).select(
         "city", F.when(F.col("distance_km") <= neighbour_km, F.col("neighbour")).alias("neighbour")
     )
-    days = checkpoint(
-        departures.join(nearby, "city").join(
-            departures.selectExpr("city AS neighbour", "day", "own AS theirs"), ["neighbour", "day"], "left"
-        )
-    )
-    worst = F.array_max(F.array(*_scores(days)))
+    theirs = departures.selectExpr("city AS neighbour", "day", "own AS theirs")
+    days = checkpoint(departures.join(nearby, "city").join(theirs, ["neighbour", "day"], "left"))
     return (
-        days.select("day", "city", "neighbour", F.inline(F.array(worst)))
+        days.select("day", "city", "neighbour", F.inline(F.array(_worst_signal(_fit(days)))))
         .withColumn("place", F.row_number().over(Window.partitionBy("day").orderBy(F.desc("score"), "city")))
         .where(F.col("place") <= places)
         .select("day", "place", "city", "score", "signal", "neighbour")
     )
 
 
-def _day_signals(readings: DataFrame) -> DataFrame:
-    """The array of ``SIGNALS`` of each city day that has a sound reading for every hour."""
+def _departures(readings: DataFrame) -> DataFrame:
+    """For each city day with a sound reading in every hour, ``own``: its ``SIGNALS`` less the city's medians."""
+    own = ", ".join(f"signals[{at}] - median(signals[{at}]) OVER (PARTITION BY city)" for at in range(len(SIGNALS)))
     return (
         readings.where(on_the_hour("date") & plausible("temperature_2m"))
         .dropna(subset=list(REQUIRED_COLUMNS))
         .groupBy("city", "day")
         .agg(F.count("*").alias("hours"), F.expr(f"array({', '.join(SIGNALS.values())}) AS signals"))
         .where(F.col("hours") == ROWS_PER_LOCATION)
+        .selectExpr("city", "day", f"array({own}) AS own")
     )
 
 
-def _departures(days: DataFrame) -> DataFrame:
-    """Each signal less its median over the city's days, which a few faulty days do not move."""
-    own = ", ".join(f"signals[{at}] - median(signals[{at}]) OVER (PARTITION BY city)" for at in range(len(SIGNALS)))
-    return days.selectExpr("city", "day", f"array({own}) AS own")
-
-
-def _scores(days: DataFrame) -> list[Column]:
-    """Fit every signal in one pass, and return an expression for each one's ``score``."""
-    moments = [
-        f"struct(stddev_pop(own[{at}]), regr_slope(own[{at}], theirs[{at}]), regr_r2(own[{at}], theirs[{at}]))"
-        for at in range(len(SIGNALS))
-    ]
-    scores = []
-    for at, (signal, (spread, slope, explained)) in enumerate(zip(SIGNALS, days.selectExpr(*moments).first())):
-        spread_alone = max(spread or 0.0, _LEAST_SPREAD)
-        spread_beside = max(spread_alone * max(1 - (explained or 0.0), 0.0) ** 0.5, _LEAST_SPREAD)
-        alone = f"abs(own[{at}]) / {spread_alone!r}D"
-        beside = f"abs(own[{at}] - {slope or 0.0!r}D * theirs[{at}]) / {spread_beside!r}D"
-        # When two neighbours disagree, the one nearer to its own normal is not the suspect.
-        score = f"if(abs(own[{at}]) >= abs(theirs[{at}]), {beside}, least({alone}, {beside}))"
-        scores.append(F.expr(f"struct(round({score}, 3) AS score, '{signal}' AS signal)"))
-    return scores
+def _fit(days: DataFrame) -> list[_Norm]:
+    """The norms of all signals, in three passes that each return one number per signal."""
+
+    def measure(aggregates: Iterable[str]) -> list[float]:
+        return list(days.selectExpr(*(f"if(abs({one}) < double('inf'), {one}, 0)" for one in aggregates)).first())
+
+    def spreads_of(values: Iterable[str]) -> list[float]:
+        tails = measure(f"percentile_approx(abs({value}), 0.99)" for value in values)
+        return [max(tail / _P99_DEVIATIONS, _LEAST_SPREAD) for tail in tails]
+
+    spreads = spreads_of(f"own[{at}]" for at in range(len(SIGNALS)))
+    slopes = measure(
+        f"regr_slope(if(greatest(abs(own[{at}]), abs(theirs[{at}])) < {4 * spread!r}D, own[{at}], NULL), theirs[{at}])"
+        for at, spread in enumerate(spreads)
+    )
+    residual_spreads = spreads_of(f"own[{at}] - {slope!r}D * theirs[{at}]" for at, slope in enumerate(slopes))
+    return list(map(_Norm, spreads, slopes, residual_spreads))
+
+
+def _worst_signal(norms: list[_Norm]) -> Column:
+    scores = (
+        f"struct({norm.score(f'own[{at}]', f'theirs[{at}]')} AS score, '{signal}' AS signal)"
+        for at, (signal, norm) in enumerate(zip(SIGNALS, norms))
+    )
+    return F.expr(f"greatest({', '.join(scores)})")
