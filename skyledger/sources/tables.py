@@ -89,7 +89,9 @@ class Table:
         Only the rows' own days are searched for their keys. Passing these as ``days`` saves looking them up.
         """
         if not self.spec.partition_by:
-            self.append(unmatched(rows, self.read(), key))
+            new_rows = unmatched(rows, self.read(), key)
+            if not new_rows.isEmpty():
+                self.append(new_rows)
             return
         wanted = set(collect_days(rows, self._day_column) if days is None else days)
         begun = wanted.intersection(self.days())
