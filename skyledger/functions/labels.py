@@ -43,6 +43,6 @@ def most_frequent(column: str, labels: Sequence[str]) -> Column:
 
     One counter per label keeps the aggregate fixed in width, and so in generated code, which ``mode`` is not.
     """
-    counts = {name: f"count_if({column} = '{name}')" for name in labels}
+    counts = {name: f"count(*) FILTER (WHERE {column} = '{name}')" for name in labels}
     branches = " ".join(f"WHEN {count} THEN '{name}'" for name, count in counts.items())
     return F.expr(f"CASE greatest({', '.join(counts.values())}) {branches} END")

@@ -62,12 +62,11 @@ def temperature_anomalies(readings: DataFrame, deviations: float = 3) -> DataFra
     Readings are summed per clock hour before a city's hours meet, and only the few hours whose extremes stand out
     are joined back. The test itself is on whole hundredths, free of roots and division, so it is exact at the edge.
     """
-    kept = readings.where(plausible("temperature_2m")).select(
-        "city",
-        "date",
-        "temperature_2m",
-        hundredths("temperature_2m").alias("value"),
-        epoch_hour("date").alias("hour"),
+    # The join below would add the test of the hour on one side only; with it on both, they share one scan.
+    kept = (
+        readings.withColumn("hour", epoch_hour("date"))
+        .where(plausible("temperature_2m") & F.isnotnull("hour"))
+        .select("city", "date", "hour", "temperature_2m", hundredths("temperature_2m").alias("value"))
     )
     hours = kept.groupBy("city", "hour").agg(
         F.count("*").alias("peers"),

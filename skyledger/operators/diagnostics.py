@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.exact import nan_to_null
 from skyledger.functions.names import folded_name
+from skyledger.operators.keys import never_broadcast
 from skyledger.operators.quality import is_missing, out_of_range
 from skyledger.rules import MEASURES, REQUIRED_COLUMNS
 
@@ -39,7 +40,7 @@ def flag_faults(bronze: DataFrame) -> DataFrame:
     found again by its id, which spreads the join evenly even if a single reading is a third of the table.
     """
     reading = ["ingest_day", "city", "date"]
-    originals = bronze.groupBy(*reading).agg(F.min("id").alias("id"))
+    originals = never_broadcast(bronze.groupBy(*reading).agg(F.min("id").alias("id")))
     identity = F.struct(*reading, "id")
     flags = {
         "has_null": F.greatest(*map(is_missing, REQUIRED_COLUMNS)),

@@ -16,6 +16,15 @@ def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) ->
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have ``rows`` joined by a shuffle.
+
+    Spark picks broadcasts by the size of the files read, which says little about rows that were exploded from
+    arrays or that compress as well as readings do.
+    """
+    return rows.hint("merge")
+
+
 def unmatched(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key does not occur in ``stored``. Nulls in a key are equal."""
     stored_keys = stored.select(F.struct(*key).alias("_stored_key")).distinct()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.exact import exact_mean
 from skyledger.functions.geo import AXES, chord, great_circle_km, unit_vector
+from skyledger.operators.keys import never_broadcast
 from skyledger.operators.locations import city_positions
 from skyledger.session import checkpoint
 
@@ -46,7 +47,7 @@ def nearest_neighbours(locations: DataFrame) -> DataFrame:
 def compare_with_neighbours(gold: DataFrame, locations: DataFrame) -> DataFrame:
     """How far each city's daily mean temperature lies from its nearest neighbour's, on the days both have one."""
     pairs = nearest_neighbours(locations)
-    means = gold.where("avg_temperature IS NOT NULL")
+    means = gold.where("day IS NOT NULL AND avg_temperature IS NOT NULL")
     return (
         pairs.join(means.selectExpr("city", "day", "avg_temperature AS own"), "city", "left")
         .join(means.selectExpr("city AS neighbour", "day", "avg_temperature AS theirs"), ["neighbour", "day"], "left")
@@ -109,7 +110,7 @@ def _search(sites: DataFrame) -> DataFrame:
     )
     closest = F.min(F.struct(F.round("distance_km", _TIE_DECIMALS), "neighbour", "distance_km"))
     return (
-        probes.join(index, ["level", *AXES])
+        probes.join(never_broadcast(index), ["level", *AXES])
         .where(F.expr("neighbour <> city") & (chord("origin", "at") <= F.col("reach")))
         .withColumn("distance_km", great_circle_km("origin", "at"))
         .groupBy("city")

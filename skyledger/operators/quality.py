@@ -1,7 +1,7 @@
 """The five checks of a bronze batch: row count, nulls, temperature range, city completeness and duplicates.
 
-Rows are tallied per city and time, then per city, then per batch. Every level adds up, so all five checks of any
-number of batches share one pass, and tallies made at different times can be combined.
+Rows are tallied per city and day of readings, then per city, then per batch. Every level adds up, so all five
+checks of any number of batches share one pass, and tallies made at different times can be combined.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions.exact import nan_to_null
 from skyledger.functions.labels import plausible
+from skyledger.functions.times import HOUR_US, epoch_hour
 from skyledger.operators.days import on_each_day
 from skyledger.rules import MEASURES, PLAUSIBLE_TEMPERATURE, REQUIRED_COLUMNS, ROWS_PER_LOCATION
 
 STAGES = ("row_count", "null_check", "temperature_range", "city_completeness", "duplicate_check")
-TALLIES = ("rows_checked", "out_of_range", *(f"null_{column}" for column in REQUIRED_COLUMNS))
+
+_COUNTS = ("rows_checked", "out_of_range", *(f"null_{column}" for column in REQUIRED_COLUMNS))
+TALLY_KEY = {"ingest_day": "DATE", "city": "STRING", "series": "BIGINT"}
+TALLIES = {**TALLY_KEY, "hours": "INT", **dict.fromkeys(_COUNTS, "BIGINT")}
 
 
 def is_missing(column: str) -> Column:
@@ -31,17 +35,27 @@ def out_of_range() -> Column:
 
 
 def tally_readings(bronze: DataFrame) -> DataFrame:
-    """Counts of rows and of faults per ingest day, city and time."""
-    return bronze.groupBy("ingest_day", "city", "date").agg(
-        F.count("*").alias("rows_checked"),
-        F.count_if(out_of_range()).alias("out_of_range"),
-        *(F.count_if(is_missing(column)).alias(f"null_{column}") for column in REQUIRED_COLUMNS),
+    """Counts of rows and of faults per ``TALLY_KEY``, and in ``hours`` a bit for each distinct time.
+
+    A ``series`` is the up to 24 instants of one UTC day that lie whole hours apart, named by the first. That tells
+    duplicates exactly, to the microsecond, while an hourly feed is shuffled as one row per city and day.
+    """
+    return (
+        bronze.withColumn("hour", F.pmod(epoch_hour("date"), 24))
+        .withColumn("series", F.expr(f"unix_micros(date) - hour * {HOUR_US}"))
+        .groupBy(*TALLY_KEY)
+        .agg(
+            F.expr("bit_or(shiftleft(1, int(coalesce(hour, 0)))) AS hours"),
+            F.count("*").alias("rows_checked"),
+            F.count_if(out_of_range()).alias("out_of_range"),
+            *(F.count_if(is_missing(column)).alias(f"null_{column}") for column in REQUIRED_COLUMNS),
+        )
     )
 
 
 def combine_tallies(tallies: DataFrame) -> DataFrame:
     """Merge tallies of parts of a batch into those of the whole."""
-    return tallies.groupBy("ingest_day", "city", "date").agg(*_totals(TALLIES))
+    return tallies.groupBy(*TALLY_KEY).agg(F.bit_or("hours").alias("hours"), *_totals(_COUNTS))
 
 
 def check_batch(batch: DataFrame, locations: DataFrame) -> DataFrame:
@@ -90,12 +104,12 @@ def _totals(columns: Sequence[str]) -> list[Column]:
 def _findings(tallies: DataFrame, expected: DataFrame, per_day: bool) -> DataFrame:
     """One row of counts per batch. Expected cities join the tallies as empty rows, so absentees sum to zero."""
     batch = ["ingest_day"] if per_day else []
-    totals = _totals([*TALLIES, "distinct_readings", "locations"])
+    totals = _totals([*_COUNTS, "distinct_readings", "locations"])
     if not per_day:
         totals.append(F.max("ingest_day").alias("ingest_day"))
     absent = F.expr("rows_checked = 0")
     return (
-        tallies.withColumn("distinct_readings", F.lit(1))
+        tallies.withColumn("distinct_readings", F.bit_count("hours"))
         .unionByName(expected.withColumn("locations", F.lit(1)), allowMissingColumns=True)
         .groupBy(*batch, "city")
         .agg(*totals)

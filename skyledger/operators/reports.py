@@ -86,7 +86,7 @@ def precipitation_comparison(gold: DataFrame) -> DataFrame:
     Ranking a day's cities directly would sort them all in one task. Ranks are read off a histogram instead, which
     has one row per distinct two-place total however many cities there are.
     """
-    totals = gold.select("day", "city", "total_precipitation")
+    totals = gold.where("day IS NOT NULL").select("day", "city", "total_precipitation")
     whole_day = Window.partitionBy("day")
     wetter = whole_day.orderBy(F.desc("total_precipitation")).rowsBetween(Window.unboundedPreceding, -1)
     day_total = F.sum(hundredths("total_precipitation") * F.col("count")).over(whole_day)

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from skyledger.functions.exact import exact_mean, hundredths, round2
 from skyledger.functions.labels import plausible
 from skyledger.operators.answers import last_answer_per_reading, to_readings
+from skyledger.operators.keys import never_broadcast
 
 VERIFIED_MEASURES = ("temperature_2m", "precipitation", "wind_speed_10m")
 
 
 def archive_readings(answers: DataFrame) -> DataFrame:
     """One row per city and time that the archive covers, with ``archive_<measure>`` to two places."""
-    readings = last_answer_per_reading(to_readings(answers.where("endpoint = 'archive'")))
+    readings = never_broadcast(last_answer_per_reading(to_readings(answers.where("endpoint = 'archive'"))))
     return readings.select("city", "date", *(round2(name).alias(f"archive_{name}") for name in VERIFIED_MEASURES))
 
 

@@ -45,8 +45,8 @@ def ingest(warehouse: Warehouse, payloads: DataFrame, locations: DataFrame) -> l
 
 def report_rejects(warehouse: Warehouse, answers: DataFrame) -> None:
     """Keep each answer that cannot be loaded, whole and with its reason, and warn with a count per reason."""
-    failures = rejected(answers)
-    if reasons := dict(failures.groupBy("reason").count().collect()):
-        table = warehouse.table(REJECTED_ANSWERS)
-        table.append_new(failures, ["ingested_at", "endpoint", "location_idx", "answer_id"])
-        log.warning("%d answer(s) could not be loaded, see %s: %s", sum(reasons.values()), table.name, reasons)
+    with cached(rejected(answers)) as failures:
+        if reasons := dict(failures.groupBy("reason").count().collect()):
+            table = warehouse.table(REJECTED_ANSWERS)
+            table.append_new(failures, ["ingested_at", "endpoint", "location_idx", "answer_id"])
+            log.warning("%d answer(s) could not be loaded, see %s: %s", sum(reasons.values()), table.name, reasons)

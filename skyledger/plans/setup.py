@@ -28,7 +28,8 @@ def set_up(warehouse: Warehouse, export: Export) -> None:
 def restore(warehouse: Warehouse, export: Export) -> None:
     """Move an export in so that the next daily run carries on where the exported warehouse left off."""
     set_up(warehouse, export)
-    import_silver(warehouse, export.loaded_batches())
+    loaded = warehouse.bronze.read().join(export.read("silver_loads"), "ingested_at", "left_semi")
+    warehouse.silver.append_days(clean(loaded))
     import_gold_keys(warehouse, export.read("gold_keys"))
 
 

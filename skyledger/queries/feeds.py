@@ -10,7 +10,6 @@ from skyledger.plans.backfill import fetch_days
 from skyledger.plans.ingest import REJECTED_ANSWERS, report_rejects
 from skyledger.queries import EXPORT_DAY, EXPORT_SPAN
 from skyledger.rules import MEASURES
-from skyledger.session import cached
 from skyledger.sources.export import Export
 from skyledger.sources.warehouse import Warehouse
 
@@ -37,8 +36,7 @@ def explode_hourly(spark: SparkSession, folder: str) -> DataFrame:
 def isolate_bad_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the recorded blocks that cannot be loaded, and list them with their reasons."""
     warehouse = Warehouse.scratch(spark)
-    with cached(answers.rejected(Export(spark, folder).block_answers())) as failures:
-        report_rejects(warehouse, failures)
+    report_rejects(warehouse, Export(spark, folder).block_answers())
     quarantine = warehouse.table(REJECTED_ANSWERS).read()
     return quarantine.selectExpr("answer_id AS block_id", "location_idx", "city", "target_day", "endpoint", "reason")
 

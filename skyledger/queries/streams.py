@@ -1,72 +1,85 @@
 """The streaming jobs, fed with an export's tables. Each returns its table once the stream has caught up."""
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from skyledger import schemas
-from skyledger.rules import MEASURES
+from skyledger.rules import MEASURES, REQUIRED_COLUMNS
 from skyledger.sources.export import Export
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import layers, monitors, quality
 from skyledger.streaming.runner import read_appended, replay
 
+StreamingJob = Callable[[DataFrame, Warehouse], StreamingQuery]
+
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze after streaming in the landed payloads."""
-    export, warehouse = Export(spark, folder), Warehouse.scratch(spark)
-    start = partial(layers.start_ingest, warehouse=warehouse, locations=export.locations())
-    replay(export.read("forecast_payloads"), "fetched_at", start)
+    export = Export(spark, folder)
+    warehouse = _replay_payloads(export, partial(layers.start_ingest, locations=export.locations()))
     return warehouse.bronze.read().selectExpr("answer_id AS payload_id", "ingested_at", "city", "date", *MEASURES)
 
 
 def stream_all_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Gold after streaming the landed payloads through every layer."""
-    export, warehouse = Export(spark, folder), Warehouse.scratch(spark)
-    start = partial(layers.start_all_layers, warehouse=warehouse, locations=export.locations())
-    replay(export.read("forecast_payloads"), "fetched_at", start)
+    export = Export(spark, folder)
+    warehouse = _replay_payloads(export, partial(layers.start_all_layers, locations=export.locations()))
     return warehouse.gold.read().select(*schemas.DAILY_SUMMARY)
 
 
 def stream_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Silver after streaming in the raw readings."""
-    export, warehouse = Export(spark, folder), Warehouse.scratch(spark)
-    replay(export.read("weather_raw"), "ingested_at", partial(layers.start_silver, warehouse=warehouse))
+    warehouse = _replay_readings(Export(spark, folder), layers.start_silver)
     return read_appended(warehouse, layers.STREAMED_SILVER)
 
 
 def stream_gold(spark: SparkSession, folder: str) -> DataFrame:
-    """The closed days of a stream that finds all raw readings waiting."""
+    """The closed days of a stream that finds all raw readings waiting, and is then restarted with nothing new."""
     warehouse = Warehouse.scratch(spark)
-    layers.start_gold(Export(spark, folder).stream("weather_raw"), warehouse).awaitTermination()
+    for _ in range(2):
+        layers.start_gold(Export(spark, folder).stream("weather_raw"), warehouse).awaitTermination()
     return read_appended(warehouse, layers.STREAMED_GOLD)
 
 
 def stream_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The five checks of every day's batch after streaming in the raw readings."""
-    export, warehouse = Export(spark, folder), Warehouse.scratch(spark)
-    start = partial(quality.start_quality, warehouse=warehouse, locations=export.locations())
-    replay(export.read("weather_raw"), "ingested_at", start)
-    return warehouse.table(quality.LIVE_CHECKS).read()
+    export = Export(spark, folder)
+    job = partial(quality.start_quality, locations=export.locations())
+    return _replay_readings(export, job, reading=REQUIRED_COLUMNS).table(quality.LIVE_CHECKS).read()
 
 
 def stream_latest_conditions(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's most recent reading after streaming in the raw readings."""
-    export, warehouse = Export(spark, folder), Warehouse.scratch(spark)
-    replay(export.read("weather_raw"), "ingested_at", partial(monitors.start_latest_conditions, warehouse=warehouse))
+    warehouse = _replay_readings(Export(spark, folder), monitors.start_latest_conditions)
     return warehouse.table(monitors.LATEST_CONDITIONS).read().drop("day")
 
 
 def stream_extreme_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts raised while streaming in the raw readings."""
-    export, warehouse = Export(spark, folder), Warehouse.scratch(spark)
-    start = partial(monitors.start_extreme_alerts, warehouse=warehouse, locations=export.locations())
-    replay(export.read("weather_raw"), "ingested_at", start)
+    export = Export(spark, folder)
+    job = partial(monitors.start_extreme_alerts, locations=export.locations())
+    warehouse = _replay_readings(export, job, reading=["weather_code"])
     return warehouse.table(monitors.EXTREME_ALERTS).read().drop("day")
 
 
 def stream_rain_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's wet six-hour periods after streaming in the raw readings."""
-    export, warehouse = Export(spark, folder), Warehouse.scratch(spark)
-    replay(export.read("weather_raw"), "ingested_at", partial(monitors.start_rain_windows, warehouse=warehouse))
+    warehouse = _replay_readings(Export(spark, folder), monitors.start_rain_windows, reading=["precipitation"])
     return warehouse.table(monitors.RAIN_WINDOWS).read().drop("day")
+
+
+def _replay_payloads(export: Export, job: StreamingJob) -> Warehouse:
+    warehouse = Warehouse.scratch(export.spark)
+    replay(export.read("forecast_payloads"), schemas.PAYLOADS, "fetched_at", partial(job, warehouse=warehouse))
+    return warehouse
+
+
+def _replay_readings(export: Export, job: StreamingJob, reading: Sequence[str] = MEASURES) -> Warehouse:
+    """Run a job on all raw readings, of whose measures it is ``reading`` only some."""
+    warehouse = Warehouse.scratch(export.spark)
+    rows = export.read("weather_raw").drop(*set(MEASURES).difference(reading))
+    replay(rows, schemas.RAW_READINGS, "ingested_at", partial(job, warehouse=warehouse))
+    return warehouse

@@ -7,6 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from skyledger.operators.answers import decoded_blocks, history_answers
+from skyledger.operators.keys import never_broadcast
 from skyledger.operators.recovery import history_requests
 from skyledger.session import checkpoint
 
@@ -29,7 +30,8 @@ class RecordedHistory:
 
     def reply(self, requests: DataFrame) -> DataFrame:
         """The blocks recorded for each request, or one row in the state ``no_answer`` if there are none."""
-        replies = requests.join(decoded_blocks(self.blocks), ["location_idx", "target_day", "endpoint"], "left")
+        blocks = never_broadcast(decoded_blocks(self.blocks))
+        replies = requests.join(blocks, ["location_idx", "target_day", "endpoint"], "left")
         return replies.fillna({"state": "no_answer"})
 
 

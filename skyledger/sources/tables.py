@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger import schemas
 from skyledger.functions.times import among, day_literal
 from skyledger.operators.days import collect_days
-from skyledger.operators.keys import unmatched
+from skyledger.operators.keys import never_broadcast, unmatched
 from skyledger.session import ensure_folder
 
 Partition = tuple[date | None, ...]
@@ -47,6 +47,7 @@ class Table:
         self.spark = spark
         self.spec = spec
         self.name = f"{namespace}.{spec.name}"
+        self._catalog_is_current = False
 
     def create_if_absent(self, location: str) -> None:
         """Declare the table in the catalog, and take up any data that already lies at ``location``."""
@@ -60,7 +61,7 @@ class Table:
             args={"location": location},
         )
         if self.spec.partition_by:
-            self.spark.catalog.recoverPartitions(self.name)
+            self._register_stored_partitions()
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of the given days."""
@@ -96,7 +97,9 @@ class Table:
         wanted = set(collect_days(rows, self._day_column) if days is None else days)
         begun = wanted.intersection(self.days())
         if begun:
-            self.append(unmatched(rows.where(among(self._day_column, begun)), self.read(begun), key))
+            self._register_stored_partitions()
+            stored = never_broadcast(self.read(begun))
+            self.append(unmatched(rows.where(among(self._day_column, begun)), stored, key))
         if wanted - begun:
             self.append_days(rows)
 
@@ -121,6 +124,12 @@ class Table:
     def _data_columns(self) -> list[str]:
         return [name for name in self.spec.schema if name not in self.spec.partition_by]
 
+    def _register_stored_partitions(self) -> None:
+        """Tell the catalog of partitions that an earlier process wrote, even if it died before saying so."""
+        if not self._catalog_is_current:
+            self.spark.catalog.recoverPartitions(self.name)
+            self._catalog_is_current = True
+
     def _partitions(self) -> list[Partition]:
         def parse(part: str) -> date | None:
             value = part.partition("=")[2]

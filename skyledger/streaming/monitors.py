@@ -72,12 +72,12 @@ def start_latest_conditions(raw: DataFrame, warehouse: Warehouse, interval: str
     table = warehouse.table(LATEST_CONDITIONS)
 
     def load(arrival: DataFrame, _: int) -> None:
-        candidates = arrival.select(*table.spec.schema).unionByName(table.read())
+        candidates = arrival.unionByName(table.read())
         newest_first = map(F.desc, ["date", "ingested_at", "id"])
         with cached(first_per_key(candidates, ["city"], *newest_first)) as latest:
             table.replace_all(latest)
 
-    return for_each_arrival(_readings(raw), warehouse, table.spec.name, load, interval)
+    return for_each_arrival(_readings(raw).select(*table.spec.schema), warehouse, table.spec.name, load, interval)
 
 
 def start_extreme_alerts(
@@ -114,7 +114,8 @@ def start_rain_windows(raw: DataFrame, warehouse: Warehouse, interval: str | Non
         with cached(rain_windows(readings.read(covered)).where(among("day", starting))) as periods:
             windows.replace_days(periods, starting)
 
-    return for_each_arrival(_readings(raw), warehouse, windows.spec.name, load, interval)
+    precipitation = _readings(raw).select(*readings.spec.schema)
+    return for_each_arrival(precipitation, warehouse, windows.spec.name, load, interval)
 
 
 def rain_windows(readings: DataFrame) -> DataFrame:

@@ -7,16 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger import schemas
 from skyledger.operators.cleaning import with_ingest_day
 from skyledger.operators.days import collect_days, day_frame
-from skyledger.operators.quality import TALLIES, check_tallies, combine_tallies, tally_readings
+from skyledger.operators.quality import TALLIES, TALLY_KEY, check_tallies, combine_tallies, tally_readings
+from skyledger.rules import REQUIRED_COLUMNS
 from skyledger.sources.tables import TableSpec
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.runner import for_each_arrival
 
-_TALLY_KEY = {"arrival": "BIGINT", **schemas.pick(schemas.BRONZE, "ingest_day", "city", "date")}
-
-ARRIVAL_TALLIES = TableSpec(
-    "bronze", "arrival_tallies", {**_TALLY_KEY, **dict.fromkeys(TALLIES, "BIGINT")}, ("ingest_day",)
-)
+ARRIVAL_TALLIES = TableSpec("bronze", "arrival_tallies", {"arrival": "BIGINT", **TALLIES}, ("ingest_day",))
 LIVE_CHECKS = TableSpec(
     "bronze",
     "live_checks",
@@ -33,8 +30,10 @@ def start_quality(
 
     def load(arrival: DataFrame, number: int) -> None:
         days = collect_days(arrival, "ingest_day")
-        tallies.append_new(tally_readings(arrival).withColumn("arrival", F.lit(number)), list(_TALLY_KEY), days)
+        arrived = tally_readings(arrival).withColumn("arrival", F.lit(number))
+        tallies.append_new(arrived, ["arrival", *TALLY_KEY], days)
         so_far = combine_tallies(tallies.read(days))
         results.overwrite(check_tallies(so_far, day_frame(warehouse.spark, days, "ingest_day"), locations))
 
-    return for_each_arrival(with_ingest_day(raw), warehouse, LIVE_CHECKS.name, load, interval)
+    checked = with_ingest_day(raw).select("ingest_day", *REQUIRED_COLUMNS)
+    return for_each_arrival(checked, warehouse, LIVE_CHECKS.name, load, interval)

@@ -20,7 +20,10 @@ def watch(spark: SparkSession, folder: str, schema: schemas.Schema) -> DataFrame
 def for_each_arrival(
     stream: DataFrame, warehouse: Warehouse, name: str, load: Callable[[DataFrame, int], None], interval: str | None
 ) -> StreamingQuery:
-    """Call ``load`` with each micro-batch and its number. After a failure it is called again with the same two."""
+    """Call ``load`` with each micro-batch and its number. After a failure it is called again with the same two.
+
+    Spark prunes no columns across this boundary, so ``stream`` should have only those that ``load`` needs.
+    """
     return _start(stream.writeStream.foreachBatch(load), warehouse, name, interval)
 
 
@@ -41,15 +44,19 @@ def read_appended(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     return reader.parquet(warehouse.folder(spec.layer, spec.name)).select(*spec.schema)
 
 
-def replay(rows: DataFrame, stamp: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
-    """Feed a whole table to a streaming job in two arrivals, earlier and later by ``stamp``, with a restart between."""
+def replay(rows: DataFrame, schema: schemas.Schema, stamp: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
+    """Feed a whole table to a streaming job in two arrivals, the earlier and the later half of its time by ``stamp``.
+
+    The job stops after the first and is started anew for the second. Columns of ``schema`` that the job does not
+    read can be left out of ``rows``, which saves copying them.
+    """
     spark = rows.sparkSession
     landing = scratch_folder(spark, "landing")
-    seconds = F.unix_seconds(stamp)
-    earlier = seconds <= rows.agg((F.min(seconds) + F.max(seconds)) / 2).scalar()
-    for arrival in (rows.where(earlier), rows.where(~earlier.eqNullSafe(True))):
+    (halfway,) = rows.selectExpr(f"(unix_seconds(min({stamp})) + unix_seconds(max({stamp}))) div 2").first()
+    later = F.col(stamp) > F.timestamp_seconds(F.lit(halfway or 0))
+    for arrival in (rows.where(~later | F.isnull(stamp)), rows.where(later)):
         arrival.write.mode("append").parquet(landing)
-        start(watch(spark, landing, dict(rows.dtypes))).awaitTermination()
+        start(watch(spark, landing, schema)).awaitTermination()
 
 
 def _start(writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: str | None) -> StreamingQuery:
