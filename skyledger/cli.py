@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger import schemas
 from skyledger.functions.times import day_of, utc_now
 from skyledger.operators.days import DayRange
+from skyledger.operators.progress import late_rows
 from skyledger.operators.recovery import Mode
-from skyledger.plans import audit, backfill, daily, dashboard, ingest, publish, setup, transform
+from skyledger.plans import audit, backfill, daily, dashboard, ingest, merge, publish, setup, transform
 from skyledger.session import build_session
 from skyledger.sources.export import Export
 from skyledger.sources.files import read_files, read_locations
@@ -48,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
+    spark = SparkSession.getActiveSession() or build_session(dict(setting.split("=", 1) for setting in args.conf))
     args.run(Warehouse(spark, args.warehouse, args.prefix), args)
 
 
@@ -94,14 +95,26 @@ def run_checks(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def run_backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Fetch, refetch or rebuild a range of past days."""
     now = utc_now()
-    try:
-        span = DayRange.resolve(day_of(now), args.start, args.end, args.days)
-    except ValueError as error:
-        raise SystemExit(str(error)) from error
+    span = _span(args, day_of(now))
     mode = Mode.from_flags(args.force, args.skip_bronze)
     source = None if mode is Mode.REBUILD else _history(warehouse.spark, args)
     outcomes = backfill.backfill(warehouse, source, read_locations(warehouse.spark, args.locations), span, now, mode)
-    outcomes.orderBy("day").show(len(span.days()), truncate=False)
+    lines = [f"{outcome.day}  {outcome.status:<8}{outcome.note}" for outcome in outcomes]
+    print("\n".join(lines) or f"Nothing to do from {span.first} to {span.last}.")
+
+
+def run_fill_gaps(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Fetch just the city hours that bronze lacks in a range of past days, and rebuild those days."""
+    now = utc_now()
+    span, locations = _span(args, day_of(now)), read_locations(warehouse.spark, args.locations)
+    backfill.fill_city_gaps(warehouse, _history(warehouse.spark, args), locations, span, day_of(now))
+    backfill.backfill(warehouse, None, locations, span, now, Mode.REBUILD)
+
+
+def run_merge_late(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """Fold into gold the rows that reached silver after their day was published."""
+    silver = warehouse.silver.read()
+    merge.merge_late_rows(warehouse, silver, late_rows(silver, warehouse.gold.read()), utc_now())
 
 
 def run_dashboard(warehouse: Warehouse, _: argparse.Namespace) -> None:
@@ -136,6 +149,7 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--warehouse", required=True, help="the warehouse's folder")
         options.add_argument("--prefix", default="", help="put before the layers' names in the catalog")
         options.add_argument("--locations", help="file or folder of tracked cities (default: five world cities)")
+        options.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         return options
 
     def calling_service(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -145,6 +159,13 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--connections", type=int, default=ServiceSettings.connections)
         return options
 
+    def fetching_history(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        options.add_argument("--start", type=date.fromisoformat, help="first day")
+        options.add_argument("--end", type=date.fromisoformat, help="last day (default: yesterday)")
+        options.add_argument("--days", type=int, help="instead of --start: this many days before today")
+        options.add_argument("--blocks", help="recorded answers, instead of the service")
+        return calling_service(options)
+
     command("setup", run_setup).add_argument("--export", help="folder with the history to move in")
 
     for name, run in (("daily", run_daily), ("ingest", run_ingest)):
@@ -157,14 +178,12 @@ def build_parser() -> argparse.ArgumentParser:
     command("publish", run_publish)
     command("checks", run_checks)
 
-    options = calling_service(command("backfill", run_backfill))
-    options.add_argument("--start", type=date.fromisoformat, help="first day")
-    options.add_argument("--end", type=date.fromisoformat, help="last day (default: yesterday)")
-    options.add_argument("--days", type=int, help="instead of --start: this many days before today")
+    options = fetching_history(command("backfill", run_backfill))
     options.add_argument("--force", action="store_true", help="also replace the days that bronze has")
     options.add_argument("--skip-bronze", action="store_true", help="fetch nothing; rebuild from stored bronze")
-    options.add_argument("--blocks", help="recorded answers, instead of the service")
 
+    fetching_history(command("fill-gaps", run_fill_gaps))
+    command("merge-late", run_merge_late)
     command("dashboard", run_dashboard)
 
     options = command("copy-gold", run_copy_gold)
@@ -178,6 +197,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _span(args: argparse.Namespace, today: date) -> DayRange:
+    try:
+        return DayRange.resolve(today, args.start, args.end, args.days)
+    except ValueError as error:
+        raise SystemExit(str(error)) from error
+
+
 def _service(args: argparse.Namespace) -> WeatherService:
     urls = {"forecast": args.forecast_url, "archive": args.archive_url}
     return WeatherService(ServiceSettings(urls, args.calls_per_second, args.connections))

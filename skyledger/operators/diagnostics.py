@@ -11,6 +11,17 @@ from skyledger.rules import MEASURES, REQUIRED_COLUMNS
 
 FAULTS = ("has_null", "out_of_range", "is_surplus")
 
+# What no real reading does, although the five checks let it pass.
+CONTRADICTIONS = {
+    "negative_precipitation": "precipitation < 0",
+    "rain_above_precipitation": "rain > precipitation",
+    "gusts_below_wind": "wind_gusts_10m < wind_speed_10m",
+    "direction_off_compass": "wind_direction_10m NOT BETWEEN 0 AND 360",
+    "humidity_not_a_percentage": "relative_humidity_2m NOT BETWEEN 0 AND 100",
+    "cloud_cover_not_a_percentage": "cloud_cover NOT BETWEEN 0 AND 100",
+    "code_off_scale": "weather_code NOT BETWEEN 0 AND 99",
+}
+
 
 def duplicate_readings(bronze: DataFrame) -> DataFrame:
     """Each city and time that is stored more than once, with the batches and temperatures of its copies."""
@@ -72,6 +83,16 @@ def measure_profile(bronze: DataFrame) -> DataFrame:
     )
 
 
+def contradictions(silver: DataFrame) -> DataFrame:
+    """Per ingest day and rule of ``CONTRADICTIONS``: the rows that have the values to judge, and those that fail."""
+    findings = ", ".join(
+        f"struct('{rule}' AS rule, count({test}) AS rows_judged, count_if({test}) AS violations)"
+        for rule, test in CONTRADICTIONS.items()
+    )
+    per_day = silver.groupBy("ingest_day").agg(F.expr(f"array({findings}) AS findings"))
+    return per_day.select("ingest_day", F.inline("findings"))
+
+
 def unlisted_names(bronze: DataFrame, locations: DataFrame) -> DataFrame:
     """Names in bronze that are not on the list, each with the listed name that it is a variant of, if any."""
     strangers = (

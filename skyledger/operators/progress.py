@@ -1,11 +1,12 @@
 """How far each layer has come, and where the layers disagree."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import local_day
+from skyledger.functions.times import HOUR_S, local_day, local_midnight
 from skyledger.operators.cleaning import placed
 from skyledger.rules import PUBLISH_ROWS_PER_LOCATION
 
@@ -91,14 +92,68 @@ def layer_days(bronze: DataFrame, silver_loads: DataFrame, gold: DataFrame) -> D
     )
 
 
+def _count_both(key: list[str], **sides: DataFrame) -> DataFrame:
+    """Per key, the rows of each side in a column of that side's name. A union needs one shuffle and no join."""
+    tagged = [rows.selectExpr(*key, f"'{name}' AS side") for name, rows in sides.items()]
+    counts = [F.expr(f"count_if(side = '{name}') AS {name}") for name in sides]
+    return reduce(DataFrame.unionByName, tagged).groupBy(*key).agg(*counts)
+
+
 def reconcile_silver(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Rows of each batch in bronze and in silver. Fewer in silver means a missing or half-written load."""
-    batch = ["ingest_day", "ingested_at"]
+    return _count_both(["ingest_day", "ingested_at"], bronze_rows=bronze, silver_rows=silver)
+
+
+def reconcile_loads(bronze: DataFrame, silver_loads: DataFrame) -> DataFrame:
+    """Each batch against the log of loads: ``loaded`` once, ``missing``, ``repeated``, or ``unknown`` to bronze."""
+    state = (
+        F.when(F.expr("bronze_rows = 0"), "unknown")
+        .when(F.expr("loads = 0"), "missing")
+        .when(F.expr("loads > 1"), "repeated")
+        .otherwise("loaded")
+    )
+    counts = _count_both(["ingested_at"], bronze_rows=bronze, loads=silver_loads)
+    return counts.withColumns({"silver_rows": F.expr("bronze_rows * loads"), "state": state})
+
+
+def _publications(gold: DataFrame) -> DataFrame:
+    """When each day was first and last written to gold. One row per calendar day, so safe to broadcast."""
+    stamps = F.min("loaded_at").alias("first_published_at"), F.max("loaded_at").alias("last_published_at")
+    return F.broadcast(gold.groupBy("day").agg(*stamps))
+
+
+def late_rows(silver: DataFrame, gold: DataFrame) -> DataFrame:
+    """The rows that reached silver after their day was last written to gold."""
+    late = silver.join(_publications(gold), "day").where("transformed_at > last_published_at")
+    return late.selectExpr(*silver.columns)
+
+
+def publication_latency(bronze: DataFrame, gold: DataFrame) -> DataFrame:
+    """Per day with readings: hours from its end to its last reading's ingestion and to its publication.
+
+    ``late_rows`` counts the readings that came after that publication; unpublished days have none.
+    """
+
+    def hours_after_day(stamp: str) -> Column:
+        return (F.unix_seconds(stamp) - F.unix_seconds(local_midnight("day + 1"))) / HOUR_S
+
     return (
-        bronze.selectExpr(*batch, "true AS raw")
-        .unionByName(silver.selectExpr(*batch, "false AS raw"))
-        .groupBy(*batch)
-        .agg(F.expr("count_if(raw) AS bronze_rows"), F.expr("count_if(NOT raw) AS silver_rows"))
+        bronze.where("date IS NOT NULL")
+        .withColumn("day", local_day("date"))
+        .join(_publications(gold), "day", "left")
+        .groupBy("day", "first_published_at")
+        .agg(
+            F.count("*").alias("readings"),
+            F.max("ingested_at").alias("last_ingested_at"),
+            F.expr("count_if(ingested_at > first_published_at) AS late_rows"),
+        )
+        .select(
+            "day",
+            "readings",
+            hours_after_day("last_ingested_at").alias("hours_to_last_ingest"),
+            hours_after_day("first_published_at").alias("hours_to_publish"),
+            "late_rows",
+        )
     )
 
 

@@ -1,4 +1,4 @@
-"""Stored readings, most of which were forecasts, against what the archive later reported for the same hours."""
+"""Stored readings, most of which were forecasts, against what was later reported for the same hours."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.exact import exact_mean, hundredths, round2
 from skyledger.functions.labels import plausible
 from skyledger.operators.answers import last_answer_per_reading, to_readings
+from skyledger.operators.cleaning import placed
 from skyledger.operators.keys import never_broadcast
 
 VERIFIED_MEASURES = ("temperature_2m", "precipitation", "wind_speed_10m")
@@ -49,3 +50,29 @@ def rain_calibration(readings: DataFrame, archive: DataFrame) -> DataFrame:
             F.expr("100 * count_if(archive_precipitation > 0) / count(*) AS wet_percent"),
         )
     )
+
+
+def temperature_revisions(silver: DataFrame) -> DataFrame:
+    """Per city: how many readings were delivered again, how many of those changed, and by how much.
+
+    A revision is the last plausible temperature delivered for a time less the first.
+    """
+    delivery = F.struct("ingested_at", "id")
+    temperature = hundredths("temperature_2m")
+    return (
+        placed(silver)
+        .where(plausible("temperature_2m"))
+        .groupBy("city", "date")
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.abs(F.max_by(temperature, delivery) - F.min_by(temperature, delivery)).alias("revision"),
+        )
+        .groupBy("city")
+        .agg(
+            F.count("*").alias("readings"),
+            F.expr("count_if(deliveries > 1) AS redelivered"),
+            F.expr("count_if(revision > 0) AS revised"),
+            F.expr("avg(nullif(revision, 0)) / 100 AS mean_abs_revision"),
+            F.expr("max(revision) / 100 AS max_abs_revision"),
+        )
+    )

@@ -40,5 +40,7 @@ def merge_late_rows(warehouse: Warehouse, silver: DataFrame, late: DataFrame, no
     days = collect_days(affected, "day")
     fresh = gold_rows(silver.where(among("day", days)), now).join(affected, key, "left_semi")
     gold.overwrite(gold.read(days).join(affected, key, "left_anti").unionByName(fresh))
-    outcome = "CASE WHEN late_rows IS NULL THEN 'kept' WHEN late_rows = hours_of_data THEN 'inserted' ELSE 'updated' END"
-    return gold.read().join(affected, key, "left").withColumn("outcome", F.expr(outcome)).drop("late_rows")
+    outcome = (
+        F.when(F.isnull("late_rows"), "kept").when(F.expr("late_rows = hours_of_data"), "inserted").otherwise("updated")
+    )
+    return gold.read().join(affected, key, "left").withColumn("outcome", outcome).drop("late_rows")

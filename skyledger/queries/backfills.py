@@ -14,7 +14,7 @@ from skyledger.operators.days import DayRange, day_frame
 from skyledger.operators.quality import score_days
 from skyledger.operators.recovery import Mode
 from skyledger.plans import setup
-from skyledger.plans.backfill import backfill, fill_city_gaps
+from skyledger.plans.backfill import backfill, fill_city_gaps, load_bronze
 from skyledger.queries import EXPORT_DAY, EXPORT_SPAN
 from skyledger.rules import MEASURES
 from skyledger.session import checkpoint
@@ -44,6 +44,16 @@ def _gold_written(export: Export, span: DayRange, mode: Mode, today: date) -> Da
     return warehouse.gold.read().where(F.col("loaded_at") == now).select(*schemas.DAILY_SUMMARY)
 
 
+def bronze_backdated_append(
+    spark: SparkSession, folder: str, *, span: DayRange = EXPORT_SPAN, today: date = EXPORT_DAY
+) -> DataFrame:
+    """Fetch the missing days into bronze only, each stamped with its own midnight, and return the rows appended."""
+    export, warehouse = Export(spark, folder), Warehouse.scratch(spark)
+    setup.import_bronze(warehouse, export.bronze())
+    load = load_bronze(warehouse, export.history(), export.locations(), span, Mode.MISSING, today)
+    return warehouse.bronze.read(load.days).select("ingested_at", "city", "date", *MEASURES, "ingest_day")
+
+
 def backfill_city_gaps(
     spark: SparkSession, folder: str, *, span: DayRange = EXPORT_SPAN, today: date = EXPORT_DAY
 ) -> DataFrame:

@@ -99,6 +99,11 @@ def measure_profile(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.measure_profile(Export(spark, folder).bronze())
 
 
+def contradictions_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """How many readings of each day's batch are physically impossible in ways that the five checks miss."""
+    return diagnostics.contradictions(Export(spark, folder).silver())
+
+
 def unlisted_city_names(spark: SparkSession, folder: str) -> DataFrame:
     """Names in bronze that are not on the list, and the listed city that each probably means."""
     export = Export(spark, folder)

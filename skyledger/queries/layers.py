@@ -70,6 +70,14 @@ def gold_publish_pending(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.gold.read(publish_pending(warehouse, export.silver(), export.locations(), utc_now()))
 
 
+def gold_append_new_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every day that gold lacks, holding none back, and return the rows appended."""
+    export, warehouse = Export(spark, folder), Warehouse.scratch(spark)
+    setup.import_gold_keys(warehouse, export.read("gold_keys"))
+    days = publish_pending(warehouse, export.silver(), export.locations(), utc_now(), rows_per_location=0)
+    return warehouse.gold.read(days)
+
+
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Do the whole daily run on the exported warehouse and return the gold rows it published."""
     export, warehouse = Export(spark, folder), Warehouse.scratch(spark)
@@ -111,3 +119,15 @@ def gold_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The city days on which published gold and bronze disagree."""
     export = Export(spark, folder)
     return progress.reconcile_gold(export.bronze(), export.read("gold_keys"))
+
+
+def silver_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Which batches silver lacks or holds more than once, and so which days a rebuild has to cover."""
+    export = Export(spark, folder)
+    return progress.reconcile_loads(export.bronze(), export.read("silver_loads"))
+
+
+def publication_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """How long after its end each day was complete and was published."""
+    export = Export(spark, folder)
+    return progress.publication_latency(export.bronze(), export.read("gold_keys"))

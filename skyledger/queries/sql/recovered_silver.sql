@@ -1,8 +1,3 @@
 -- Silver after the missing days were fetched. Fetched rows have a null id.
-WITH stored AS {{bronze}},
-raw AS (
-    SELECT * FROM stored
-    UNION ALL BY NAME
-    SELECT * FROM {{fetched_bronze}} WHERE ingest_day NOT IN (SELECT ingest_day FROM stored)
-)
+WITH raw AS (SELECT * FROM {{bronze}} UNION ALL BY NAME SELECT * FROM {{bronze_backdated_append}})
 SELECT * FROM {{cleaned}}

@@ -68,3 +68,8 @@ def rain_probability_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the forecast chance of precipitation matches how often the archive reports some."""
     export = Export(spark, folder)
     return verification.rain_calibration(export.current(), verification.archive_readings(export.block_answers()))
+
+
+def forecast_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how far each city's temperatures changed when they were delivered again."""
+    return verification.temperature_revisions(Export(spark, folder).silver())

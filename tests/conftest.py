@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
         {
             **local_settings(8),
             "spark.driver.memory": "6g",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
         }

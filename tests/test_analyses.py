@@ -147,7 +147,8 @@ def test_gaps_reach_both_ends_of_the_span_and_cross_midnight(spark, locations):
 def test_episodes_break_after_more_than_an_hour(spark):
     times = [at(1, 0.5), at(1, 0.75), at(1, 1.75), at(1, 2.75) + timedelta(microseconds=1)]
     rows = [reading(date=time, weather_code=95, precipitation=0.1) for time in times] + [reading(date=at(1, 1))]
-    assert values(events.extreme_episodes(current_of(spark, rows)), "started_at", "ended_at", "total_precipitation") == [
+    episodes = events.extreme_episodes(current_of(spark, rows))
+    assert values(episodes, "started_at", "ended_at", "total_precipitation") == [
         (times[0], times[2], 0.3),
         (times[3], times[3], 0.1),
     ]

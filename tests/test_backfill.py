@@ -40,7 +40,7 @@ def source_of(spark, blocks):
 def backfill(warehouse, locations, blocks, first, last, mode=Mode.MISSING):
     span = DayRange(jan(first), jan(last))
     outcomes = plan.backfill(warehouse, source_of(warehouse.spark, blocks), locations, span, NOW, mode)
-    return values(outcomes, "day", "status")
+    return [(outcome.day, outcome.status) for outcome in outcomes]
 
 
 def load(warehouse, locations, rows):
@@ -72,9 +72,9 @@ def test_rebuilding_wins_over_forcing():
 
 
 def test_logged_requests_of_extreme_length(spark):
-    ranges = [{"start_day": date(2000, 1, 1)}, {"last_days": -(2**31)}]
+    ranges = [{"request_id": 1, "start_day": date(2000, 1, 1)}, {"request_id": 2, "last_days": -(2**31)}]
     common = {"requested_at": at(2, 16), "force_reload": False, "skip_bronze": False}
-    requests = frame(spark, TABLES["backfill_requests"], [{"request_id": n, **common, **r} for n, r in enumerate(ranges)])
+    requests = frame(spark, TABLES["backfill_requests"], [common | one for one in ranges])
     bronze, length = bronze_of(spark, batch(1)), (jan(3) - date(2000, 1, 1)).days
     assert values(check_requests(requests, bronze), "verdict", "days_in_range", "days_in_bronze") == [
         ("empty_range", 0, 0),
@@ -125,7 +125,7 @@ def test_rebuilding_repairs_silver_and_leaves_bronze_alone(spark, warehouse, loc
     warehouse.silver.append(silver_of(spark, rows[:48] * 2))
     before = files_of(warehouse, "bronze", "weather_raw")
     outcomes = plan.backfill(warehouse, None, locations, DayRange(jan(1), jan(9)), NOW, Mode.REBUILD)
-    assert values(outcomes, "day", "note") == [(jan(1), "All checks passed"), (jan(2), "Some checks failed")]
+    assert outcomes == [(jan(1), "OK", "All checks passed", 48), (jan(2), "WARN", "Some checks failed", 47)]
     assert values(warehouse.silver.read(), "id") == [row["id"] for row in rows]
     assert alba(warehouse, "hours_of_data") == [(jan(1), 16), (jan(2), 24)]
     assert files_of(warehouse, "bronze", "weather_raw") == before

@@ -70,7 +70,8 @@ def test_extreme_codes(spark):
 
 
 def test_feels_hotter_is_strict_and_judged_on_two_place_doubles(spark):
-    cases = {(20, 22): False, (20, 22.01): True, (20, 22.004): False, (0.47, 2.47): True, (None, 9): False, (9, NAN): False}
+    cases = {(20, 22): False, (20, 22.01): True, (20, 22.004): False, (0.47, 2.47): True}
+    cases |= {(None, 9): False, (9, NAN): False}
     silver = silver_of(spark, [reading(temperature_2m=real, apparent_temperature=felt) for real, felt in cases])
     assert [flag for _, flag in values(silver, "id", "feels_hotter")] == list(cases.values())
 

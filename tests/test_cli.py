@@ -10,7 +10,7 @@ from skyledger.plans.dashboard import CARDS
 from skyledger.session import unique_name
 from skyledger.sources.files import read_locations
 from skyledger.sources.relational import RelationalTable
-from tests.samples import CITIES, fetch, frame, jan, recorded, values
+from tests.samples import CITIES, at, batch, bronze_of, fetch, files_of, frame, jan, reading, recorded, values
 
 
 @pytest.fixture
@@ -45,6 +45,22 @@ def test_from_an_empty_folder_to_the_dashboard(spark, warehouse, command, tmp_pa
     assert RelationalTable(spark, url, "weather_daily", schemas.GOLD).days() == [jan(1), jan(2), jan(3)]
 
 
+def test_a_city_that_was_missed_is_filled_in_and_a_late_row_merged(spark, warehouse, command, tmp_path):
+    warehouse.bronze.append_days(bronze_of(spark, batch(1, ["Alba"])))
+    blocks = json_lines(tmp_path / "old.jsonl", recorded(1))
+    command("fill-gaps", "--start", jan(1), "--end", jan(1), "--blocks", blocks)
+    assert values(warehouse.gold.read(), "city", "hours_of_data") == [("Alba", 16), ("Brix", 16)]
+
+    warehouse.bronze.append_days(bronze_of(spark, [reading("Brix", ingested_at=at(9))]))
+    command("transform", "--all")
+    command("merge-late")
+    assert values(warehouse.gold.read(), "city", "hours_of_data") == [("Alba", 16), ("Brix", 17)]
+
+    before = files_of(warehouse)
+    command("merge-late")
+    assert files_of(warehouse) == before
+
+
 def test_a_stream_catches_up_and_stops(spark, warehouse, command, tmp_path):
     frame(spark, schemas.PAYLOADS, fetch(1)).write.parquet(str(tmp_path / "landing"))
     command("stream", "ingest", "--landing", tmp_path / "landing")

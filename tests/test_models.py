@@ -36,6 +36,11 @@ def predicted(spark, folder, query, prediction, statement):
     return rows
 
 
+def mean_error(rows, against):
+    """A function that gives a column's mean absolute error."""
+    return lambda column: (rows[column] - rows[against]).abs().mean()
+
+
 def test_climates_are_tight_and_stable(spark, folder):
     rows = predicted(spark, folder, predictions.climate_clusters, "cluster", "city_profiles")
     points = rows[list(climates.PROFILE)] / rows[list(climates.PROFILE)].std(ddof=0)
@@ -49,8 +54,8 @@ def test_climates_are_tight_and_stable(spark, folder):
 def test_next_day_temperature_beats_persistence(spark):
     query, folder = predictions.next_day_temperature_model, data_folder("sf0.01")
     rows = predicted(spark, folder, query, "predicted_temperature", "next_day_outcomes")
-    errors = rows[["predicted_temperature", "previous_temperature"]].sub(rows["actual_temperature"], axis=0).abs().mean()
-    assert errors["predicted_temperature"] <= 0.9 * errors["previous_temperature"]
+    error = mean_error(rows, against="actual_temperature")
+    assert error("predicted_temperature") <= 0.9 * error("previous_temperature")
 
 
 def test_rain_probability_beats_any_constant(spark, folder):
@@ -60,7 +65,8 @@ def test_rain_probability_beats_any_constant(spark, folder):
 
 
 def test_extreme_weather_is_recognised_without_its_code(spark, folder):
-    rows = predicted(spark, folder, predictions.extreme_flag_imputation, "predicted_extreme", "extreme_outcomes").dropna()
+    query = predictions.extreme_flag_imputation
+    rows = predicted(spark, folder, query, "predicted_extreme", "extreme_outcomes").dropna()
     actual, guessed = rows["actual_extreme"].astype(bool), rows["predicted_extreme"]
     assert 2 * (actual & guessed).sum() / (actual.sum() + guessed.sum()) >= 0.8
 
@@ -68,8 +74,8 @@ def test_extreme_weather_is_recognised_without_its_code(spark, folder):
 def test_bias_correction_brings_forecasts_nearer_to_the_archive(spark, folder):
     query = predictions.forecast_bias_correction
     rows = predicted(spark, folder, query, "corrected_temperature", "temperatures_to_correct").dropna()
-    errors = rows[["corrected_temperature", "stored_temperature"]].sub(rows["archive_temperature"], axis=0).abs().mean()
-    assert errors["corrected_temperature"] <= 0.75 * errors["stored_temperature"]
+    error = mean_error(rows, against="archive_temperature")
+    assert error("corrected_temperature") <= 0.75 * error("stored_temperature")
 
 
 @pytest.mark.parametrize(
@@ -80,10 +86,10 @@ def test_bias_correction_brings_forecasts_nearer_to_the_archive(spark, folder):
     ],
 )
 def test_predictions_ignore_later_readings(export, model, columns, unaffected):
-    changed = export.current().withColumns(
-        {name: F.expr(f"if(day >= '2024-02-22', {name} * 0.5 + 1, {name})") for name in ("temperature_2m", "precipitation")}
-    )
-    before, after = (model(rows, predictions.CUTOFF).where(unaffected).select(*columns) for rows in (export.current(), changed))
+    readings = changed = export.current()
+    for name in ("temperature_2m", "precipitation"):
+        changed = changed.withColumn(name, F.expr(f"if(day >= '2024-02-22', {name} * 0.5 + 1, {name})"))
+    before, after = (model(rows, predictions.CUTOFF).where(unaffected).select(*columns) for rows in (readings, changed))
     assert_same_rows(after, before)
 
 
@@ -108,7 +114,8 @@ def test_models_answer_without_anything_to_learn_from(spark, locations):
     readings, cutoff = current_of(spark, rows), jan(1)
     archive = archive_readings(block_answers(frame(spark, schemas.RECORDED_BLOCKS, []), locations))
     assert values(temperature.predict_next_day(readings, cutoff), "predicted_temperature") == [20.0, 20.0]
-    assert set(values(temperature.correct_bias(readings, archive, locations, cutoff), "corrected_temperature")) == {20.0}
+    corrected = temperature.correct_bias(readings, archive, locations, cutoff)
+    assert set(values(corrected, "corrected_temperature")) == {20.0}
     assert set(values(rain.predict_rain(readings, cutoff), "rain_probability")) == {0.5}
     assert set(values(extremes.impute_extreme_flag(silver_of(spark, rows), cutoff), "predicted_extreme")) == {False}
     assert values(climates.cluster_climates(readings, locations), "cluster") == [0, 0]

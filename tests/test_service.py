@@ -65,7 +65,7 @@ def download(monkeypatch, echo):
                 raise outcome
             return outcome
 
-        requests = pd.DataFrame({"latitude": range(places), "longitude": 0, "endpoint": "forecast", "target_day": jan(1)})
+        requests = pd.DataFrame({"latitude": range(places)}).assign(longitude=0, endpoint="forecast", target_day=jan(1))
         connection = Connection(ServiceSettings(URLS, transport=transport, **settings), slot)
         return [json.loads(body) for body in pd.concat(connection.download(requests))["body"]], calls
 
@@ -111,5 +111,5 @@ def test_a_fetched_forecast_lands_and_is_ingested_under_the_right_names(spark, w
 def test_the_service_serves_backfills_from_both_endpoints(warehouse, locations, echo):
     service = WeatherService(ServiceSettings(URLS, calls_per_second=1000, transport=echo))
     outcomes = backfill(warehouse, service, locations, DayRange(jan(5), jan(6)), at(10))
-    assert values(outcomes, "status") == ["OK", "OK"]
+    assert [outcome.status for outcome in outcomes] == ["OK", "OK"]
     assert set(values(warehouse.bronze.read(), "ingest_day", "rain")) == {(jan(5), -1.0), (jan(6), 1.0)}

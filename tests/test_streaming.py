@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from skyledger import schemas
 from skyledger.plans.ingest import REJECTED_ANSWERS
+from skyledger.sources.export import Export
 from skyledger.streaming import layers, monitors, quality, runner
 from skyledger.streaming.runner import read_appended, watch
 from tests.samples import at, batch, counts, fetch, frame, jan, payload, reading, values
@@ -145,3 +146,13 @@ def test_rain_windows_follow_revisions_across_midnight(warehouse, deliver):
     assert periods() == [(at(1, 12), 5.0, 1, 1), (at(1, 15), 5.1, 2, 1), (at(1, 18), 0.1, 1, 0)]
     deliver(monitors.start_rain_windows, [reading(date=at(1, 18), ingested_at=at(9), precipitation=None)])
     assert periods() == [(at(1, 12), 5.0, 1, 1), (at(1, 15), 5.0, 1, 1)]
+
+
+def test_an_exported_table_of_many_files_is_streamed_whole(spark, warehouse, tmp_path):
+    rows = frame(spark, schemas.RAW_READINGS, batch(2) + batch(1))
+    rows.repartition(5).write.parquet(str(tmp_path / "weather_raw.parquet"))
+    layers.start_gold(Export(spark, str(tmp_path)).stream("weather_raw"), warehouse).awaitTermination()
+    assert set(values(read_appended(warehouse, layers.STREAMED_GOLD), "day", "hours_of_data")) == {
+        (jan(1), 16),
+        (jan(2), 24),
+    }
