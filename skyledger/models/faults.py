@@ -61,7 +61,7 @@ class _Norm:
 def rank_faulty_days(
     readings: DataFrame, locations: DataFrame, neighbour_km: float = 500, places: int = 10
 ) -> DataFrame:
-    """Each day's ``places`` most suspect listed cities, among those whose day is complete and passes the checks.
+    """Each day's ``places`` most suspect listed cities, among those with 24 current readings that no check faults.
 
     A signal's departure is its distance from the city's own median. Real weather moves nearby cities alike, so a
     regression learns how much of the nearest neighbour's departure to expect, if there is one within
@@ -102,7 +102,7 @@ def _fit(days: DataFrame) -> list[_Norm]:
         return list(days.selectExpr(*(f"if(abs({one}) < double('inf'), {one}, 0)" for one in aggregates)).first())
 
     def spreads_of(values: Iterable[str]) -> list[float]:
-        tails = measure(f"percentile_approx(abs({value}), 0.99)" for value in values)
+        tails = measure(f"percentile_approx(abs({value}), 0.99, 2000)" for value in values)
         return [max(tail / _P99_DEVIATIONS, _LEAST_SPREAD) for tail in tails]
 
     spreads = spreads_of(f"own[{at}]" for at in range(len(SIGNALS)))

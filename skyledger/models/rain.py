@@ -48,17 +48,18 @@ def rain_examples(readings: DataFrame, hours_ahead: int) -> DataFrame:
 def predict_rain(readings: DataFrame, cutoff: date, hours_ahead: int = 3) -> DataFrame:
     """The probability of precipitation ``hours_ahead`` after each reading from ``cutoff`` on, by logistic regression.
 
-    It learns from the examples whose outcome was known before the cutoff.
+    It learns from the examples whose outcome was known before the cutoff. If these never differ, it answers with
+    the one outcome that it has seen.
     """
     features = [*SIGNALS, *(f"{name}_trend" for name in SIGNALS), "int(chance IS NULL)", "if(chance IS NULL, cloud, 0)"]
     examples = with_features(checkpoint(rain_examples(readings, hours_ahead)), features)
     outcome_day = local_day(f"timestamp_seconds((hour + {hours_ahead}) * {HOUR_S})")
     training = examples.where(outcome_day < cutoff).withColumn("label", F.col("will_rain").cast("double"))
     scored = examples.where(F.col("day") >= cutoff)
-    (rainy_share,) = training.agg(F.avg("label")).first()
-    if rainy_share in (None, 0.0, 1.0):
-        scored = scored.withColumn("rain_probability", F.lit(0.5 if rainy_share is None else rainy_share))
-    else:
+    outcomes = [label for label in (0.0, 1.0) if not training.where(F.col("label") == label).isEmpty()]
+    if len(outcomes) == 2:
         model = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-4).fit(training)
         scored = model.transform(scored).withColumn("rain_probability", vector_to_array(F.col("probability"))[1])
+    else:
+        scored = scored.withColumn("rain_probability", F.lit(outcomes[0] if outcomes else 0.5))
     return scored.select("city", "date", "will_rain", "rain_probability")

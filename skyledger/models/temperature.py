@@ -10,6 +10,8 @@ from skyledger.functions.exact import exact_mean
 from skyledger.functions.labels import plausible
 from skyledger.functions.times import hour_of_day, on_the_hour
 from skyledger.models.features import with_features
+from skyledger.operators.keys import salted_join
+from skyledger.operators.locations import listed_cities
 from skyledger.session import checkpoint
 
 # A city's own errors outweigh the mean error of all cities once it has more pairs than this.
@@ -81,18 +83,14 @@ def correct_bias(readings: DataFrame, archive: DataFrame, locations: DataFrame,
         .groupBy("city")
         .agg(F.count("*").alias("pairs"), F.expr("sum(stored_temperature - archive_temperature) AS error"))
     )
-    cities = checkpoint(locations.select("city").distinct().join(errors, "city", "left").fillna(0))
+    cities = checkpoint(listed_cities(locations).join(errors, "city", "left").fillna(0))
     overall = cities.agg(F.zeroifnull(F.try_divide(F.sum("error"), F.sum("pairs")))).scalar()
     bias = (F.col("error") + overall * _PRIOR_PAIRS) / (F.col("pairs") + _PRIOR_PAIRS)
-    return (
-        stored.where(F.col("day") >= cutoff)
-        .join(reported, ["city", "date"], "left")
-        .join(cities.select("city", bias.alias("bias")), "city")
-        .selectExpr(
-            "city",
-            "date",
-            "stored_temperature",
-            "archive_temperature",
-            "stored_temperature - bias AS corrected_temperature",
-        )
+    later = stored.where(F.col("day") >= cutoff).join(reported, ["city", "date"], "left")
+    return salted_join(later, cities.select("city", bias.alias("bias")), ["city"], spread_by="date").selectExpr(
+        "city",
+        "date",
+        "stored_temperature",
+        "archive_temperature",
+        "stored_temperature - bias AS corrected_temperature",
     )

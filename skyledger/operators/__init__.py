@@ -1,6 +1,6 @@
 """Transformations from DataFrames to DataFrames. They write no tables; ``plans`` and ``streaming`` do that.
 
 Operators assume that one city, batch or repeated reading may hold a third of all rows. A window over a city only
-ever sees rows already reduced to one per hour or day, so its size is bounded by the calendar. Nothing is
-broadcast by hint: the list of cities grows with the data, and Spark broadcasts it only while it is small.
+ever sees rows already reduced to one per hour or day, so its size is bounded by the calendar. Only sets of days
+are broadcast by hint: the list of cities grows with the data, and Spark broadcasts it only while it is small.
 """

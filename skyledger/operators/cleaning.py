@@ -47,6 +47,6 @@ def placed(readings: DataFrame) -> DataFrame:
     return readings.where("city IS NOT NULL AND date IS NOT NULL")
 
 
-def current_readings(silver: DataFrame) -> DataFrame:
+def current_readings(readings: DataFrame) -> DataFrame:
     """One row per city and time: the one ingested last and, among those, the one with the greatest id."""
-    return first_per_key(placed(silver), ["city", "date"], F.desc("ingested_at"), F.desc("id"))
+    return first_per_key(placed(readings), ["city", "date"], F.desc("ingested_at"), F.desc("id"))

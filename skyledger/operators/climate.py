@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.exact import exact_mean, hundredths
 from skyledger.functions.labels import plausible
 from skyledger.functions.times import epoch_hour, hour_of_day, hour_start, on_the_hour
+from skyledger.operators.keys import salted_join
 from skyledger.rules import SCALES
 
 # The compass, clockwise from north.
@@ -59,35 +60,32 @@ def wind_rose(readings: DataFrame) -> DataFrame:
 def temperature_anomalies(readings: DataFrame, deviations: float = 3) -> DataFrame:
     """Plausible temperatures more than ``deviations`` standard deviations from their city's at that hour of the day.
 
-    Readings are summed per clock hour before a city's hours meet, and only the few hours whose extremes stand out
-    are joined back. The test itself is on whole hundredths, free of roots and division, so it is exact at the edge.
+    Only the few groups of peers whose extremes stand out are joined back to their readings. The test is made on
+    whole hundredths, free of roots and division, so it is exact at the edge.
     """
-    # The join below would add the test of the hour on one side only; with it on both, they share one scan.
-    kept = (
-        readings.withColumn("hour", epoch_hour("date"))
-        .where(plausible("temperature_2m") & F.isnotnull("hour"))
-        .select("city", "date", "hour", "temperature_2m", hundredths("temperature_2m").alias("value"))
-    )
-    hours = kept.groupBy("city", "hour").agg(
-        F.count("*").alias("peers"),
-        F.sum("value").alias("total"),
-        F.expr("sum(value * value) AS squares"),
-        F.min("value").alias("lowest"),
-        F.max("value").alias("highest"),
-    )
-    same_hour_of_day = Window.partitionBy("city", "hour_of_day")
 
     def stands_out(value: str) -> Column:
         return F.expr(f"spread > 0 AND pow(peers * {value} - total, 2) * (peers - 1) > {deviations**2} * spread")
 
+    # The join would add the test for a null hour to one side only; with it on both, they share one scan.
+    kept = (
+        readings.withColumn("hour", hour_of_day("date"))
+        .where(plausible("temperature_2m") & F.isnotnull("hour"))
+        .select("city", "date", "hour", "temperature_2m", hundredths("temperature_2m").alias("value"))
+    )
     suspects = (
-        hours.withColumn("hour_of_day", F.pmod("hour", 24))
-        .withColumns({name: F.sum(name).over(same_hour_of_day) for name in ("peers", "total", "squares")})
-        .withColumn("spread", F.expr("peers * (peers * squares - total * total)"))
+        kept.groupBy("city", "hour")
+        .agg(
+            F.count("*").alias("peers"),
+            F.sum("value").alias("total"),
+            F.expr("count(*) * (count(*) * sum(value * value) - pow(sum(value), 2)) AS spread"),
+            F.min("value").alias("lowest"),
+            F.max("value").alias("highest"),
+        )
         .where(stands_out("lowest") | stands_out("highest"))
     )
     return (
-        kept.join(suspects, ["city", "hour"])
+        salted_join(kept, suspects, ["city", "hour"], spread_by="date")
         .where(stands_out("value"))
         .selectExpr(
             "city",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.exact import nan_to_null
 from skyledger.functions.names import folded_name
-from skyledger.operators.keys import never_broadcast
+from skyledger.operators.keys import flag_unmatched, never_broadcast
 from skyledger.operators.quality import is_missing, out_of_range
 from skyledger.rules import MEASURES, REQUIRED_COLUMNS
 
@@ -52,17 +52,8 @@ def flag_faults(bronze: DataFrame) -> DataFrame:
     """
     reading = ["ingest_day", "city", "date"]
     originals = never_broadcast(bronze.groupBy(*reading).agg(F.min("id").alias("id")))
-    identity = F.struct(*reading, "id")
-    flags = {
-        "has_null": F.greatest(*map(is_missing, REQUIRED_COLUMNS)),
-        "out_of_range": out_of_range(),
-        "is_surplus": F.isnull("original"),
-    }
-    return (
-        bronze.join(originals.select(identity.alias("original")), identity == F.col("original"), "left")
-        .withColumns(flags)
-        .drop("original")
-    )
+    flags = {"has_null": F.greatest(*map(is_missing, REQUIRED_COLUMNS)), "out_of_range": out_of_range()}
+    return flag_unmatched(bronze, originals, [*reading, "id"], "is_surplus").withColumns(flags)
 
 
 def measure_profile(bronze: DataFrame) -> DataFrame:

@@ -117,5 +117,5 @@ def _touching_cells(sightings: DataFrame) -> DataFrame:
     """One edge per pair of occupied cells that touch. Each cell looks up 13 of its 26 neighbours."""
     cells = sightings.select("node", "hour", "lat_cell", "lon_cell").distinct()
     ahead = [_cell(*offset) for offset in product((-1, 0, 1), repeat=3) if offset > (0, 0, 0)]
-    candidates = cells.select(F.col("hour").alias("step"), F.col("node").alias("src"), F.explode(F.array(*ahead)))
-    return candidates.withColumnRenamed("col", "dst").join(cells.selectExpr("node AS dst"), "dst", "left_semi")
+    candidates = cells.withColumn("dst", F.explode(F.array(*ahead))).selectExpr("hour AS step", "node AS src", "dst")
+    return candidates.join(cells.selectExpr("node AS dst"), "dst", "left_semi")

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A salt is the last five bits of a hash.
+_LAST_SALT = 0b11111
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
     """The first row of each key in the given order, whole.
@@ -25,7 +28,28 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def unmatched(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key does not occur in ``stored``. Nulls in a key are equal."""
-    stored_keys = stored.select(F.struct(*key).alias("_stored_key")).distinct()
-    return rows.join(stored_keys, F.struct(*key) == F.col("_stored_key"), "left_anti")
+def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
+    """Inner join with a ``lookup`` of one row per key, each key's ``rows`` being spread over many tasks.
+
+    The lookup is copied once per salt, so it should be much the smaller side.
+    """
+    salted = rows.withColumn("_salt", F.hash(spread_by).bitwiseAND(_LAST_SALT))
+    copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {_LAST_SALT}))"))
+    return salted.join(never_broadcast(copies), [*key, "_salt"]).drop("_salt")
+
+
+def unmatched(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key does not occur in ``other``. Nulls in a key are equal."""
+    return _join_keys(rows, other, key, "left_anti")
+
+
+def flag_unmatched(rows: DataFrame, other: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
+    """All ``rows``, with a column ``flag`` that is true for the ``unmatched`` ones."""
+    return _join_keys(rows, other, key, "left").withColumn(flag, F.isnull("_hash")).drop("_hash", "_key")
+
+
+def _join_keys(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Keys are compared as structs, in which nulls are equal. A hash leads because Spark sorts numbers far faster."""
+    hashed, whole = F.hash(*key), F.struct(*key)
+    keys = other.select(hashed.alias("_hash"), whole.alias("_key")).distinct()
+    return rows.join(keys, (hashed == F.col("_hash")) & (whole == F.col("_key")), how)

@@ -4,6 +4,7 @@ import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.times import among, local_day
@@ -16,7 +17,7 @@ from skyledger.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 LANDED_PAYLOADS = TableSpec("bronze", "forecast_payloads", {**schemas.PAYLOADS, "ingest_day": "DATE"}, ("ingest_day",))
-REJECTED_ANSWERS = TableSpec("bronze", "rejected_answers", schemas.ANSWERS)
+REJECTED_ANSWERS = TableSpec("bronze", "rejected_answers", schemas.ANSWERS, dated_by="target_day")
 
 
 def land_forecast(warehouse: Warehouse, service: WeatherService, locations: DataFrame, now: datetime) -> None:
@@ -46,7 +47,11 @@ def ingest(warehouse: Warehouse, payloads: DataFrame, locations: DataFrame) -> l
 def report_rejects(warehouse: Warehouse, answers: DataFrame) -> None:
     """Keep each answer that cannot be loaded, whole and with its reason, and warn with a count per reason."""
     with cached(rejected(answers)) as failures:
-        if reasons := dict(failures.groupBy("reason").count().collect()):
-            table = warehouse.table(REJECTED_ANSWERS)
-            table.append_new(failures, ["ingested_at", "endpoint", "location_idx", "answer_id"])
-            log.warning("%d answer(s) could not be loaded, see %s: %s", sum(reasons.values()), table.name, reasons)
+        summary = failures.groupBy("reason").agg(F.count("*"), F.collect_set("target_day")).collect()
+        if not summary:
+            return
+        table = warehouse.table(REJECTED_ANSWERS)
+        days = {day for _, _, target_days in summary for day in target_days}
+        table.append_new(failures, ["ingested_at", "endpoint", "location_idx", "answer_id"], days)
+    counts = ", ".join(f"{count} {reason}" for reason, count, _ in sorted(summary))
+    log.warning("Answers that could not be loaded, see %s: %s", table.name, counts)

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from skyledger import schemas
 from skyledger.operators.days import collect_days
 from skyledger.operators.diagnostics import FAULTS, flag_faults
-from skyledger.session import cached
+from skyledger.operators.keys import never_broadcast, unmatched
 from skyledger.sources.tables import TableSpec
-from skyledger.sources.warehouse import Warehouse
+from skyledger.sources.warehouse import ROW_KEY, Warehouse
 
 _ROWS = {**schemas.RAW_READINGS, "ingest_day": "DATE"}
 
@@ -18,9 +18,12 @@ QUARANTINED_ROWS = TableSpec(
 
 
 def quarantine_rows(warehouse: Warehouse, bronze: DataFrame) -> None:
-    """Write each row of ``bronze``, unchanged, to one of the two tables, in place of earlier splits of its day."""
+    """Write each row of ``bronze``, unchanged, to one of the two tables, in place of earlier splits of its day.
+
+    Accepted is whatever the stored quarantine lacks, so no row can be in both or in neither.
+    """
     days = collect_days(bronze, "ingest_day")
-    faulty = " OR ".join(FAULTS)
-    with cached(flag_faults(bronze)) as rows:
-        warehouse.table(QUARANTINED_ROWS).replace_days(rows.where(faulty), days)
-        warehouse.table(ACCEPTED_ROWS).replace_days(rows.where(f"NOT ({faulty})"), days)
+    quarantine = warehouse.table(QUARANTINED_ROWS)
+    quarantine.replace_days(flag_faults(bronze).where(" OR ".join(FAULTS)), days)
+    accepted = unmatched(bronze, never_broadcast(quarantine.read(days)), ROW_KEY)
+    warehouse.table(ACCEPTED_ROWS).replace_days(accepted, days)

@@ -5,9 +5,10 @@ from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.operators.answers import decoded_blocks, history_answers
-from skyledger.operators.keys import never_broadcast
+from skyledger.operators.keys import never_broadcast, unmatched
 from skyledger.operators.recovery import history_requests
 from skyledger.session import checkpoint
 
@@ -29,10 +30,14 @@ class RecordedHistory:
     blocks: DataFrame
 
     def reply(self, requests: DataFrame) -> DataFrame:
-        """The blocks recorded for each request, or one row in the state ``no_answer`` if there are none."""
-        blocks = never_broadcast(decoded_blocks(self.blocks))
-        replies = requests.join(blocks, ["location_idx", "target_day", "endpoint"], "left")
-        return replies.fillna({"state": "no_answer"})
+        """The blocks recorded for each request, or one row in the state ``no_answer`` if there are none.
+
+        This is a left join in two halves, because Spark can split the blocks of a busy location only in an inner one.
+        """
+        key = ["location_idx", "target_day", "endpoint"]
+        answered = requests.join(never_broadcast(decoded_blocks(self.blocks)), key)
+        unanswered = unmatched(requests, self.blocks, key).withColumn("state", F.lit("no_answer"))
+        return answered.unionByName(unanswered, allowMissingColumns=True)
 
 
 def fetch_history(source: HistorySource, locations: DataFrame, days: DataFrame, today: date) -> DataFrame:

@@ -27,6 +27,7 @@ class TableSpec:
 
     Attributes:
         partition_by: date columns. The first is the table's own day, which all ``days`` arguments refer to.
+        dated_by: for a table too small to partition, the column that ``days`` arguments refer to.
         optional: columns that a writer may leave out; they are stored as null.
         rebalance: shuffle before each write, which merges small days into few files and splits a large day over
             many tasks. Off for tables whose rows arrive already laid out.
@@ -36,6 +37,7 @@ class TableSpec:
     name: str
     schema: schemas.Schema
     partition_by: tuple[str, ...] = ()
+    dated_by: str | None = None
     optional: tuple[str, ...] = ()
     rebalance: bool = True
 
@@ -90,7 +92,7 @@ class Table:
         Only the rows' own days are searched for their keys. Passing these as ``days`` saves looking them up.
         """
         if not self.spec.partition_by:
-            new_rows = unmatched(rows, self.read(), key)
+            new_rows = unmatched(rows, self.read(days), key)
             if not new_rows.isEmpty():
                 self.append(new_rows)
             return
@@ -118,7 +120,7 @@ class Table:
 
     @property
     def _day_column(self) -> str:
-        return self.spec.partition_by[0]
+        return self.spec.dated_by or self.spec.partition_by[0]
 
     @property
     def _data_columns(self) -> list[str]:

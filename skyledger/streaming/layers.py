@@ -1,5 +1,8 @@
 """The three layers, kept up as data arrives."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,16 +23,21 @@ from skyledger.sources.warehouse import ROW_KEY, Warehouse
 from skyledger.streaming.runner import append_to_files, for_each_arrival
 
 STREAMED_SILVER = TableSpec("silver", "weather_cleaned_stream", schemas.SILVER, ("ingest_day",))
-STREAMED_GOLD = TableSpec("gold", "weather_daily_stream", schemas.DAILY_SUMMARY, ("day",))
+# Days close one after the other, so each file holds one day anyway and partitions would only add small files.
+STREAMED_GOLD = TableSpec("gold", "weather_daily_stream", schemas.DAILY_SUMMARY)
 
 
 def start_ingest(
     payloads: DataFrame, warehouse: Warehouse, locations: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Load every good payload into bronze once, however often and however late it is delivered."""
+    """Load every good payload into bronze once, however often and however late it is delivered.
+
+    A payload that comes again keeps its stamp, so only its own ingest day is searched for it.
+    """
 
     def load(arrival: DataFrame, _: int) -> None:
-        _load_bronze(warehouse, arrival, locations)
+        with _readings_of(arrival, warehouse, locations) as readings:
+            warehouse.bronze.append_new(readings, ROW_KEY)
 
     return for_each_arrival(payloads, warehouse, "ingest", load, interval)
 
@@ -41,9 +49,12 @@ def start_all_layers(
 
     def load(arrival: DataFrame, number: int) -> None:
         now = utc_now()
-        effects = _load_bronze(warehouse, arrival, locations)
-        if batches := effects.ingest_days:
-            warehouse.silver.append_new(clean(warehouse.bronze.read(batches), now), ROW_KEY, batches)
+        with _readings_of(arrival, warehouse, locations) as readings:
+            effects = Effects.of(readings)
+            batches = effects.ingest_days
+            warehouse.bronze.append_new(readings, ROW_KEY, batches)
+            warehouse.silver.append_new(clean(readings, now), ROW_KEY, batches)
+        if batches:
             republish(warehouse, effects.touched_days, locations, now)
             audit_days(warehouse, batches, locations, now, load_id=f"stream_{number}")
 
@@ -74,11 +85,9 @@ def start_gold(
     return append_to_files(closed_days, warehouse, STREAMED_GOLD, interval)
 
 
-def _load_bronze(warehouse: Warehouse, payloads: DataFrame, locations: DataFrame) -> Effects:
-    """Append the rows that bronze lacks. A redelivered payload keeps its stamp, so only its day is searched."""
+@contextmanager
+def _readings_of(payloads: DataFrame, warehouse: Warehouse, locations: DataFrame) -> Iterator[DataFrame]:
+    """Report the bad payloads and provide the rows of the good ones, parsed once for the length of a block."""
     with cached(payload_answers(payloads, locations)) as answers:
         report_rejects(warehouse, answers)
-        readings = to_readings(answers)
-        effects = Effects.of(readings)
-        warehouse.bronze.append_new(readings, ROW_KEY, effects.ingest_days)
-    return effects
+        yield to_readings(answers)
