@@ -1,5 +1,5 @@
 """Models of the weather, trained and applied on Spark.
 
-Each takes a ``cutoff`` day where it predicts: it learns from what lies before and answers for the rest, so its
-output can be scored as it stands.
+Each takes a ``cutoff`` day where it predicts: it learns from what lies before and answers for the rest, beside the
+true outcome where that is known already.
 """

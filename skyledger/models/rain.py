@@ -22,7 +22,7 @@ SIGNALS = {
 
 
 def rain_examples(readings: DataFrame, hours_ahead: int) -> DataFrame:
-    """Each reading that has another exactly ``hours_ahead`` later: its signals, their trends, and ``will_rain``.
+    """Each reading's signals and their trends, and ``will_rain`` if there is one exactly ``hours_ahead`` later.
 
     Readings a whole number of hours apart share their offset within the hour. Windows go by that offset, so each
     has at most one row per hour, however often a city is polled.
@@ -41,7 +41,6 @@ def rain_examples(readings: DataFrame, hours_ahead: int) -> DataFrame:
             *(F.expr(signal).alias(name) for name, signal in SIGNALS.items()),
         )
         .withColumns({**trends, "will_rain": F.first("wet").over(series.rangeBetween(hours_ahead, hours_ahead)) > 0})
-        .where("will_rain IS NOT NULL")
     )
 
 
@@ -54,7 +53,8 @@ def predict_rain(readings: DataFrame, cutoff: date, hours_ahead: int = 3) -> Dat
     features = [*SIGNALS, *(f"{name}_trend" for name in SIGNALS), "int(chance IS NULL)", "if(chance IS NULL, cloud, 0)"]
     examples = with_features(checkpoint(rain_examples(readings, hours_ahead)), features)
     outcome_day = local_day(f"timestamp_seconds((hour + {hours_ahead}) * {HOUR_S})")
-    training = examples.where(outcome_day < cutoff).withColumn("label", F.col("will_rain").cast("double"))
+    known = F.isnotnull("will_rain") & (outcome_day < cutoff)
+    training = examples.where(known).withColumn("label", F.col("will_rain").cast("double"))
     scored = examples.where(F.col("day") >= cutoff)
     outcomes = [label for label in (0.0, 1.0) if not training.where(F.col("label") == label).isEmpty()]
     if len(outcomes) == 2:

@@ -36,10 +36,11 @@ def complete_days(readings: DataFrame) -> DataFrame:
 
 
 def predict_next_day(readings: DataFrame, cutoff: date) -> DataFrame:
-    """Predict each complete city day from ``cutoff`` on, if the day before is complete too.
+    """Predict the mean temperature of each city day from ``cutoff`` on that follows a complete day.
 
     One linear model for all cities gives the change from that day. It sees how unusual the day, its evening and
     its night were for the city, measured against the city's days up to then and never against later ones.
+    ``actual_temperature`` is null until the predicted day is complete itself.
     """
     series = Window.partitionBy("city").orderBy("day_number")
     signals = ["temperature", "evening", "night"]
@@ -48,11 +49,11 @@ def predict_next_day(readings: DataFrame, cutoff: date) -> DataFrame:
         complete_days(readings)
         .withColumn("day_number", F.unix_date("day"))
         .withColumns({**surprises, "actual_temperature": F.first("temperature").over(series.rangeBetween(1, 1))})
-        .where("actual_temperature IS NOT NULL")
         .withColumns({"day": F.date_add("day", 1), "label": F.expr("actual_temperature - temperature")})
     )
     examples = with_features(examples, surprises)
-    training, scored = examples.where(F.col("day") < cutoff), examples.where(F.col("day") >= cutoff)
+    training = examples.where(F.isnotnull("label") & (F.col("day") < cutoff))
+    scored = examples.where(F.col("day") >= cutoff)
     if training.isEmpty():
         scored = scored.withColumn("prediction", F.lit(0.0))
     else:

@@ -20,12 +20,12 @@ def climate_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def next_day_temperature_model(spark: SparkSession, folder: str, *, cutoff: date = CUTOFF) -> DataFrame:
     """Each city's mean temperature predicted one day ahead, beside what it turned out to be."""
-    return temperature.predict_next_day(Export(spark, folder).current(), cutoff)
+    return temperature.predict_next_day(Export(spark, folder).current(), cutoff).dropna(subset="actual_temperature")
 
 
 def rain_ahead_model(spark: SparkSession, folder: str, *, cutoff: date = CUTOFF) -> DataFrame:
     """The chance of precipitation three hours after each reading, beside whether there was any."""
-    return rain.predict_rain(Export(spark, folder).current(), cutoff)
+    return rain.predict_rain(Export(spark, folder).current(), cutoff).dropna(subset="will_rain")
 
 
 def extreme_flag_imputation(spark: SparkSession, folder: str, *, cutoff: date = CUTOFF) -> DataFrame:

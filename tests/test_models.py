@@ -109,11 +109,21 @@ def test_planted_faults_lead_their_days_ranking(export):
     assert ranking.where("score > 5").count() < 40
 
 
+def test_two_cities_whose_feeds_were_swapped_lead_the_ranking(export):
+    swap = "CASE city WHEN 'Kestwick' THEN 'Orsavel' WHEN 'Orsavel' THEN 'Kestwick' ELSE city END"
+    readings = export.current().withColumn("city", F.expr(f"if(day = '2024-01-22', {swap}, city)"))
+    ranking = faults.rank_faulty_days(readings, export.locations(), places=2)
+    assert values(ranking.where("day = '2024-01-22' AND score > 5"), "city") == ["Kestwick", "Orsavel"]
+
+
 def test_models_answer_without_anything_to_learn_from(spark, locations):
     rows = batch(5) + batch(6) + batch(7, cloud_cover=None, weather_code=None)
     readings, cutoff = current_of(spark, rows), jan(1)
     archive = archive_readings(block_answers(frame(spark, schemas.RECORDED_BLOCKS, []), locations))
-    assert values(temperature.predict_next_day(readings, cutoff), "predicted_temperature") == [20.0, 20.0]
+    assert values(temperature.predict_next_day(readings, cutoff).where("city = 'Alba'")) == [
+        ("Alba", jan(7), 20.0, 20.0, 20.0),
+        ("Alba", jan(8), None, 20.0, 20.0),
+    ]
     corrected = temperature.correct_bias(readings, archive, locations, cutoff)
     assert set(values(corrected, "corrected_temperature")) == {20.0}
     assert set(values(rain.predict_rain(readings, cutoff), "rain_probability")) == {0.5}
