@@ -38,6 +38,9 @@ STREAMS = {
     "rain-windows": (monitors.start_rain_windows, schemas.RAW_READINGS, False),
 }
 
+# Ways to fill silver and gold when an export is moved in.
+UPPER_LAYERS = {"as-exported": setup.restore, "rebuilt": setup.rebuild_from_raw}
+
 # The environment variables that hold the relational database's credentials, by JDBC property.
 CREDENTIALS = {"user": "SKYLEDGER_JDBC_USER", "password": "SKYLEDGER_JDBC_PASSWORD"}
 
@@ -56,7 +59,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 def run_setup(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Create the layers and their tables, and optionally move an export's history in."""
     if args.export:
-        setup.set_up(warehouse, Export(warehouse.spark, args.export))
+        export = Export(warehouse.spark, args.export)
+        setup.set_up(warehouse, export)
+        if args.upper_layers:
+            UPPER_LAYERS[args.upper_layers](warehouse, export)
     setup.table_sizes(warehouse).show()
 
 
@@ -166,7 +172,9 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--blocks", help="recorded answers, instead of the service")
         return calling_service(options)
 
-    command("setup", run_setup).add_argument("--export", help="folder with the history to move in")
+    options = command("setup", run_setup)
+    options.add_argument("--export", help="folder with the history to move in")
+    options.add_argument("--upper-layers", choices=UPPER_LAYERS, help="also fill silver and gold from the export")
 
     for name, run in (("daily", run_daily), ("ingest", run_ingest)):
         calling_service(command(name, run)).add_argument("--payloads", help="landed answers, instead of a fetch")

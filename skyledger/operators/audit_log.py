@@ -1,4 +1,4 @@
-"""Reviewing the audit log."""
+"""Failure rates and incidents from the audit log."""
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F

@@ -19,6 +19,11 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The open days of every city are streaming state, which should not have to fit the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One run or micro-batch has more than the default 100 pieces of generated code, and the next needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line behind every column expression is most of the cost of building one.
@@ -70,10 +75,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
-def ensure_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder, on whichever file system its path names, unless it exists."""
+def ensure_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder on whichever file system its path names, unless it exists, and return its full address."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system.mkdirs(path)
+    return file_system.makeQualified(path).toString()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ A table has one writer at a time. Whole days are written by dynamic partition ov
 moves each partition into place once the job has succeeded, so a failed run leaves no partial partition behind.
 """
 
+import hashlib
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -19,6 +20,7 @@ from skyledger.session import ensure_folder
 Partition = tuple[date | None, ...]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_OWNER_PROPERTY = "skyledger.owner"
 
 
 @dataclass(frozen=True)
@@ -52,14 +54,23 @@ class Table:
         self._catalog_is_current = False
 
     def create_if_absent(self, location: str) -> None:
-        """Declare the table in the catalog, and take up any data that already lies at ``location``."""
+        """Declare the table in the catalog, and take up any data that already lies at ``location``.
+
+        A table of the same name that is somebody else's, or another warehouse's, is refused and never written to.
+        """
+        # A digest, because Spark redacts a property whose value has "url" or "token" in it.
+        owner = hashlib.sha256(location.encode()).hexdigest()
         if self.spark.catalog.tableExists(self.name):
+            declared = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+            if declared.get(_OWNER_PROPERTY) != owner:
+                raise ValueError(f"The catalog has another table called {self.name}; give this warehouse a prefix.")
             return
         ensure_folder(self.spark, location)
         layout = f"PARTITIONED BY ({', '.join(self.spec.partition_by)})" if self.spec.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({schemas.ddl(self.spec.schema)}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') {layout} LOCATION :location",
+            f"OPTIONS (partitionOverwriteMode 'dynamic') {layout} LOCATION :location "
+            f"TBLPROPERTIES ('{_OWNER_PROPERTY}' = '{owner}')",
             args={"location": location},
         )
         if self.spec.partition_by:

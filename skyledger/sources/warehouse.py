@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from skyledger import schemas
-from skyledger.session import shared_folder, unique_name
+from skyledger.session import ensure_folder, shared_folder, unique_name
 from skyledger.sources.tables import Table, TableSpec
 
 BRONZE = TableSpec("bronze", "weather_raw", schemas.BRONZE, ("ingest_day",), optional=("answer_id",))
@@ -28,7 +28,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = ensure_folder(spark, root)
         self.prefix = prefix
         self._tables: dict[tuple[str, str], Table] = {}
 

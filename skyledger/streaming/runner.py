@@ -13,8 +13,8 @@ from skyledger.sources.warehouse import Warehouse
 
 
 def watch(spark: SparkSession, folder: str, schema: schemas.Schema) -> DataFrame:
-    """The Parquet files that land in ``folder``, as a stream."""
-    return spark.readStream.schema(schemas.ddl(schema)).parquet(folder)
+    """The Parquet files that land in ``folder``, as a stream. By default Spark would skip one over a week old."""
+    return spark.readStream.schema(schemas.ddl(schema)).option("maxFileAge", "36500d").parquet(folder)
 
 
 def for_each_arrival(

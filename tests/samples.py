@@ -56,8 +56,10 @@ def counts(rows: DataFrame, column: str) -> dict:
 
 
 def files_of(warehouse: Warehouse, *parts: str) -> set[Path]:
-    """The data files of a warehouse, or of one of its folders."""
-    return set(Path(warehouse.folder(*parts)).rglob("*.parquet"))
+    """The data files of a warehouse, or of one of its folders. There must be some."""
+    files = set(Path(warehouse.folder(*parts).removeprefix("file:")).rglob("*.parquet"))
+    assert files
+    return files
 
 
 def location_list(spark: SparkSession, places: Mapping[str, tuple[float, float]] | None = None) -> DataFrame:

@@ -37,6 +37,8 @@ BODIES = {
     '{"hourly": {"rain": [1, "n/a"]}}': "unreadable",
     '{"hourly": {"rain": ["NaN"]}}': "unreadable",
     '{"hourly": {"rain": [NaN]}}': "unreadable",
+    '{"start_s": ' + "9" * 5000 + "}": "unreadable",
+    '{"error": ' + "[" * 100_000: "unreadable",
     json.dumps(answer(1))[:-1]: "unreadable",
 }
 

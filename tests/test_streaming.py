@@ -1,8 +1,10 @@
 """Streaming jobs across arrivals, restarts and replayed micro-batches."""
 
+import os
 from datetime import timedelta
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -156,3 +158,12 @@ def test_an_exported_table_of_many_files_is_streamed_whole(spark, warehouse, tmp
         (jan(1), 16),
         (jan(2), 24),
     }
+
+
+def test_a_file_that_lands_long_after_it_was_written_is_not_skipped(spark, warehouse, deliver, tmp_path):
+    deliver(layers.start_silver, batch(5))
+    old_file = tmp_path / "landing" / "old.parquet"
+    pq.write_table(frame(spark, schemas.RAW_READINGS, batch(1)).toArrow(), old_file)
+    os.utime(old_file, (at(1).timestamp(),) * 2)
+    deliver(layers.start_silver, [])
+    assert read_appended(warehouse, layers.STREAMED_SILVER).count() == 96

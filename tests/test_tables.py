@@ -3,7 +3,7 @@
 import pytest
 
 from skyledger.plans import setup
-from skyledger.session import checkpoint, shared_folder, unique_name
+from skyledger.session import checkpoint, ensure_folder, shared_folder, unique_name
 from skyledger.sources.warehouse import CORE_TABLES, ROW_KEY, Warehouse
 from tests.samples import at, batch, bronze_of, counts, files_of, jan, reading, silver_of, values
 
@@ -28,6 +28,14 @@ def test_a_warehouse_is_found_again_from_its_folder(spark, tmp_path):
     assert reopened(warehouse).bronze.read_last_day().count() == 48
 
 
+def test_a_table_of_another_warehouse_is_refused(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "hourly"), f"{unique_name('test')}_")
+    setup.create_tables(warehouse)
+    setup.create_tables(Warehouse(spark, f"{warehouse.root}/", warehouse.prefix))
+    with pytest.raises(ValueError, match="another table"):
+        setup.create_tables(Warehouse(spark, str(tmp_path / "elsewhere"), warehouse.prefix))
+
+
 def test_appending_days_leaves_stored_days_alone(spark, warehouse):
     warehouse.bronze.append_days(bronze_of(spark, batch(1)[:5]))
     before = files_of(warehouse)
@@ -62,5 +70,5 @@ def test_a_failed_write_changes_nothing(spark, warehouse):
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
-    assert Warehouse.scratch(spark).root.startswith(shared_folder(spark))
+    assert Warehouse.scratch(spark).root.startswith(ensure_folder(spark, shared_folder(spark)))
     assert checkpoint(spark.range(3)).count() == 3
