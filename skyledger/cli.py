@@ -14,13 +14,13 @@ from skyledger.functions.times import day_of, utc_now
 from skyledger.operators.days import DayRange
 from skyledger.operators.progress import late_rows
 from skyledger.operators.recovery import Mode
-from skyledger.plans import audit, backfill, daily, dashboard, ingest, merge, publish, setup, transform
+from skyledger.plans import audit, backfill, daily, dashboard, ingest, merge, migrate, publish, setup, transform
 from skyledger.session import build_session
 from skyledger.sources.export import Export
 from skyledger.sources.files import read_files, read_locations
 from skyledger.sources.history import HistorySource, RecordedHistory
 from skyledger.sources.http_client import ServiceSettings
-from skyledger.sources.relational import RelationalTable
+from skyledger.sources.relational import Database, RelationalTable
 from skyledger.sources.service import WeatherService
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import layers, monitors, quality
@@ -58,8 +58,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def run_setup(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Create the layers and their tables, and optionally move an export's history in."""
+    if not args.export and (args.from_database or args.upper_layers):
+        raise SystemExit("Moving a history in needs --export.")
     if args.export:
         export = Export(warehouse.spark, args.export)
+        if args.from_database:
+            database = _database(warehouse.spark, args.from_database)
+            locations = read_locations(warehouse.spark, args.locations)
+            migrate.export_database(database, migrate.SourceTables(), locations, export)
         setup.set_up(warehouse, export)
         if args.upper_layers:
             UPPER_LAYERS[args.upper_layers](warehouse, export)
@@ -130,8 +136,7 @@ def run_dashboard(warehouse: Warehouse, _: argparse.Namespace) -> None:
 
 def run_copy_gold(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Append gold's new days to a relational database."""
-    credentials = {key: os.environ[variable] for key, variable in CREDENTIALS.items() if variable in os.environ}
-    table = RelationalTable(warehouse.spark, args.url, args.table, schemas.GOLD, credentials=credentials)
+    table = RelationalTable(_database(warehouse.spark, args.url), args.table, schemas.GOLD)
     table.create_if_absent()
     table.append_days(warehouse.gold.read())
 
@@ -174,6 +179,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command("setup", run_setup)
     options.add_argument("--export", help="folder with the history to move in")
+    options.add_argument("--from-database", metavar="URL", help="first take that export from a relational warehouse")
     options.add_argument("--upper-layers", choices=UPPER_LAYERS, help="also fill silver and gold from the export")
 
     for name, run in (("daily", run_daily), ("ingest", run_ingest)):
@@ -205,6 +211,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _database(spark: SparkSession, url: str) -> Database:
+    credentials = {key: os.environ[variable] for key, variable in CREDENTIALS.items() if variable in os.environ}
+    return Database(spark, url, credentials)
+
+
 def _span(args: argparse.Namespace, today: date) -> DayRange:
     try:
         return DayRange.resolve(today, args.start, args.end, args.days)

@@ -12,6 +12,11 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"{name} {sql_type}" for name, sql_type in schema.items())
 
 
+def casts(schema: Schema) -> list[str]:
+    """SQL that selects the schema's columns and gives them its types."""
+    return [f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in schema.items()]
+
+
 def pick(schema: Schema, *names: str) -> Schema:
     """The named columns of a schema, in the order given."""
     return {name: schema[name] for name in names}

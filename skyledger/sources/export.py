@@ -48,6 +48,10 @@ class Export:
         """One of ``TABLES``, with its declared schema."""
         return self.spark.read.schema(schemas.ddl(TABLES[table])).parquet(f"{self.folder}/{table}.parquet")
 
+    def write(self, table: str, rows: DataFrame) -> None:
+        """Add one of ``TABLES`` to the export. It is an error if the export has it already."""
+        rows.selectExpr(*schemas.casts(TABLES[table])).write.parquet(f"{self.folder}/{table}.parquet")
+
     def stream(self, table: str) -> DataFrame:
         """One of ``TABLES`` as a stream in which all rows are waiting at the start."""
         # A stream takes a single file only if a pattern names it; the same pattern matches a folder.

@@ -53,7 +53,7 @@ def start_all_layers(
             effects = Effects.of(readings)
             batches = effects.ingest_days
             warehouse.bronze.append_new(readings, ROW_KEY, batches)
-            warehouse.silver.append_new(clean(readings, now), ROW_KEY, batches)
+            warehouse.silver.append_new(clean(readings.hint("rebalance", "ingest_day"), now), ROW_KEY, batches)
         if batches:
             republish(warehouse, effects.touched_days, locations, now)
             audit_days(warehouse, batches, locations, now, load_id=f"stream_{number}")

@@ -7,10 +7,11 @@ import pytest
 from skyledger import schemas
 from skyledger.cli import main
 from skyledger.plans.dashboard import CARDS
+from skyledger.plans.ingest import LANDED_PAYLOADS
 from skyledger.session import unique_name
 from skyledger.sources.files import read_locations
-from skyledger.sources.relational import RelationalTable
-from tests.samples import CITIES, at, batch, bronze_of, fetch, files_of, frame, jan, reading, recorded, values
+from skyledger.sources.relational import Database, RelationalTable
+from tests.samples import CITIES, answer, at, batch, bronze_of, fetch, files_of, frame, jan, reading, recorded, values
 
 
 @pytest.fixture
@@ -42,7 +43,7 @@ def test_from_an_empty_folder_to_the_dashboard(spark, warehouse, command, tmp_pa
     command("dashboard")
     command("copy-gold", "--url", url)
     assert values(warehouse.table(CARDS).read(), "city", "day_count") == [("Alba", 3), ("Brix", 3)]
-    assert RelationalTable(spark, url, "weather_daily", schemas.GOLD).days() == [jan(1), jan(2), jan(3)]
+    assert RelationalTable(Database(spark, url), "weather_daily", schemas.GOLD).days() == [jan(1), jan(2), jan(3)]
 
 
 def test_a_city_that_was_missed_is_filled_in_and_a_late_row_merged(spark, warehouse, command, tmp_path):
@@ -61,6 +62,16 @@ def test_a_city_that_was_missed_is_filled_in_and_a_late_row_merged(spark, wareho
     assert files_of(warehouse) == before
 
 
+def test_the_service_is_asked_only_until_todays_batch_is_in(warehouse, command, tmp_path):
+    # A made-up response in a file; the "#" keeps the call's parameters out of the file's name.
+    response = tmp_path / "response.json"
+    response.write_text(json.dumps([answer(1)] * len(CITIES)))
+    for _ in range(2):
+        command("ingest", "--forecast-url", f"{response.as_uri()}#", "--connections", 1)
+    assert warehouse.bronze.read().count() == 48
+    assert warehouse.table(LANDED_PAYLOADS).read().count() == len(CITIES)
+
+
 def test_a_stream_catches_up_and_stops(spark, warehouse, command, tmp_path):
     frame(spark, schemas.PAYLOADS, fetch(1)).write.parquet(str(tmp_path / "landing"))
     command("stream", "ingest", "--landing", tmp_path / "landing")

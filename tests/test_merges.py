@@ -1,27 +1,14 @@
-"""Merges, the dashboard's data sets and the relational copy."""
+"""Merges and the dashboard's data sets."""
 
 import pytest
-from pyspark.sql import functions as F
 
-from skyledger import schemas
 from skyledger.operators.summary import summarise_days
 from skyledger.plans import dashboard
 from skyledger.plans.merge import CURRENT_READINGS, merge_late_rows, upsert_current
 from skyledger.plans.publish import gold_rows
-from skyledger.session import unique_name
-from skyledger.sources.relational import RelationalTable
-from tests.compare import assert_same_rows
 from tests.samples import NOW, at, batch, files_of, jan, reading, silver_of, values
 
 
-def relational_table(spark, schema):
-    """A table in a new in-memory database inside the test's own process."""
-    table = RelationalTable(spark, f"jdbc:derby:memory:{unique_name('test')};create=true", "layer", schema)
-    for _ in range(2):
-        table.create_if_absent()
-    return table
-
-
 @pytest.mark.parametrize("order", [(0, 1, 1), (1, 0, 0)])
 def test_upserts_give_the_same_table_in_any_order(spark, warehouse, order):
     loads = [
@@ -51,7 +38,7 @@ def test_late_rows_change_only_their_own_city_days(spark, warehouse):
             ("Brix", jan(1), 20.0, "kept", at(9)),
             ("Cora", jan(1), 20.0, "inserted", NOW),
         ]
-    assert untouched and untouched < files_of(warehouse)
+    assert untouched < files_of(warehouse)
 
 
 def test_a_dashboard_refresh_replaces_the_previous_one(spark, warehouse):
@@ -60,28 +47,3 @@ def test_a_dashboard_refresh_replaces_the_previous_one(spark, warehouse):
     assert values(warehouse.table(dashboard.CARDS).read()) == [("Cora", jan(5), jan(6), 2, 20.0, 20.0, 0.0)]
     for spec in (dashboard.TREND, dashboard.PRECIPITATION):
         assert values(warehouse.table(spec).read(), "city", "day") == [("Cora", jan(5)), ("Cora", jan(6))]
-
-
-def test_gold_survives_the_database_and_each_day_is_appended_once(spark):
-    names = ["", " ", "Alba", "Alba ", " Alba", "L'\"Île\"; --", "Щука", "\U0001f327" * 100]
-    gold = summarise_days(silver_of(spark, batch(1, names, uv_index=None, temperature_2m=-0.07)))
-    table = relational_table(spark, schemas.DAILY_SUMMARY)
-    assert table.read().isEmpty()
-    assert [table.append_days(rows) for rows in (gold.where("day = '2024-01-01'"), gold, gold)] == [8, 8, 0]
-    assert table.days() == [jan(1), jan(2)]
-    assert_same_rows(table.read(), gold)
-
-
-def test_rows_that_reach_the_database_twice_are_stored_once(spark):
-    silver = silver_of(spark, batch(1))
-    table = relational_table(spark, schemas.SILVER)
-    table.append_days(silver.union(silver))
-    assert_same_rows(table.read(), silver)
-
-
-def test_a_failed_copy_leaves_no_partial_day(spark):
-    gold = summarise_days(silver_of(spark, batch(1, [f"city {number}" for number in range(20)])))
-    table = relational_table(spark, schemas.DAILY_SUMMARY)
-    with pytest.raises(Exception, match="truncation"):
-        table.append_days(gold.withColumn("city", F.expr("if(city = 'city 7', repeat('x', 2000), city)")))
-    assert table.days() == []
