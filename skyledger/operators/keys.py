@@ -49,7 +49,13 @@ def flag_unmatched(rows: DataFrame, other: DataFrame, key: Sequence[str], flag:
 
 
 def _join_keys(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Keys are compared as structs, in which nulls are equal. A hash leads because Spark sorts numbers far faster."""
-    hashed, whole = F.hash(*key), F.struct(*key)
+    """Keys are compared as structs, in which nulls are equal.
+
+    A hash leads because Spark sorts numbers far faster. It depends on the types, so both sides take the wider ones.
+    """
+    common_types = rows.select(*key).union(other.select(*key)).dtypes
+    columns = [F.expr(f"CAST({name} AS {kind}) AS {name}") for name, kind in common_types]
+    whole = F.struct(*columns)
+    hashed = F.hash(whole)
     keys = other.select(hashed.alias("_hash"), whole.alias("_key")).distinct()
     return rows.join(keys, (hashed == F.col("_hash")) & (whole == F.col("_key")), how)

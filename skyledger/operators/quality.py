@@ -117,6 +117,7 @@ def _findings(tallies: DataFrame, expected: DataFrame, per_day: bool) -> DataFra
         .agg(
             *totals,
             F.count_if(absent).alias("absent_cities"),
+            # The audit message names every absent city. Spark drops this wherever the message is not read.
             F.sort_array(F.collect_list(F.when(absent, F.col("city")))).alias("absent_names"),
         )
     )
