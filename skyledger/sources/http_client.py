@@ -59,7 +59,7 @@ class Connection:
         for (endpoint, day), group in requests.groupby(["endpoint", "target_day"]):
             for start in range(0, len(group), size):
                 places = group.iloc[start : start + size]
-                yield places.assign(body=self._bodies(self._url(endpoint, day, places), len(places)))
+                yield places.assign(body=self._bodies(endpoint, day, places))
 
     def _url(self, endpoint: str, day: date, places: pd.DataFrame) -> str:
         query = {
@@ -74,8 +74,12 @@ class Connection:
         address = self.settings.urls[endpoint]
         return f"{address}{'&' if '?' in address else '?'}{urlencode(query, safe=',')}"
 
-    def _bodies(self, url: str, count: int) -> list[str]:
-        """One body per location. A call that keeps failing yields refusals, which are reported like any other."""
+    def _bodies(self, endpoint: str, day: date, places: pd.DataFrame) -> list[str]:
+        """One body per location. A call that keeps failing yields refusals, which are reported like any other.
+
+        The service turns a whole call down for one bad location, so such a call is halved until that stands alone.
+        """
+        url, count = self._url(endpoint, day, places), len(places)
         for attempt in range(self.settings.retries + 1):
             self._wait_for_turn()
             wait_s = self.settings.backoff_s * 2**attempt
@@ -83,6 +87,9 @@ class Connection:
                 return _split_response(self.settings.transport(url), count)
             except HTTPError as error:
                 failure = str(error)
+                if error.code == HTTPStatus.BAD_REQUEST and count > 1:
+                    halves = places.iloc[: count // 2], places.iloc[count // 2 :]
+                    return [body for half in halves for body in self._bodies(endpoint, day, half)]
                 if error.code != HTTPStatus.TOO_MANY_REQUESTS and error.code < HTTPStatus.INTERNAL_SERVER_ERROR:
                     break
                 asked = error.headers.get("Retry-After", "")

@@ -27,6 +27,8 @@ def echo():
     def respond(url):
         query = dict(parse_qsl(urlsplit(url).query))
         start = (date.fromisoformat(query["start_date"]) - date(1970, 1, 1)).days * 86_400
+        if any(float(latitude) > 90 for latitude in query["latitude"].split(",")):
+            raise HTTPError(url, 400, "no such latitude", {}, None)
         sign = -1 if "archive" in url else 1
         answers = [
             {"hourly": {"time": list(range(start, start + 86_400, 3600)), **dict.fromkeys(MEASURES, [value] * 24)}}
@@ -85,13 +87,20 @@ def test_passing_failures_are_retried_with_growing_waits(download):
     assert [body["interval_s"] for body in bodies] == [3600, 3600]
 
 
-@pytest.mark.parametrize(("status", "tries"), [(503, 6), (400, 1)])
+@pytest.mark.parametrize(("status", "tries"), [(503, 6), (403, 1)])
 def test_a_lasting_failure_refuses_its_own_locations_only(download, status, tries):
     bodies, calls = download(3, [HTTPError("", status, "no", {}, None)] * tries, locations_per_call=2)
     assert [body.get("error") for body in bodies] == [True, True, None]
     assert len(calls) == tries + 1
 
 
+def test_one_bad_location_is_refused_alone(download):
+    bodies, calls = download(92)
+    assert [body.get("error") for body in bodies] == [None] * 91 + [True]
+    assert [body["hourly"]["rain"][0] for body in bodies[:91]] == list(range(91))
+    assert len(calls) == 15
+
+
 def test_uneven_times_get_no_axis(download):
     bodies, _ = download(1, [json.dumps({"hourly": {"time": [0, 3600, 9000]}})])
     assert "start_s" not in bodies[0]
