@@ -7,10 +7,7 @@ from skyledger import schemas
 from skyledger.operators.locations import attach_city
 from skyledger.rules import MEASURES
 
-# ``from_json`` stops at the end of the first value and ignores what follows. Parsing a body inside this
-# envelope makes trailing text an error, and keeps the body's own fields apart from the parser's error column.
-_OPENING, _CLOSING = '{"items":[', '],"closed":true}'
-_ENVELOPE = f"items ARRAY<STRUCT<{schemas.ddl(schemas.BLOCK)}, error VARIANT>>, closed BOOLEAN, malformed STRING"
+_ENVELOPE = f"items ARRAY<STRUCT<{schemas.ddl(schemas.BLOCK)}, error VARIANT>>, malformed STRING"
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "malformed",
     "allowSingleQuotes": "false",
@@ -24,10 +21,15 @@ def parse_bodies(rows: DataFrame) -> DataFrame:
     A body is ``unreadable`` unless it is exactly one JSON object whose known fields have the declared types,
     ``refused`` if its ``error`` field is true, and otherwise a ``block``. No body can fail the job.
     """
-    envelope = F.from_json(F.concat(F.lit(_OPENING), "body", F.lit(_CLOSING)), _ENVELOPE, _STRICT_JSON)
-    readable = F.expr("(malformed IS NULL AND closed AND size(items) = 1 AND get(items, 0) IS NOT NULL) IS TRUE")
-    refused = F.expr("to_json(get(items, 0).error) = 'true'")
-    block = [F.expr(f"if(state = 'block', get(items, 0).{name}, NULL) AS {name}") for name in schemas.BLOCK]
+    # ``from_json`` ignores whatever follows the first value, so the body is parsed between two seals. They carry its
+    # hash, which the body cannot spell out itself: both are found only if it is one whole value and nothing else.
+    seal = F.format_string('{"start_s":%d}', F.xxhash64("body"))
+    sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), "body", F.lit(","), seal, F.lit("]}"))
+    envelope = F.from_json(sealed, _ENVELOPE, _STRICT_JSON)
+    intact = " AND ".join(f"get(items, {at}).start_s = xxhash64(body)" for at in (0, 2))
+    readable = F.expr(f"(malformed IS NULL AND size(items) = 3 AND {intact} AND get(items, 1) IS NOT NULL) IS TRUE")
+    refused = F.expr("to_json(get(items, 1).error) = 'true'")
+    block = [F.expr(f"if(state = 'block', get(items, 1).{name}, NULL) AS {name}") for name in schemas.BLOCK]
     return (
         rows.select("*", _evaluated_once(envelope))
         .withColumn("state", F.when(~readable, "unreadable").when(refused, "refused").otherwise("block"))

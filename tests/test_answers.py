@@ -29,6 +29,10 @@ BODIES = {
     "{} trailing": "unreadable",
     "{},{}": "unreadable",
     "{}]}": "unreadable",
+    '{"start_s":1}],"x":[1': "unreadable",
+    '{"start_s":1}],"closed":true} junk': "unreadable",
+    '{}],"items":[{},{"start_s":1}': "unreadable",
+    "{},{}]}": "unreadable",
     "{'start_s': 1}": "unreadable",
     "<html>busy</html>": "unreadable",
     '{"start_s": 1.5}': "unreadable",
