@@ -16,8 +16,11 @@ from skyledger.functions.labels import plausible
 from skyledger.functions.times import HOUR_US, epoch_hour
 from skyledger.operators.days import on_each_day
 from skyledger.rules import MEASURES, PLAUSIBLE_TEMPERATURE, REQUIRED_COLUMNS, ROWS_PER_LOCATION
+from skyledger.session import checkpoint
 
 STAGES = ("row_count", "null_check", "temperature_range", "city_completeness", "duplicate_check")
+# The checks that compare no row with another, and so need no tally per city.
+_ROW_BY_ROW = {"row_count", "null_check", "temperature_range"}
 
 _COUNTS = ("rows_checked", "out_of_range", *(f"null_{column}" for column in REQUIRED_COLUMNS))
 TALLY_KEY = {"ingest_day": "DATE", "city": "STRING", "series": "BIGINT"}
@@ -44,12 +47,7 @@ def tally_readings(bronze: DataFrame) -> DataFrame:
         bronze.withColumn("hour", F.pmod(epoch_hour("date"), 24))
         .withColumn("series", F.expr(f"unix_micros(date) - hour * {HOUR_US}"))
         .groupBy(*TALLY_KEY)
-        .agg(
-            F.expr("bit_or(shiftleft(1, int(coalesce(hour, 0)))) AS hours"),
-            F.count("*").alias("rows_checked"),
-            F.count_if(out_of_range()).alias("out_of_range"),
-            *(F.count_if(is_missing(column)).alias(f"null_{column}") for column in REQUIRED_COLUMNS),
-        )
+        .agg(F.expr("bit_or(shiftleft(1, int(coalesce(hour, 0)))) AS hours"), *_row_counts())
     )
 
 
@@ -64,8 +62,12 @@ def check_batch(batch: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def check_days(bronze: DataFrame, locations: DataFrame, stages: Sequence[str] = STAGES) -> DataFrame:
-    """The results of all or some checks for each ingest day of ``bronze``."""
-    return check_tallies(tally_readings(bronze), bronze.select("ingest_day"), locations, stages)
+    """The results of all or some checks for each ingest day of ``bronze``, which is read once."""
+    if set(stages) <= _ROW_BY_ROW:
+        findings = bronze.groupBy("ingest_day").agg(*_row_counts())
+        return _results(findings.withColumn("locations", locations.agg(F.count("*")).scalar()), stages)
+    tallies = checkpoint(tally_readings(bronze))
+    return check_tallies(tallies, tallies, locations, stages)
 
 
 def check_tallies(
@@ -97,6 +99,12 @@ def verdicts(results: DataFrame) -> DataFrame:
     )
 
 
+def _row_counts() -> list[Column]:
+    """Aggregates for the ``_COUNTS``."""
+    nulls = (F.count_if(is_missing(column)).alias(f"null_{column}") for column in REQUIRED_COLUMNS)
+    return [F.count("*").alias("rows_checked"), F.count_if(out_of_range()).alias("out_of_range"), *nulls]
+
+
 def _totals(columns: Sequence[str]) -> list[Column]:
     return [F.expr(f"coalesce(sum({column}), 0) AS {column}") for column in columns]
 

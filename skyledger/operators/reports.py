@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.exact import exact_mean, exact_sum, hundredths
+from skyledger.operators.cleaning import placed
+from skyledger.operators.keys import salt
 
 # Per ranking: the gold column it goes by, and 1 if the greatest value comes first or -1 if the least does.
 RANKINGS = {
@@ -28,9 +30,10 @@ def _cards() -> list[Column]:
     ]
 
 
-def headline_metrics(gold: DataFrame) -> DataFrame:
-    """The three cards over all cities and days, always as one row."""
-    return gold.agg(*_cards())
+def headline_metrics(silver: DataFrame) -> DataFrame:
+    """The three cards over all cities and days, always as one row. The extremes of gold are those of its readings."""
+    extremes = "temperature_2m AS max_temperature", "temperature_2m AS min_temperature", "uv_index AS max_uv_index"
+    return placed(silver).selectExpr(*extremes).agg(*_cards())
 
 
 def city_cards(gold: DataFrame) -> DataFrame:
@@ -84,25 +87,18 @@ def precipitation_comparison(gold: DataFrame) -> DataFrame:
     """Each city's daily precipitation beside that day's mean over all cities and its rank among them.
 
     Ranking a day's cities directly would sort them all in one task. Ranks are read off a histogram instead, which
-    has one row per distinct two-place total however many cities there are.
+    has a few rows per distinct two-place total however many cities there are. Dry cities all share the total 0, so
+    the histogram is salted by city, and the join back spreads them over as many tasks.
     """
-    totals = gold.where("day IS NOT NULL").select("day", "city", "total_precipitation")
+    totals = gold.where("day IS NOT NULL").select("day", "city", "total_precipitation", salt("city").alias("salt"))
+    key = ["day", "total_precipitation", "salt"]
     whole_day = Window.partitionBy("day")
-    wetter = whole_day.orderBy(F.desc("total_precipitation")).rowsBetween(Window.unboundedPreceding, -1)
-    day_total = F.sum(hundredths("total_precipitation") * F.col("count")).over(whole_day)
-    ranks = (
-        totals.groupBy("day", "total_precipitation")
-        .count()
-        .select(
-            "day",
-            "total_precipitation",
-            (day_total / F.sum("count").over(whole_day) / 100).alias("all_city_mean"),
-            (F.zeroifnull(F.sum("count").over(wetter)) + 1).alias("wet_rank"),
-        )
-    )
-    return totals.join(ranks, ["day", "total_precipitation"], "left").select(
-        *totals.columns, "all_city_mean", "wet_rank"
-    )
+    cities = F.sum("count").over(whole_day)
+    no_wetter = F.sum("count").over(whole_day.orderBy("total_precipitation"))
+    mean = F.sum(hundredths("total_precipitation") * F.col("count")).over(whole_day) / cities / 100
+    figures = mean.alias("all_city_mean"), (cities - no_wetter + 1).alias("wet_rank")
+    ranks = totals.groupBy(*key).count().select(*key, *figures)
+    return totals.join(ranks, key, "left").select("day", "city", "total_precipitation", "all_city_mean", "wet_rank")
 
 
 def precipitation_side_by_side(gold: DataFrame, cities: Mapping[str, str]) -> DataFrame:

@@ -1,13 +1,14 @@
 """Splitting bronze into the rows that can be trusted and those that fail a check."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.operators.days import collect_days
 from skyledger.operators.diagnostics import FAULTS, flag_faults
-from skyledger.operators.keys import never_broadcast, unmatched
+from skyledger.session import checkpoint
 from skyledger.sources.tables import TableSpec
-from skyledger.sources.warehouse import ROW_KEY, Warehouse
+from skyledger.sources.warehouse import Warehouse
 
 _ROWS = {**schemas.RAW_READINGS, "ingest_day": "DATE"}
 
@@ -20,10 +21,9 @@ QUARANTINED_ROWS = TableSpec(
 def quarantine_rows(warehouse: Warehouse, bronze: DataFrame) -> None:
     """Write each row of ``bronze``, unchanged, to one of the two tables, in place of earlier splits of its day.
 
-    Accepted is whatever the stored quarantine lacks, so no row can be in both or in neither.
+    Rows are flagged once and both tables are written from that result, so no row can be in both or in neither.
     """
-    days = collect_days(bronze, "ingest_day")
-    quarantine = warehouse.table(QUARANTINED_ROWS)
-    quarantine.replace_days(flag_faults(bronze).where(" OR ".join(FAULTS)), days)
-    accepted = unmatched(bronze, never_broadcast(quarantine.read(days)), ROW_KEY)
-    warehouse.table(ACCEPTED_ROWS).replace_days(accepted, days)
+    flagged, is_faulty = checkpoint(flag_faults(bronze)), F.expr(" OR ".join(FAULTS))
+    days = collect_days(flagged, "ingest_day")
+    warehouse.table(QUARANTINED_ROWS).replace_days(flagged.where(is_faulty), days)
+    warehouse.table(ACCEPTED_ROWS).replace_days(flagged.where(~is_faulty), days)

@@ -6,7 +6,7 @@ import pytest
 
 from skyledger.functions.times import among
 from skyledger.operators import progress, reports
-from skyledger.operators.quality import score_days, tally_readings
+from skyledger.operators.quality import check_days, score_days, tally_readings
 from skyledger.sources.export import Export
 from tests.compare import data_folder, plan_of
 from tests.samples import batch, bronze_of, jan, silver_of
@@ -29,7 +29,19 @@ def test_cleaning_needs_no_shuffle_and_gold_needs_one(export):
 
 
 def test_reports_read_only_the_measures_that_they_show(export):
-    assert columns_read(reports.headline_metrics(export.gold())) == {"city", "date", "temperature_2m", "uv_index"}
+    cards = reports.headline_metrics(export.silver())
+    assert columns_read(cards) == {"city", "date", "temperature_2m", "uv_index"}
+    assert "hashpartitioning" not in plan_of(cards)
+
+
+def test_dry_cities_are_not_joined_under_one_key(export):
+    assert re.search(r"Join \[day#\d+, .*salt#\d+\]", plan_of(reports.precipitation_comparison(export.gold())))
+
+
+def test_checks_do_not_read_bronze_again(export):
+    assert "weather_raw" not in plan_of(check_days(export.bronze(), export.locations()))
+    plan = plan_of(check_days(export.bronze(), export.locations(), ["row_count", "null_check", "temperature_range"]))
+    assert plan.count("weather_raw") == plan.count("hashpartitioning") == 1
 
 
 def test_copies_and_losers_are_dropped_before_the_shuffle(export):
