@@ -2,13 +2,16 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.labels import plausible
 from skyledger.functions.times import on_the_hour
+from skyledger.operators.cleaning import current_readings, placed
+from skyledger.operators.keys import salt
 from skyledger.operators.neighbours import nearest_neighbours
+from skyledger.operators.quality import is_missing, out_of_range
 from skyledger.rules import MEASURES, REQUIRED_COLUMNS, ROWS_PER_LOCATION
 from skyledger.session import checkpoint
 
@@ -34,10 +37,15 @@ SIGNALS = {
     "more rain than precipitation": "avg(int(rain > precipitation))",
     "code contradicts precipitation": "avg(int((weather_code >= 50) <> (precipitation > 0)))",
 }
+_PLACES = range(len(SIGNALS))
 
-# Spreads are read off the 99th percentile, which in a normal distribution is this many standard deviations.
-# Unlike the standard deviation itself, it is not widened by the very faults that are looked for.
-_P99_DEVIATIONS = 2.576
+# Spreads are read off a percentile. Unlike the standard deviation, it is not widened by the very faults that are
+# looked for, as long as no more than the remaining share of all days, or of all cities, has the same fault.
+_SOUND_DAYS = 0.99
+_SOUND_CITIES = 0.9
+
+# Sound days rarely score above this.
+SUSPECT_SCORE = 5
 
 # The least spread assumed of any signal, so that one which is nearly always zero does not give endless scores.
 _LEAST_SPREAD = 0.05
@@ -52,65 +60,105 @@ class _Norm:
     residual_spread: float
 
     def score(self, own: str, theirs: str) -> str:
-        """SQL for a departure in standard deviations. Of two neighbours at odds, the more unusual is the suspect."""
+        """SQL for a departure in standard deviations. Of two neighbours at odds, the more unusual is the suspect.
+
+        A neighbour may have the same fault, so it explains half of a departure at most.
+        """
         alone = f"abs({own}) / {self.spread!r}D"
         beside = f"abs({own} - {self.slope!r}D * {theirs}) / {self.residual_spread!r}D"
-        return f"round(if(abs({own}) >= abs({theirs}), {beside}, least({alone}, {beside})), 3)"
+        unexplained = f"if(abs({own}) >= abs({theirs}), {beside}, least({alone}, {beside}))"
+        return f"round(greatest({unexplained}, {alone} / 2), 3)"
 
 
-def rank_faulty_days(
-    readings: DataFrame, locations: DataFrame, neighbour_km: float = 500, places: int = 10
-) -> DataFrame:
-    """Each day's ``places`` most suspect listed cities, among those with 24 current readings that no check faults.
+def rank_faulty_days(silver: DataFrame, locations: DataFrame, neighbour_km: float = 500) -> DataFrame:
+    """Every day of a listed city that has all 24 hours and no row that a check faults, the most suspect first.
 
-    A signal's departure is its distance from the city's own median. Real weather moves nearby cities alike, so a
-    regression learns how much of the nearest neighbour's departure to expect, if there is one within
-    ``neighbour_km``. ``score`` is the greatest unexplained departure in standard deviations, and ``signal`` says
-    which it is. Sound days rarely score above 5.
+    A day's signals depart from the city's own medians, and those medians from the medians of all cities; the latter
+    shows a feed that is always wrong. Real weather and climate move nearby cities alike, so a regression learns how
+    much of the nearest neighbour's departure to expect, if there is one within ``neighbour_km``.
+
+    ``score`` is the greatest unexplained departure in standard deviations, ``signal`` says which it is, ``lasting``
+    whether it is the city's rather than the day's, and ``suspect`` whether it exceeds ``SUSPECT_SCORE``.
     """
-    departures = checkpoint(_departures(readings))
-    nearby = nearest_neighbours(locations).select(
-        "city", F.when(F.col("distance_km") <= neighbour_km, F.col("neighbour")).alias("neighbour")
-    )
-    theirs = departures.selectExpr("city AS neighbour", "day", "own AS theirs")
-    days = checkpoint(departures.join(nearby, "city").join(theirs, ["neighbour", "day"], "left"))
+    days = checkpoint(_daily_signals(silver))
+    near = F.when(F.col("distance_km") <= neighbour_km, F.col("neighbour")).alias("neighbour")
+    nearby = checkpoint(nearest_neighbours(locations).select("city", near, salt("city").alias("salt")))
+
+    of_days = days.select("city", "day", _minus("signals", "usual"))
+    cities = checkpoint(days.select("city", "usual").distinct())
+    (typical,) = cities.select(F.array(*(F.percentile_approx(F.col("usual")[at], 0.5) for at in _PLACES))).first()
+    of_cities = cities.select("city", _minus("usual", F.lit(typical).cast("array<double>")))
+
+    passing = _scores(of_days, nearby, ["day"], _SOUND_DAYS).withColumnRenamed("worst", "of_day")
+    lasting = _scores(of_cities, nearby, [], _SOUND_CITIES).selectExpr("city", "worst AS of_city")
     return (
-        days.select("day", "city", "neighbour", F.inline(F.array(_worst_signal(_fit(days)))))
-        .withColumn("place", F.row_number().over(Window.partitionBy("day").orderBy(F.desc("score"), "city")))
-        .where(F.col("place") <= places)
-        .select("day", "place", "city", "score", "signal", "neighbour")
+        passing.join(lasting, "city")
+        .withColumn("worst", F.greatest("of_day", "of_city"))
+        .selectExpr(
+            "day",
+            "city",
+            "worst.*",
+            f"worst.score > {SUSPECT_SCORE} AS suspect",
+            "of_city.score > of_day.score AS lasting",
+            "neighbour",
+        )
+        .orderBy(F.desc("score"), "day", "city")
     )
 
 
-def _departures(readings: DataFrame) -> DataFrame:
-    """For each city day with a sound reading in every hour, ``own``: its ``SIGNALS`` less the city's medians."""
-    own = ", ".join(f"signals[{at}] - median(signals[{at}]) OVER (PARTITION BY city)" for at in range(len(SIGNALS)))
+def _daily_signals(silver: DataFrame) -> DataFrame:
+    """For each city day that is complete and passes the checks: its ``signals``, and the city's ``usual`` ones."""
+    fails = F.greatest(*map(is_missing, REQUIRED_COLUMNS), out_of_range())
+    deliveries = placed(silver).groupBy("city", "day", "date", "ingest_day")
+    faulted = deliveries.agg(((F.count("*") > 1) | F.bool_or(fails)).alias("fails")).where("fails")
+    usual = ", ".join(f"median(signals[{at}]) OVER (PARTITION BY city)" for at in _PLACES)
     return (
-        readings.where(on_the_hour("date") & plausible("temperature_2m"))
-        .dropna(subset=list(REQUIRED_COLUMNS))
+        current_readings(silver)
+        .where(on_the_hour("date"))
         .groupBy("city", "day")
         .agg(F.count("*").alias("hours"), F.expr(f"array({', '.join(SIGNALS.values())}) AS signals"))
         .where(F.col("hours") == ROWS_PER_LOCATION)
-        .selectExpr("city", "day", f"array({own}) AS own")
+        .join(faulted.select("city", "day").distinct(), ["city", "day"], "left_anti")
+        .selectExpr("city", "day", "signals", f"array({usual}) AS usual")
     )
 
 
-def _fit(days: DataFrame) -> list[_Norm]:
+def _minus(values: str, norms: Column | str) -> Column:
+    return F.zip_with(values, norms, lambda value, norm: value - norm).alias("own")
+
+
+def _scores(departures: DataFrame, nearby: DataFrame, same: list[str], sound_share: float) -> DataFrame:
+    """The ``worst`` signal of each row of ``own`` departures, beside its neighbour's row with the ``same`` columns.
+
+    Many cities at one position share a neighbour, whose rows are therefore copied to the salts of those cities.
+    """
+    theirs = departures.selectExpr("city AS neighbour", *same, "own AS theirs")
+    copies = theirs.join(nearby.select("neighbour", "salt").distinct(), "neighbour")
+    rows = checkpoint(departures.join(nearby, "city").join(copies, ["neighbour", "salt", *same], "left"))
+    # A generator, so that the long expression is evaluated once however many of its fields are read.
+    worst = F.explode(F.array(_worst_signal(_fit(rows, sound_share))))
+    return rows.select("city", *same, "neighbour", worst.alias("worst"))
+
+
+def _fit(rows: DataFrame, sound_share: float) -> list[_Norm]:
     """The norms of all signals, in three passes that each return one number per signal."""
 
     def measure(aggregates: Iterable[str]) -> list[float]:
-        return list(days.selectExpr(*(f"if(abs({one}) < double('inf'), {one}, 0)" for one in aggregates)).first())
+        return list(rows.selectExpr(*(f"if(abs({one}) < double('inf'), {one}, 0)" for one in aggregates)).first())
 
     def spreads_of(values: Iterable[str]) -> list[float]:
-        tails = measure(f"percentile_approx(abs({value}), 0.99, 2000)" for value in values)
-        return [max(tail / _P99_DEVIATIONS, _LEAST_SPREAD) for tail in tails]
+        tails = measure(f"percentile_approx(abs({value}), {sound_share}, 2000)" for value in values)
+        return [max(tail / NormalDist().inv_cdf((1 + sound_share) / 2), _LEAST_SPREAD) for tail in tails]
 
-    spreads = spreads_of(f"own[{at}]" for at in range(len(SIGNALS)))
+    spreads = spreads_of(f"own[{at}]" for at in _PLACES)
     slopes = measure(
         f"regr_slope(if(greatest(abs(own[{at}]), abs(theirs[{at}])) < {4 * spread!r}D, own[{at}], NULL), theirs[{at}])"
         for at, spread in enumerate(spreads)
     )
-    residual_spreads = spreads_of(f"own[{at}] - {slope!r}D * theirs[{at}]" for at, slope in enumerate(slopes))
+    residual_spreads = spreads_of(
+        f"if(abs(theirs[{at}]) < {4 * spread!r}D, own[{at}] - {slope!r}D * theirs[{at}], NULL)"
+        for at, (spread, slope) in enumerate(zip(spreads, slopes))
+    )
     return list(map(_Norm, spreads, slopes, residual_spreads))
 
 

@@ -41,6 +41,6 @@ def forecast_bias_correction(spark: SparkSession, folder: str, *, cutoff: date =
 
 
 def faulty_feed_detection(spark: SparkSession, folder: str) -> DataFrame:
-    """Each day's ten cities whose data looks most wrong although it passes the checks."""
+    """Every city day that passes the checks, ranked by how wrong its data looks all the same."""
     export = Export(spark, folder)
-    return faults.rank_faulty_days(export.current(), export.locations())
+    return faults.rank_faulty_days(export.silver(), export.locations())

@@ -14,7 +14,7 @@ from skyledger.queries import predictions
 from skyledger.queries.definitions import definition
 from skyledger.sources.export import Export
 from tests.compare import assert_matches_sql, assert_same_rows, data_folder
-from tests.samples import batch, current_of, frame, jan, location_list, reading, silver_of, values
+from tests.samples import at, batch, current_of, frame, jan, location_list, reading, silver_of, values
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "sf0.01"])
@@ -105,17 +105,34 @@ def test_planted_faults_lead_their_days_ranking(export):
     for (city, day), (measure, faulty) in planted.items():
         readings = readings.withColumn(measure, F.expr(f"if(city = '{city}' AND day = '{day}', {faulty}, {measure})"))
     ranking = faults.rank_faulty_days(readings, export.locations())
-    assert set(planted) <= set(values(ranking.where("place = 1 AND score > 5"), "city", "day"))
+    leaders = ranking.where("suspect").groupBy("day").agg(F.max_by("city", "score").alias("city"))
+    assert set(planted) <= set(values(leaders, "city", "day"))
     assert ranking.where("score > 5").count() < 40
 
 
 def test_two_cities_whose_feeds_were_swapped_lead_the_ranking(export):
     swap = "CASE city WHEN 'Kestwick' THEN 'Orsavel' WHEN 'Orsavel' THEN 'Kestwick' ELSE city END"
     readings = export.current().withColumn("city", F.expr(f"if(day = '2024-01-22', {swap}, city)"))
-    ranking = faults.rank_faulty_days(readings, export.locations(), places=2)
+    ranking = faults.rank_faulty_days(readings, export.locations())
     assert values(ranking.where("day = '2024-01-22' AND score > 5"), "city") == ["Kestwick", "Orsavel"]
 
 
+def test_a_wide_fault_and_a_feed_that_is_always_stuck_are_found_whole(export):
+    sound = faults.rank_faulty_days(export.silver(), export.locations())
+    always, *cities = values(sound.where("day = '2024-01-22'"), "city")[:15]
+    stuck = (F.col("city") == always) | (F.col("city").isin(cities) & (F.col("day") == date(2024, 1, 22)))
+    humidity = F.when(stuck, 70).otherwise(F.col("relative_humidity_2m"))
+    ranking = faults.rank_faulty_days(export.silver().withColumn("relative_humidity_2m", humidity), export.locations())
+    assert ranking.count() == sound.count() > 1500
+    assert set(values(ranking.where(stuck), "suspect")) == {True}
+    assert set(values(ranking.where("suspect AND lasting"), "city")) == {always}
+
+
+def test_days_that_a_check_faults_are_not_ranked(spark, locations):
+    rows = batch(1) + batch(2) + [reading("Brix", at(1, 20))]
+    assert values(faults.rank_faulty_days(silver_of(spark, rows), locations), "city", "day") == [("Alba", jan(2))]
+
+
 def test_models_answer_without_anything_to_learn_from(spark, locations):
     rows = batch(5) + batch(6) + batch(7, cloud_cover=None, weather_code=None)
     readings, cutoff = current_of(spark, rows), jan(1)
