@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger import schemas
-from skyledger.functions.times import local_day, utc_now
+from skyledger.functions.times import epoch_hour, utc_now
 from skyledger.operators.answers import payload_answers, to_readings
 from skyledger.operators.cleaning import clean, placed, with_ingest_day
 from skyledger.operators.summary import daily_aggregates
@@ -26,6 +26,9 @@ STREAMED_SILVER = TableSpec("silver", "weather_cleaned_stream", schemas.SILVER,
 # Days close one after the other, so each file holds one day anyway and partitions would only add small files.
 STREAMED_GOLD = TableSpec("gold", "weather_daily_stream", schemas.DAILY_SUMMARY)
 
+# More days than the earliest timestamp lies before 1970.
+_CLOCK_LEAD_DAYS = 110_000_000
+
 
 def start_ingest(
     payloads: DataFrame, warehouse: Warehouse, locations: DataFrame, interval: str | None = None
@@ -67,20 +70,25 @@ def start_silver(raw: DataFrame, warehouse: Warehouse, interval: str | None = No
 
 
 def start_gold(
-    raw: DataFrame, warehouse: Warehouse, interval: str | None = None, grace: str = "2 hours"
+    raw: DataFrame, warehouse: Warehouse, interval: str | None = None, grace_hours: int = 2
 ) -> StreamingQuery:
-    """Append each city's day to ``STREAMED_GOLD`` once readings ``grace`` past its end have been seen.
+    """Append each city's day to ``STREAMED_GOLD`` once readings ``grace_hours`` past its end have been seen.
 
     Open days wait in state, one small row per city, which is dropped on publication. Readings that come after
     that are ignored; ``plans.merge`` is the way to fold them in.
+
+    Spark's watermark starts in 1970 and would drop earlier days as late. So the stream keeps a clock of its own, on
+    which a local hour takes one second and every timestamp there is lies after 1970.
     """
-    day = F.window("date", "1 day", startTime=f"{-UTC_OFFSET_HOURS % 24} hours")
+    clock = F.timestamp_seconds(epoch_hour("date") + (UTC_OFFSET_HOURS + 24 * _CLOCK_LEAD_DAYS))
+    day = f"date_from_unix_date(int(unix_seconds(window.start) div 24 - {_CLOCK_LEAD_DAYS}))"
     closed_days = (
         placed(clean(with_ingest_day(raw)))
-        .withWatermark("date", grace)
-        .groupBy("city", day)
+        .withColumn("clock", clock)
+        .withWatermark("clock", f"{grace_hours} seconds")
+        .groupBy("city", F.window("clock", "24 seconds"))
         .agg(*daily_aggregates())
-        .withColumn("day", local_day("window.start"))
+        .withColumn("day", F.expr(day))
     )
     return append_to_files(closed_days, warehouse, STREAMED_GOLD, interval)
 

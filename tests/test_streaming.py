@@ -99,6 +99,12 @@ def test_gold_closes_a_day_two_hours_after_its_end_and_forgets_it(warehouse, del
     assert published() == [(jan(1), 2), (jan(2), 2)]
 
 
+def test_gold_publishes_days_before_1970(warehouse, deliver):
+    old_days = [at(1, 15).replace(year=year) for year in (1500, 1965)]
+    deliver(layers.start_gold, [reading(date=instant) for instant in (*old_days, at(1))])
+    assert values(read_appended(warehouse, layers.STREAMED_GOLD), "day") == [instant.date() for instant in old_days]
+
+
 def test_checks_follow_a_batch_that_arrives_in_parts(warehouse, locations, deliver):
     start = partial(quality.start_quality, locations=locations)
     failures = []
