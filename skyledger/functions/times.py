@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyledger.functions.calendar import Day
 from skyledger.rules import UTC_OFFSET_HOURS
 
 HOUR_S = 3600
@@ -55,12 +56,12 @@ def on_the_hour(instant: str) -> Column:
     return F.unix_micros(instant) == epoch_hour(instant) * HOUR_US
 
 
-def day_literal(day: date | None) -> str:
+def day_literal(day: Day | None) -> str:
     """A day as SQL text."""
     return "NULL" if day is None else f"DATE'{day.isoformat()}'"
 
 
-def among(column: str, days: Iterable[date]) -> Column:
+def among(column: str, days: Iterable[Day]) -> Column:
     """Whether a date column is one of ``days``. The days are literals, so Spark prunes partitions by them."""
     literals = ", ".join(map(day_literal, sorted(days)))
     return F.expr(f"{column} IN ({literals})" if literals else "false")

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.calendar import Day, numbered_day
 from skyledger.functions.times import day_literal
 
 _SPINE_PIECE_DAYS = 366
@@ -40,19 +41,24 @@ class DayRange:
         return [self.first + timedelta(days=offset) for offset in range((self.last - self.first).days + 1)]
 
 
-def day_frame(spark: SparkSession, days: Iterable[date], column: str = "day") -> DataFrame:
+def day_frame(spark: SparkSession, days: Iterable[Day], column: str = "day") -> DataFrame:
     """A one-column DataFrame of the given days."""
     literals = ", ".join(map(day_literal, days))
     return spark.sql(f"SELECT explode(CAST(array({literals}) AS ARRAY<DATE>)) AS {column}")
 
 
-def collect_days(rows: DataFrame, column: str) -> list[date]:
+def collect_days(rows: DataFrame, column: str) -> list[Day]:
     """The distinct days of a column as a sorted list.
 
     Jobs fix their days this way before they write: the list prunes partitions, and it does not change when
     the table that it came from does.
     """
-    return sorted(day for (day,) in rows.select(column).distinct().collect() if day is not None)
+    return sorted(day for (day,) in collect_day_tuples(rows, column) if day is not None)
+
+
+def collect_day_tuples(rows: DataFrame, *columns: str) -> set[tuple[Day | None, ...]]:
+    """The distinct combinations of some date columns. They travel as numbers, which no day is too distant for."""
+    return {tuple(map(numbered_day, row)) for row in rows.select(*map(F.unix_date, columns)).distinct().collect()}
 
 
 def day_array(rows: DataFrame, column: str) -> Column:

@@ -1,10 +1,11 @@
 """The daily run: ingest, transform, publish, check."""
 
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from skyledger.functions.calendar import Day
 from skyledger.plans.audit import audit_latest
 from skyledger.plans.ingest import ingest
 from skyledger.plans.publish import publish_pending
@@ -16,9 +17,9 @@ from skyledger.sources.warehouse import Warehouse
 class DailyRun:
     """The days that each stage wrote, and the five audit entries."""
 
-    ingested: list[date]
-    transformed: list[date]
-    published: list[date]
+    ingested: list[Day]
+    transformed: list[Day]
+    published: list[Day]
     checks: DataFrame
 
 

@@ -1,12 +1,13 @@
 """The ingest stage: from the weather service to bronze."""
 
 import logging
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.functions.calendar import Day, numbered_day
 from skyledger.functions.times import among, local_day
 from skyledger.operators.answers import first_run_of_each_day, payload_answers, rejected, to_readings
 from skyledger.session import cached
@@ -32,7 +33,7 @@ def waiting_payloads(warehouse: Warehouse) -> DataFrame:
     return landed.read(set(landed.days()).difference(warehouse.bronze.days()))
 
 
-def ingest(warehouse: Warehouse, payloads: DataFrame, locations: DataFrame) -> list[date]:
+def ingest(warehouse: Warehouse, payloads: DataFrame, locations: DataFrame) -> list[Day]:
     """Append one batch for each day that bronze lacks, that of its first fetch with rows; return those days."""
     stored = warehouse.bronze.days()
     waiting = payloads.withColumn("ingest_day", local_day("fetched_at")).where(~among("ingest_day", stored))
@@ -47,11 +48,11 @@ def ingest(warehouse: Warehouse, payloads: DataFrame, locations: DataFrame) -> l
 def report_rejects(warehouse: Warehouse, answers: DataFrame) -> None:
     """Keep each answer that cannot be loaded, whole and with its reason, and warn with a count per reason."""
     with cached(rejected(answers)) as failures:
-        summary = failures.groupBy("reason").agg(F.count("*"), F.collect_set("target_day")).collect()
+        summary = failures.groupBy("reason").agg(F.count("*"), F.collect_set(F.unix_date("target_day"))).collect()
         if not summary:
             return
         table = warehouse.table(REJECTED_ANSWERS)
-        days = {day for _, _, target_days in summary for day in target_days}
+        days = {numbered_day(number) for _, _, numbers in summary for number in numbers}
         table.append_new(failures, ["ingested_at", "endpoint", "location_idx", "answer_id"], days)
     counts = ", ".join(f"{count} {reason}" for reason, count, _ in sorted(summary))
     log.warning("Answers that could not be loaded, see %s: %s", table.name, counts)

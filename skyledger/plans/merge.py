@@ -1,11 +1,12 @@
 """Merging repeated, revised and late readings into keyed tables. Only the days that they fall on are rewritten."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.functions.calendar import Day
 from skyledger.functions.times import among
 from skyledger.operators.cleaning import current_readings, placed
 from skyledger.operators.days import collect_days
@@ -17,7 +18,7 @@ from skyledger.sources.warehouse import Warehouse
 CURRENT_READINGS = TableSpec("silver", "weather_current", schemas.CURRENT_READINGS, ("day",))
 
 
-def upsert_current(table: Table, silver: DataFrame) -> list[date]:
+def upsert_current(table: Table, silver: DataFrame) -> list[Day]:
     """Merge cleaned rows into a table with one row per city and time, and return the days concerned.
 
     The row ingested last wins, so neither the order of merges nor repeating one changes the result.

@@ -1,10 +1,11 @@
 """The transform stage: from bronze to silver."""
 
 import logging
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from skyledger.functions.calendar import Day
 from skyledger.functions.times import among, day_of
 from skyledger.operators.cleaning import clean
 from skyledger.operators.days import collect_days
@@ -26,7 +27,7 @@ def transform_latest(warehouse: Warehouse, bronze: DataFrame, now: datetime, onc
     silver.append_new(clean(latest_batch(bronze), now), ROW_KEY)
 
 
-def transform_missing(warehouse: Warehouse, bronze: DataFrame, now: datetime) -> list[date]:
+def transform_missing(warehouse: Warehouse, bronze: DataFrame, now: datetime) -> list[Day]:
     """Append every row of ``bronze`` that silver lacks, cleaned; return the ingest days concerned.
 
     A batch counts as loaded only when silver has as many of its rows as bronze, so one that was half written is

@@ -12,12 +12,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
+from skyledger.functions.calendar import Day, parse_day
 from skyledger.functions.times import among, day_literal
-from skyledger.operators.days import collect_days
+from skyledger.operators.days import collect_day_tuples, collect_days
 from skyledger.operators.keys import never_broadcast, unmatched
 from skyledger.session import ensure_folder
 
-Partition = tuple[date | None, ...]
+Partition = tuple[Day | None, ...]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _OWNER_PROPERTY = "skyledger.owner"
@@ -76,7 +77,7 @@ class Table:
         if self.spec.partition_by:
             self._register_stored_partitions()
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
+    def read(self, days: Collection[Day] | None = None) -> DataFrame:
         """All rows, or those of the given days."""
         rows = self.spark.table(self.name).selectExpr(*self.spec.schema)
         return rows if days is None else rows.where(among(self._day_column, days))
@@ -85,7 +86,7 @@ class Table:
         """The rows of the table's latest day."""
         return self.read(self.days()[-1:])
 
-    def days(self) -> list[date]:
+    def days(self) -> list[Day]:
         """The days that the table has, in order. Asks the catalog and reads no data."""
         return sorted({partition[0] for partition in self._partitions()} - {None})
 
@@ -97,7 +98,7 @@ class Table:
         """Add the rows of the days that the table lacks. Days that it has are left as they are."""
         self._insert(rows.where(~among(self._day_column, self.days())), overwrite=True)
 
-    def append_new(self, rows: DataFrame, key: Sequence[str], days: Collection[date] | None = None) -> None:
+    def append_new(self, rows: DataFrame, key: Sequence[str], days: Collection[Day] | None = None) -> None:
         """Add the rows whose key the table lacks, which also completes a write that was cut short.
 
         Only the rows' own days are searched for their keys. Passing these as ``days`` saves looking them up.
@@ -120,7 +121,7 @@ class Table:
         """Replace the partitions that ``rows`` fall into; without partitions, the whole table."""
         self._insert(rows, overwrite=True)
 
-    def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
+    def replace_days(self, rows: DataFrame, days: Collection[Day]) -> None:
         """Make ``rows`` all that the table has on ``days``, also where that leaves a partition empty."""
         if days:
             self._replace(rows, {partition for partition in self._partitions() if partition[0] in days})
@@ -146,7 +147,7 @@ class Table:
     def _partitions(self) -> list[Partition]:
         def parse(part: str) -> date | None:
             value = part.partition("=")[2]
-            return None if value in (_NULL_PARTITION, "null") else date.fromisoformat(value)
+            return None if value in (_NULL_PARTITION, "null") else parse_day(value)
 
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return [tuple(map(parse, path.split("/"))) for (path,) in listed]
@@ -163,7 +164,7 @@ class Table:
 
     def _replace(self, rows: DataFrame, outdated: set[Partition]) -> None:
         if outdated:
-            outdated = outdated - {tuple(row) for row in rows.select(*self.spec.partition_by).distinct().collect()}
+            outdated = outdated - collect_day_tuples(rows, *self.spec.partition_by)
         self.overwrite(rows)
         for partition in outdated:
             self._empty_partition(partition)

@@ -1,12 +1,11 @@
 """Live views of the weather: the latest conditions, alerts on extreme weather, and rainfall over six hours."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger import schemas
+from skyledger.functions.calendar import add_days
 from skyledger.functions.exact import exact_sum
 from skyledger.functions.times import among, epoch_hour, hour_start, local_day
 from skyledger.operators.cleaning import clean, placed, with_ingest_day
@@ -104,13 +103,12 @@ def start_extreme_alerts(
 def start_rain_windows(raw: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep ``RAIN_WINDOWS`` at each city's wet six-hour periods. A revision can change a period or remove it."""
     readings, windows = warehouse.table(CURRENT_PRECIPITATION), warehouse.table(RAIN_WINDOWS)
-    one_day = timedelta(days=1)
 
     def load(arrival: DataFrame, _: int) -> None:
         changed = set(upsert_current(readings, arrival))
         # A period is filed under the day on which it starts, and may run on into the next.
-        starting = changed | {day - one_day for day in changed}
-        covered = starting | {day + one_day for day in changed}
+        starting = changed | {add_days(day, -1) for day in changed}
+        covered = starting | {add_days(day, 1) for day in changed}
         with cached(rain_windows(readings.read(covered)).where(among("day", starting))) as periods:
             windows.replace_days(periods, starting)
 

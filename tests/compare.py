@@ -17,6 +17,8 @@ CLOCK_COLUMNS = ("transformed_at", "loaded_at", "run_at")
 
 def data_folder(name: str) -> str:
     """One of the exports under ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -63,6 +65,7 @@ def _in_order(table: pa.Table) -> pd.DataFrame:
     columns = {}
     for field in sorted(table.schema, key=lambda field: pa.types.is_floating(field.type)):
         column = table[field.name]
-        columns[field.name] = column.cast(pa.int64()).fill_null(0) if pa.types.is_timestamp(field.type) else column
+        whole_numbers = pa.int32() if pa.types.is_date(field.type) else pa.int64()
+        columns[field.name] = column.cast(whole_numbers).fill_null(0) if pa.types.is_temporal(field.type) else column
         columns[f"{field.name} is null"] = column.is_null()
     return pa.table(columns).sort_by([(name, "ascending") for name in columns]).to_pandas()

@@ -6,12 +6,13 @@ from collections.abc import Mapping
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
 from skyledger.rules import MEASURES
 from skyledger.sources.export import TABLES
-from tests.samples import NAN, answer, at, frame, payload
+from tests.samples import NAN, answer, at, frame, payload, reading
 
 PLACES = {
     "Velmora": (4.0, 179.5),
@@ -31,6 +32,20 @@ def write_export(spark: SparkSession, folder: Path, tables: Mapping[str, list[di
     return str(folder)
 
 
+def with_distant_days(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    """The tables with readings and good answers for a time in milliseconds and for one before the year 1."""
+    tables = {name: list(rows) for name, rows in tables.items()}
+    for number, start_s in enumerate([int(at(30).timestamp()) * 1000, -(10**11)], start=10_000):
+        block = answer(30, precipitation=6.0, weather_code=95.0) | {"start_s": start_s, "end_s": start_s + 86_400}
+        tables["forecast_payloads"].append(payload(block, at(32)))
+        where = {"location_idx": 0, "target_day": at(32).date(), "endpoint": "archive"}
+        tables["hourly_blocks"].append({"block_id": number, **where, **block})
+        instant = pa.scalar(start_s * 1_000_000, pa.timestamp("us", "UTC"))
+        for stamp in (at(30), at(70)):
+            tables["weather_raw"].append(reading("Velmora", instant, ingested_at=stamp, precipitation=6, weather_code=95))
+    return tables
+
+
 def odd_tables(seed: int) -> dict[str, list[dict]]:
     """A few days around the turn of a month, full of nulls, repeats, stray times and values on the edges."""
     draw = random.Random(seed)
