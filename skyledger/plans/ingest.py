@@ -18,7 +18,7 @@ from skyledger.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 LANDED_PAYLOADS = TableSpec("bronze", "forecast_payloads", {**schemas.PAYLOADS, "ingest_day": "DATE"}, ("ingest_day",))
-REJECTED_ANSWERS = TableSpec("bronze", "rejected_answers", schemas.ANSWERS, dated_by="target_day")
+REJECTED_ANSWERS = TableSpec("bronze", "rejected_answers", schemas.ANSWERS, ("target_day",))
 
 
 def land_forecast(warehouse: Warehouse, service: WeatherService, locations: DataFrame, now: datetime) -> None:

@@ -10,6 +10,7 @@ from skyledger.functions.calendar import Day
 from skyledger.functions.times import among
 from skyledger.operators.cleaning import current_readings, placed
 from skyledger.operators.days import collect_days
+from skyledger.operators.keys import BROADCAST_ROWS
 from skyledger.plans.publish import gold_rows
 from skyledger.session import checkpoint
 from skyledger.sources.tables import Table, TableSpec
@@ -23,12 +24,28 @@ def upsert_current(table: Table, silver: DataFrame) -> list[Day]:
 
     The row ingested last wins, so neither the order of merges nor repeating one changes the result.
     """
+    table.finish_rewrite()
     incoming = placed(silver).select(*table.spec.schema)
     days = collect_days(incoming, "day")
-    table.overwrite(current_readings(incoming.unionByName(table.read(days))))
+    if set(days).isdisjoint(table.days()):
+        table.overwrite(current_readings(incoming))
+    else:
+        table.rewrite(current_readings(incoming.unionByName(table.read(days))))
     return days
 
 
+def summarise_only(silver: DataFrame, city_days: DataFrame, now: datetime) -> DataFrame:
+    """The gold rows of some stored ``city_days``.
+
+    A few of them are picked out of ``silver`` before it is summarised. For many that would take a shuffle of the
+    readings, which costs more than summarising them all.
+    """
+    key = ["city", "day"]
+    if city_days.count() <= BROADCAST_ROWS:
+        return gold_rows(silver.join(F.broadcast(city_days), key, "left_semi"), now)
+    return gold_rows(silver, now).join(city_days, key, "left_semi")
+
+
 def merge_late_rows(warehouse: Warehouse, silver: DataFrame, late: DataFrame, now: datetime) -> DataFrame:
     """Summarise anew each city day that has a ``late`` row, and leave all other gold rows as they are.
 
@@ -37,10 +54,12 @@ def merge_late_rows(warehouse: Warehouse, silver: DataFrame, late: DataFrame, no
     """
     key = ["city", "day"]
     gold = warehouse.gold
+    gold.finish_rewrite()
     affected = checkpoint(placed(late).groupBy(*key).agg(F.count("*").alias("late_rows")))
     days = collect_days(affected, "day")
-    fresh = gold_rows(silver.where(among("day", days)), now).join(affected, key, "left_semi")
-    gold.overwrite(gold.read(days).join(affected, key, "left_anti").unionByName(fresh))
+    if days:
+        fresh = summarise_only(silver.where(among("day", days)), affected, now)
+        gold.rewrite(gold.read(days).join(affected, key, "left_anti").unionByName(fresh))
     outcome = (
         F.when(F.isnull("late_rows"), "kept").when(F.expr("late_rows = hours_of_data"), "inserted").otherwise("updated")
     )

@@ -54,7 +54,7 @@ def stream_quality(spark: SparkSession, folder: str) -> DataFrame:
 def stream_latest_conditions(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's most recent reading after streaming in the raw readings."""
     warehouse = _replay_readings(Export(spark, folder), monitors.start_latest_conditions)
-    return warehouse.table(monitors.LATEST_CONDITIONS).read().drop("day")
+    return warehouse.table(monitors.LATEST_CONDITIONS).read().drop("bucket")
 
 
 def stream_extreme_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,9 @@ import sys
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,14 +76,35 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
+def locate(spark: SparkSession, address: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for an address."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(address)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def ensure_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder on whichever file system its path names, unless it exists, and return its full address."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system, path = locate(spark, folder)
     file_system.mkdirs(path)
     return file_system.makeQualified(path).toString()
 
 
+def read_note(spark: SparkSession, file: str) -> str:
+    """The text of a small file, which is empty if there is no such file."""
+    file_system, path = locate(spark, file)
+    if not file_system.exists(path):
+        return ""
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, file: str, text: str) -> None:
+    """Make ``text`` the content of a small file."""
+    file_system, path = locate(spark, file)
+    with closing(file_system.create(path, True)) as stream:
+        stream.write(text.encode())
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -2,23 +2,30 @@
 
 A table has one writer at a time. Whole days are written by dynamic partition overwrite: Spark stages the files and
 moves each partition into place once the job has succeeded, so a failed run leaves no partial partition behind.
+
+Spark removes a partition before it moves the successor in. That is harmless for rows that can be derived again, but
+not for rows that come from the table itself; those go through ``Table.rewrite``.
 """
 
 import hashlib
-from collections.abc import Collection, Sequence
+import json
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.calendar import Day, parse_day
-from skyledger.functions.times import among, day_literal
-from skyledger.operators.days import collect_day_tuples, collect_days
+from skyledger.functions.times import among
+from skyledger.operators.days import collect_days
 from skyledger.operators.keys import never_broadcast, unmatched
-from skyledger.session import ensure_folder
+from skyledger.session import ensure_folder, read_note, write_note
 
-Partition = tuple[Day | None, ...]
+# A partition is named by its folders inside the table's, such as "ingest_day=2024-01-01/day=2024-01-02".
+Partition = str
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _OWNER_PROPERTY = "skyledger.owner"
@@ -29,8 +36,7 @@ class TableSpec:
     """Name, columns and layout of a table.
 
     Attributes:
-        partition_by: date columns. The first is the table's own day, which all ``days`` arguments refer to.
-        dated_by: for a table too small to partition, the column that ``days`` arguments refer to.
+        partition_by: date or integer columns. All ``days`` arguments refer to the first.
         optional: columns that a writer may leave out; they are stored as null.
         rebalance: shuffle before each write, which merges small days into few files and splits a large day over
             many tasks. Off for tables whose rows arrive already laid out.
@@ -40,7 +46,6 @@ class TableSpec:
     name: str
     schema: schemas.Schema
     partition_by: tuple[str, ...] = ()
-    dated_by: str | None = None
     optional: tuple[str, ...] = ()
     rebalance: bool = True
 
@@ -48,31 +53,33 @@ class TableSpec:
 class Table:
     """One table of a warehouse. Columns are matched by name, and columns that it lacks are not written."""
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, namespace: str) -> None:
+    def __init__(self, spark: SparkSession, spec: TableSpec, namespace: str, location: str) -> None:
         self.spark = spark
         self.spec = spec
         self.name = f"{namespace}.{spec.name}"
+        self.location = location
+        self._namespace = namespace
         self._catalog_is_current = False
 
-    def create_if_absent(self, location: str) -> None:
-        """Declare the table in the catalog, and take up any data that already lies at ``location``.
+    def create_if_absent(self) -> None:
+        """Declare the table in the catalog, and take up any data that already lies at its location.
 
         A table of the same name that is somebody else's, or another warehouse's, is refused and never written to.
         """
         # A digest, because Spark redacts a property whose value has "url" or "token" in it.
-        owner = hashlib.sha256(location.encode()).hexdigest()
+        owner = hashlib.sha256(self.location.encode()).hexdigest()
         if self.spark.catalog.tableExists(self.name):
             declared = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
             if declared.get(_OWNER_PROPERTY) != owner:
                 raise ValueError(f"The catalog has another table called {self.name}; give this warehouse a prefix.")
             return
-        ensure_folder(self.spark, location)
+        ensure_folder(self.spark, self.location)
         layout = f"PARTITIONED BY ({', '.join(self.spec.partition_by)})" if self.spec.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({schemas.ddl(self.spec.schema)}) USING parquet "
             f"OPTIONS (partitionOverwriteMode 'dynamic') {layout} LOCATION :location "
             f"TBLPROPERTIES ('{_OWNER_PROPERTY}' = '{owner}')",
-            args={"location": location},
+            args={"location": self.location},
         )
         if self.spec.partition_by:
             self._register_stored_partitions()
@@ -88,23 +95,35 @@ class Table:
 
     def days(self) -> list[Day]:
         """The days that the table has, in order. Asks the catalog and reads no data."""
-        return sorted({partition[0] for partition in self._partitions()} - {None})
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return sorted({partition_day(partition) for (partition,) in listed} - {None})
+
+    def files(self, days: Collection[Day] | None = None) -> dict[Partition, list[str]]:
+        """The names of each partition's data files, in order. Every write uses new names; no file is opened."""
+        found = defaultdict(list)
+        for path in sorted(self.read(days).inputFiles()):
+            *folders, name = unquote(path).split("/")[-len(self.spec.partition_by) - 1 :]
+            found["/".join(folders)].append(name)
+        return dict(found)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` unconditionally."""
+        self.finish_rewrite()
         self._insert(rows, overwrite=False)
 
     def append_days(self, rows: DataFrame) -> None:
         """Add the rows of the days that the table lacks. Days that it has are left as they are."""
-        self._insert(rows.where(~among(self._day_column, self.days())), overwrite=True)
+        self.finish_rewrite()
+        self._insert(rows.where(F.isnotnull(self._day_column) & ~among(self._day_column, self.days())), overwrite=True)
 
     def append_new(self, rows: DataFrame, key: Sequence[str], days: Collection[Day] | None = None) -> None:
         """Add the rows whose key the table lacks, which also completes a write that was cut short.
 
         Only the rows' own days are searched for their keys. Passing these as ``days`` saves looking them up.
         """
+        self.finish_rewrite()
         if not self.spec.partition_by:
-            new_rows = unmatched(rows, self.read(days), key)
+            new_rows = unmatched(rows, self.read(), key)
             if not new_rows.isEmpty():
                 self.append(new_rows)
             return
@@ -119,20 +138,60 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into; without partitions, the whole table."""
+        self.finish_rewrite()
         self._insert(rows, overwrite=True)
 
     def replace_days(self, rows: DataFrame, days: Collection[Day]) -> None:
         """Make ``rows`` all that the table has on ``days``, also where that leaves a partition empty."""
-        if days:
-            self._replace(rows, {partition for partition in self._partitions() if partition[0] in days})
+        if not days:
+            return
+        self.finish_rewrite()
+        before = self.files(days)
+        self._insert(rows, overwrite=True)
+        if before:
+            self._empty_unchanged(before, self.files(days))
+
+    def rewrite(self, rows: DataFrame, days: Collection[Day] = ()) -> None:
+        """Replace the partitions that ``rows`` fall into, and empty the rest of ``days``, with rows of the table itself.
+
+        The rows are first stored in a staging table, and a note says that they are due. If the job stops after
+        that, ``finish_rewrite`` puts them in place. Rows with a ``file_number`` get one file per partition and number.
+        """
+        self.finish_rewrite()
+        numbered = "file_number" in rows.columns
+        self._staging().overwrite(rows if numbered else rows.hint("rebalance", *self.spec.partition_by))
+        due = {"numbered": numbered, "outdated": self.files(days) if days else {}}
+        write_note(self.spark, self._note, json.dumps(due) + "\n")
+        self.finish_rewrite()
+
+    def finish_rewrite(self) -> None:
+        """Complete a rewrite that is due. Every write does this first, as must a job that reads what it will write."""
+        note = read_note(self.spark, self._note)
+        if not note.endswith("\n"):
+            return
+        due, staging = json.loads(note), self._staging()
+        rows = staging.read()
+        self._write(rows.repartition(*self.spec.partition_by, "file_number") if due["numbered"] else rows, True)
+        if due["outdated"]:
+            self._empty_unchanged(due["outdated"], self.files(set(map(partition_day, due["outdated"]))))
+        write_note(self.spark, self._note, "")
+        staging.overwrite(self.spark.range(0).selectExpr(*(f"NULL AS {name}" for name in self.spec.schema)))
 
-    def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows`` all that a partitioned table has. They may be derived from the table itself."""
-        self._replace(rows, set(self._partitions()))
+    @property
+    def _note(self) -> str:
+        return f"{self.location}_staged.due"
+
+    def _staging(self) -> "Table":
+        schema = {**self.spec.schema, "file_number": "BIGINT"}
+        optional = (*self.spec.optional, "file_number")
+        spec = TableSpec(self.spec.layer, f"{self.spec.name}_staged", schema, optional=optional, rebalance=False)
+        staging = Table(self.spark, spec, self._namespace, f"{self.location}_staged")
+        staging.create_if_absent()
+        return staging
 
     @property
     def _day_column(self) -> str:
-        return self.spec.dated_by or self.spec.partition_by[0]
+        return self.spec.partition_by[0]
 
     @property
     def _data_columns(self) -> list[str]:
@@ -144,33 +203,28 @@ class Table:
             self.spark.catalog.recoverPartitions(self.name)
             self._catalog_is_current = True
 
-    def _partitions(self) -> list[Partition]:
-        def parse(part: str) -> date | None:
-            value = part.partition("=")[2]
-            return None if value in (_NULL_PARTITION, "null") else parse_day(value)
-
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return [tuple(map(parse, path.split("/"))) for (path,) in listed]
-
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+        self._write(rows.hint("rebalance", *self.spec.partition_by) if self.spec.rebalance else rows, overwrite)
+
+    def _write(self, rows: DataFrame, overwrite: bool) -> None:
         absent = set(self.spec.optional).difference(rows.columns)
         columns = [*self._data_columns, *self.spec.partition_by]
         ordered = rows.selectExpr(*(f"NULL AS {name}" if name in absent else name for name in columns))
-        if self.spec.rebalance:
-            ordered = ordered.hint("rebalance", *self.spec.partition_by)
         ordered.write.insertInto(self.name, overwrite=overwrite)
         # A micro-batch writes through a session of its own, which leaves this one's file listing stale.
         self.spark.catalog.refreshTable(self.name)
 
-    def _replace(self, rows: DataFrame, outdated: set[Partition]) -> None:
-        if outdated:
-            outdated = outdated - collect_day_tuples(rows, *self.spec.partition_by)
-        self.overwrite(rows)
-        for partition in outdated:
-            self._empty_partition(partition)
-
-    def _empty_partition(self, partition: Partition) -> None:
-        where = ", ".join(f"{name} = {day_literal(day)}" for name, day in zip(self.spec.partition_by, partition))
+    def _empty_unchanged(self, before: Mapping[Partition, list[str]], after: Mapping[Partition, list[str]]) -> None:
+        """Empty the partitions that an overwrite had no rows for, which are those that got no new files."""
         nothing = ", ".join(f"NULL AS {name}" for name in self._data_columns)
-        self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({where}) SELECT {nothing} WHERE false")
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({where})")
+        for partition in (partition for partition, names in before.items() if after.get(partition, names) == names):
+            values = (folder.split("=") for folder in partition.split("/"))
+            where = ", ".join(f"{name} = {'NULL' if text == _NULL_PARTITION else repr(text)}" for name, text in values)
+            self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({where}) SELECT {nothing} WHERE false")
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({where})")
+
+
+def partition_day(partition: Partition) -> Day | None:
+    """The day of a partition's first column."""
+    text = partition.split("/")[0].partition("=")[2]
+    return None if text in (_NULL_PARTITION, "null") else parse_day(text)

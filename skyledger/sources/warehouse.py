@@ -47,11 +47,16 @@ class Warehouse:
                 f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION :location",
                 args={"location": self.folder(spec.layer)},
             )
-            table = Table(self.spark, spec, namespace)
-            table.create_if_absent(self.folder(*key))
+            table = Table(self.spark, spec, namespace, self.folder(*key))
+            table.create_if_absent()
             self._tables[key] = table
         return self._tables[key]
 
+    def finish_rewrites(self) -> None:
+        """Complete what a merge, repair or compaction of the four tables left due, before a job looks at them."""
+        for spec in CORE_TABLES:
+            self.table(spec).finish_rewrite()
+
     def folder(self, *parts: str) -> str:
         """A path inside the warehouse."""
         return "/".join([self.root, *parts])

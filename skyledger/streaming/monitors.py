@@ -19,21 +19,18 @@ from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.runner import for_each_arrival
 
 _READING = ("city", "date", "ingested_at", "id")
+_CONDITIONS = (
+    *(scale.measure for scale in SCALES.values()),
+    "weather_code",
+    *(f"{name}_category" for name in SCALES),
+    "feels_hotter",
+    "is_extreme_weather",
+)
+# Cities are hashed into so many buckets, and an arrival rewrites only those of its own cities.
+_CITY_BUCKETS = 32
 
 LATEST_CONDITIONS = TableSpec(
-    "gold",
-    "latest_conditions",
-    schemas.pick(
-        schemas.SILVER,
-        *_READING,
-        *(scale.measure for scale in SCALES.values()),
-        "weather_code",
-        *(f"{name}_category" for name in SCALES),
-        "feels_hotter",
-        "is_extreme_weather",
-        "day",
-    ),
-    ("day",),
+    "gold", "latest_conditions", {**schemas.pick(schemas.SILVER, *_READING, *_CONDITIONS), "bucket": "INT"}, ("bucket",)
 )
 EXTREME_ALERTS = TableSpec(
     "gold",
@@ -71,12 +68,13 @@ def start_latest_conditions(raw: DataFrame, warehouse: Warehouse, interval: str
     table = warehouse.table(LATEST_CONDITIONS)
 
     def load(arrival: DataFrame, _: int) -> None:
-        candidates = arrival.unionByName(table.read())
-        newest_first = map(F.desc, ["date", "ingested_at", "id"])
-        with cached(first_per_key(candidates, ["city"], *newest_first)) as latest:
-            table.replace_all(latest)
+        table.finish_rewrite()
+        buckets = [bucket for (bucket,) in arrival.select("bucket").distinct().collect()]
+        candidates = arrival.unionByName(table.read().where(F.col("bucket").isin(buckets)))
+        table.rewrite(first_per_key(candidates, ["city"], *map(F.desc, ["date", "ingested_at", "id"])))
 
-    return for_each_arrival(_readings(raw).select(*table.spec.schema), warehouse, table.spec.name, load, interval)
+    readings = _readings(raw).withColumn("bucket", F.pmod(F.hash("city"), F.lit(_CITY_BUCKETS)))
+    return for_each_arrival(readings.select(*table.spec.schema), warehouse, table.spec.name, load, interval)
 
 
 def start_extreme_alerts(
@@ -109,8 +107,7 @@ def start_rain_windows(raw: DataFrame, warehouse: Warehouse, interval: str | Non
         # A period is filed under the day on which it starts, and may run on into the next.
         starting = changed | {add_days(day, -1) for day in changed}
         covered = starting | {add_days(day, 1) for day in changed}
-        with cached(rain_windows(readings.read(covered)).where(among("day", starting))) as periods:
-            windows.replace_days(periods, starting)
+        windows.replace_days(rain_windows(readings.read(covered)).where(among("day", starting)), starting)
 
     precipitation = _readings(raw).select(*readings.spec.schema)
     return for_each_arrival(precipitation, warehouse, windows.spec.name, load, interval)

@@ -1,6 +1,10 @@
+from contextlib import contextmanager
+from pathlib import Path
+
 import pytest
 
 from skyledger.session import build_session, local_settings, unique_name
+from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 from tests.samples import location_list
 
@@ -32,3 +36,30 @@ def warehouse(spark, tmp_path):
 def locations(spark):
     """The two sample cities."""
     return location_list(spark)
+
+
+@pytest.fixture
+def crash_in_overwrite(monkeypatch, tmp_path):
+    """Within the block, an overwrite of the named table stops between removing old files and placing new ones."""
+
+    @contextmanager
+    def crashing(name):
+        write = Table._write
+
+        def remove_then_stop(table, rows, overwrite):
+            if table.spec.name != name or not overwrite:
+                return write(table, rows, overwrite)
+            write(table, rows, overwrite)
+            folder = Path(table.location.removeprefix("file:"))
+            assert folder.is_relative_to(tmp_path)
+            for placed in set(folder.rglob("*.parquet")) - before:
+                placed.unlink()
+            table.spark.catalog.refreshTable(table.name)
+            raise InterruptedError("stopped before the commit")
+
+        before = set(tmp_path.rglob("*.parquet"))
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped before the commit"):
+            patch.setattr(Table, "_write", remove_then_stop)
+            yield
+
+    return crashing

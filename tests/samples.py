@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from skyledger import schemas
 from skyledger.operators.cleaning import clean, current_readings, with_ingest_day
 from skyledger.rules import MEASURES
+from skyledger.session import unique_name
 from skyledger.sources.warehouse import Warehouse
 
 CITIES = ("Alba", "Brix")
@@ -62,6 +63,11 @@ def files_of(warehouse: Warehouse, *parts: str) -> set[Path]:
     return files
 
 
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The same folder under names that the catalog has never seen, as in a new session."""
+    return Warehouse(warehouse.spark, warehouse.root, f"{unique_name('test')}_")
+
+
 def location_list(spark: SparkSession, places: Mapping[str, tuple[float, float]] | None = None) -> DataFrame:
     """A list of cities from their names and coordinates."""
     places = dict.fromkeys(CITIES, (1.0, 2.0)) if places is None else places

@@ -119,6 +119,7 @@ def test_a_day_needs_sixteen_rows_per_location_of_any_kind(spark, warehouse, loc
 def test_a_published_day_never_changes_and_a_null_day_blocks_nothing(spark, warehouse, locations):
     keys = [{"city": "Alba", "day": day, "loaded_at": at(2)} for day in (jan(1), None)]
     import_gold_keys(warehouse, frame(spark, TABLES["gold_keys"], keys))
+    assert values(warehouse.gold.read(), "day") == [jan(1)]
     silver = silver_of(spark, batch(1) + batch(2))
     assert publish_pending(warehouse, silver, locations, NOW) == [jan(2)]
     assert values(warehouse.gold.read([jan(1)]), "city", "loaded_at") == [("Alba", at(2))]

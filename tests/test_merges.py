@@ -3,10 +3,10 @@
 import pytest
 
 from skyledger.operators.summary import summarise_days
-from skyledger.plans import dashboard
+from skyledger.plans import dashboard, merge
 from skyledger.plans.merge import CURRENT_READINGS, merge_late_rows, upsert_current
 from skyledger.plans.publish import gold_rows
-from tests.samples import NOW, at, batch, files_of, jan, reading, silver_of, values
+from tests.samples import NOW, at, batch, files_of, jan, reading, reopened, silver_of, values
 
 
 @pytest.mark.parametrize("order", [(0, 1, 1), (1, 0, 0)])
@@ -41,6 +41,33 @@ def test_late_rows_change_only_their_own_city_days(spark, warehouse):
     assert untouched < files_of(warehouse)
 
 
+def test_an_upsert_that_stops_with_a_day_removed_loses_nothing(spark, warehouse, crash_in_overwrite):
+    table = warehouse.table(CURRENT_READINGS)
+    upsert_current(table, silver_of(spark, [reading(rain=1), reading("Brix", rain=1)]))
+    revision = silver_of(spark, [reading(ingested_at=at(2), rain=2)])
+    with crash_in_overwrite(CURRENT_READINGS.name):
+        upsert_current(table, revision)
+    assert table.read().isEmpty()
+    table = reopened(warehouse).table(CURRENT_READINGS)
+    upsert_current(table, revision)
+    assert values(table.read(), "city", "rain") == [("Alba", 2.0), ("Brix", 1.0)]
+
+
+def test_any_later_write_first_completes_a_merge_that_stopped(spark, warehouse, crash_in_overwrite, monkeypatch):
+    monkeypatch.setattr(merge, "BROADCAST_ROWS", 0)
+    early, late = [reading(), reading("Brix")], [reading()]
+    warehouse.gold.append_days(gold_rows(silver_of(spark, early), at(9)))
+    with crash_in_overwrite("weather_daily"):
+        merge_late_rows(warehouse, silver_of(spark, early + late), silver_of(spark, late), NOW)
+    gold = reopened(warehouse).gold
+    gold.append_days(gold_rows(silver_of(spark, [reading("Cora"), reading("Cora", at(5))]), NOW))
+    assert values(gold.read(), "city", "day", "hours_of_data") == [
+        ("Alba", jan(1), 2),
+        ("Brix", jan(1), 1),
+        ("Cora", jan(5), 1),
+    ]
+
+
 def test_a_dashboard_refresh_replaces_the_previous_one(spark, warehouse):
     for rows in (batch(1), batch(5, ["Cora"])):
         dashboard.refresh_dashboard(warehouse, summarise_days(silver_of(spark, rows)))

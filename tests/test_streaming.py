@@ -13,7 +13,7 @@ from skyledger.plans.ingest import REJECTED_ANSWERS
 from skyledger.sources.export import Export
 from skyledger.streaming import layers, monitors, quality, runner
 from skyledger.streaming.runner import read_appended, watch
-from tests.samples import at, batch, counts, fetch, frame, jan, payload, reading, values
+from tests.samples import at, batch, counts, fetch, files_of, frame, jan, payload, reading, values
 
 
 @pytest.fixture
@@ -135,6 +135,16 @@ def test_latest_conditions_take_revisions_but_not_older_readings(warehouse, deli
     ]
 
 
+def test_latest_conditions_rewrite_only_their_cities_and_survive_a_crash(warehouse, deliver, crash_in_overwrite):
+    deliver(monitors.start_latest_conditions, [reading(f"city {number}") for number in range(99)])
+    before = files_of(warehouse, "gold", "latest_conditions")
+    with crash_in_overwrite("latest_conditions"):
+        deliver(monitors.start_latest_conditions, [reading("city 7", at(2))])
+    deliver(monitors.start_latest_conditions, [])
+    assert counts(warehouse.table(monitors.LATEST_CONDITIONS).read(), "date") == {at(1): 98, at(2): 1}
+    assert len(before - files_of(warehouse)) == 1
+
+
 def test_an_alert_is_raised_once_and_never_withdrawn(warehouse, locations, deliver):
     start = partial(monitors.start_extreme_alerts, locations=locations)
     deliver(start, [reading(weather_code=95), reading(date=at(1, 0.5), weather_code=95.9), reading(weather_code=94.9)])

@@ -5,12 +5,7 @@ import pytest
 from skyledger.plans import setup
 from skyledger.session import checkpoint, ensure_folder, shared_folder, unique_name
 from skyledger.sources.warehouse import CORE_TABLES, ROW_KEY, Warehouse
-from tests.samples import at, batch, bronze_of, counts, files_of, jan, reading, silver_of, values
-
-
-def reopened(warehouse):
-    """The same folder under names that the catalog has never seen, as in a new session."""
-    return Warehouse(warehouse.spark, warehouse.root, f"{unique_name('test')}_")
+from tests.samples import at, batch, bronze_of, counts, files_of, jan, reading, reopened, silver_of, values
 
 
 def test_new_tables_are_empty_and_typed(warehouse):
