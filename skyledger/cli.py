@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger import schemas
 from skyledger.functions.times import day_of, utc_now
 from skyledger.operators.days import DayRange
-from skyledger.operators.progress import late_rows
 from skyledger.operators.recovery import Mode
 from skyledger.plans import audit, backfill, daily, dashboard, ingest, merge, migrate, publish, setup, transform
 from skyledger.session import build_session
@@ -125,8 +124,7 @@ def run_fill_gaps(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def run_merge_late(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """Fold into gold the rows that reached silver after their day was published."""
-    silver = warehouse.silver.read()
-    merge.merge_late_rows(warehouse, silver, late_rows(silver, warehouse.gold.read()), utc_now())
+    merge.merge_stored_late_rows(warehouse, utc_now())
 
 
 def run_dashboard(warehouse: Warehouse, _: argparse.Namespace) -> None:

@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.functions.calendar import Day
+from skyledger.functions.calendar import Day, day_number
 from skyledger.rules import UTC_OFFSET_HOURS
 
 HOUR_S = 3600
@@ -56,6 +56,13 @@ def on_the_hour(instant: str) -> Column:
     return F.unix_micros(instant) == epoch_hour(instant) * HOUR_US
 
 
+def within_day(instant: str, day: Day) -> Column:
+    """Whether an instant falls on a warehouse day. The bounds are literals, so Parquet skips row groups by them."""
+    first = (day_number(day) * DAY_S - _OFFSET_S) * 1_000_000
+    bounds = max(first, -(2**63)), min(first + 24 * HOUR_US - 1, 2**63 - 1)
+    return F.col(instant).between(*(F.timestamp_micros(F.lit(bound)) for bound in bounds))
+
+
 def day_literal(day: Day | None) -> str:
     """A day as SQL text."""
     return "NULL" if day is None else f"DATE'{day.isoformat()}'"

@@ -1,12 +1,12 @@
 """How far each layer has come, and where the layers disagree."""
 
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import HOUR_S, local_day, local_midnight
+from skyledger.functions.calendar import Day
+from skyledger.functions.times import HOUR_S, among, local_day, local_midnight, within_day
 from skyledger.operators.cleaning import placed
 from skyledger.rules import PUBLISH_ROWS_PER_LOCATION
 
@@ -16,14 +16,14 @@ def latest_batch(bronze: DataFrame) -> DataFrame:
     return bronze.where(F.col("ingested_at") == bronze.agg(F.max("ingested_at")).scalar())
 
 
-def batch_for_day(bronze: DataFrame, day: date | Column) -> DataFrame:
-    """All rows ingested on ``day``, whatever time they are readings for."""
-    return bronze.where(F.col("ingest_day") == day)
+def batch_for_day(bronze: DataFrame, day: Day) -> DataFrame:
+    """All rows ingested on ``day``, whatever time they are readings for. Prunes partitions and row groups."""
+    return stamped_on(bronze.where(among("ingest_day", [day])), "ingested_at", day)
 
 
-def stamped_on(rows: DataFrame, stamp: str, day: date | Column) -> DataFrame:
+def stamped_on(rows: DataFrame, stamp: str, day: Day) -> DataFrame:
     """The rows whose ``stamp`` column falls on ``day``."""
-    return rows.where(local_day(stamp) == day)
+    return rows.where(within_day(stamp, day))
 
 
 def _days_of(rows: DataFrame) -> DataFrame:

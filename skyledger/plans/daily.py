@@ -9,7 +9,7 @@ from skyledger.functions.calendar import Day
 from skyledger.plans.audit import audit_latest
 from skyledger.plans.ingest import ingest
 from skyledger.plans.publish import publish_pending
-from skyledger.plans.transform import transform_missing
+from skyledger.plans.transform import transform_unsettled
 from skyledger.sources.warehouse import Warehouse
 
 
@@ -29,8 +29,9 @@ def run_daily(warehouse: Warehouse, payloads: DataFrame, locations: DataFrame, n
     Stages pass nothing to each other but the tables, so a run also finishes whatever an earlier one left undone.
     With nothing left to do it only adds five audit entries.
     """
+    warehouse.finish_rewrites()
     ingested = ingest(warehouse, payloads, locations)
-    transformed = transform_missing(warehouse, warehouse.bronze.read(), now)
+    transformed = transform_unsettled(warehouse, now)
     published = publish_pending(warehouse, warehouse.silver.read(), locations, now)
     checks = audit_latest(warehouse, warehouse.bronze.read_last_day(), locations, now)
     return DailyRun(ingested, transformed, published, checks)

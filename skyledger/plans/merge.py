@@ -11,7 +11,9 @@ from skyledger.functions.times import among
 from skyledger.operators.cleaning import current_readings, placed
 from skyledger.operators.days import collect_days
 from skyledger.operators.keys import BROADCAST_ROWS
+from skyledger.operators.progress import late_rows
 from skyledger.plans.publish import gold_rows
+from skyledger.plans.settled import last_transforms
 from skyledger.session import checkpoint
 from skyledger.sources.tables import Table, TableSpec
 from skyledger.sources.warehouse import Warehouse
@@ -64,3 +66,10 @@ def merge_late_rows(warehouse: Warehouse, silver: DataFrame, late: DataFrame, no
         F.when(F.isnull("late_rows"), "kept").when(F.expr("late_rows = hours_of_data"), "inserted").otherwise("updated")
     )
     return gold.read().join(affected, key, "left").withColumn("outcome", outcome).drop("late_rows")
+
+
+def merge_stored_late_rows(warehouse: Warehouse, now: datetime) -> DataFrame:
+    """``merge_late_rows`` for the rows that reached silver after their day was published. Reads only such days."""
+    days = collect_days(late_rows(last_transforms(warehouse), warehouse.gold.read()), "day")
+    silver = warehouse.silver.read().where(among("day", days))
+    return merge_late_rows(warehouse, silver, late_rows(silver, warehouse.gold.read(days)), now)

@@ -1,6 +1,7 @@
 """The transform stage: from bronze to silver."""
 
 import logging
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from skyledger.functions.times import among, day_of
 from skyledger.operators.cleaning import clean
 from skyledger.operators.days import collect_days
 from skyledger.operators.progress import latest_batch, reconcile_silver, stamped_on
+from skyledger.plans.settled import last_transforms, settle, unsettled_days
 from skyledger.sources.warehouse import ROW_KEY, Warehouse
 
 log = logging.getLogger(__name__)
@@ -20,20 +22,30 @@ def transform_latest(warehouse: Warehouse, bronze: DataFrame, now: datetime, onc
 
     With ``once_per_day``, do nothing if any row was transformed on the day of ``now``.
     """
-    silver = warehouse.silver
-    if once_per_day and not stamped_on(silver.read(), "transformed_at", day_of(now)).isEmpty():
+    if once_per_day and not stamped_on(last_transforms(warehouse), "transformed_at", day_of(now)).isEmpty():
         log.info("Silver was already loaded on %s.", day_of(now))
         return
-    silver.append_new(clean(latest_batch(bronze), now), ROW_KEY)
+    warehouse.silver.append_new(clean(latest_batch(bronze), now), ROW_KEY)
 
 
-def transform_missing(warehouse: Warehouse, bronze: DataFrame, now: datetime) -> list[Day]:
+def transform_unsettled(warehouse: Warehouse, now: datetime) -> list[Day]:
+    """Catch silver up with the warehouse's bronze, reading only the days that have changed since the last time."""
+    days = unsettled_days(warehouse)
+    behind = transform_missing(warehouse, warehouse.bronze.read(days), now, days) if days else []
+    settle(warehouse, days)
+    return behind
+
+
+def transform_missing(
+    warehouse: Warehouse, bronze: DataFrame, now: datetime, days: Collection[Day] | None = None
+) -> list[Day]:
     """Append every row of ``bronze`` that silver lacks, cleaned; return the ingest days concerned.
 
     A batch counts as loaded only when silver has as many of its rows as bronze, so one that was half written is
-    completed. The comparison reads one column, which is constant within each file.
+    completed. The comparison reads one column, which is constant within each file; of silver it reads
+    only ``days``, if ``bronze`` is known to lie on those.
     """
-    progress = reconcile_silver(bronze, warehouse.silver.read())
+    progress = reconcile_silver(bronze, warehouse.silver.read(days))
     behind = collect_days(progress.where("silver_rows < bronze_rows"), "ingest_day")
     warehouse.silver.append_new(clean(bronze.where(among("ingest_day", behind)), now), ROW_KEY, behind)
     log.info("Transformed batches of %d ingest day(s).", len(behind))

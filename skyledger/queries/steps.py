@@ -5,8 +5,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.calendar import Day
 from skyledger.operators import progress, summary
 from skyledger.operators.cleaning import placed
+from skyledger.operators.days import collect_days
 from skyledger.rules import MEASURES
 from skyledger.sources.export import Export
 
@@ -102,5 +104,6 @@ def _per_city_day(export: Export, aggregates: list[Column]) -> DataFrame:
     return placed(export.silver()).groupBy("city", "day").agg(*aggregates)
 
 
-def _last_ingest_day(bronze: DataFrame) -> Column:
-    return bronze.agg(F.max("ingest_day")).scalar()
+def _last_ingest_day(bronze: DataFrame) -> Day:
+    """Any day will do for a table without rows."""
+    return max(collect_days(bronze, "ingest_day"), default=date.max)

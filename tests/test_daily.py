@@ -1,6 +1,7 @@
 """The daily run and its stages."""
 
 import logging
+import re
 
 import pytest
 
@@ -26,6 +27,7 @@ from tests.samples import (
     jan,
     payload,
     reading,
+    reopened,
     silver_of,
     values,
 )
@@ -57,6 +59,24 @@ def test_day_after_day(warehouse, locations):
     assert set(values(warehouse.gold.read(), "day", "hours_of_data")) == {(jan(1), 16), (jan(2), 24)}
 
 
+def test_a_run_opens_no_file_of_a_settled_day(warehouse, locations):
+    run(warehouse, locations, fetch(1) + fetch(2) + fetch(3))
+    for file in files_of(warehouse):
+        if re.search("day=2024-01-0[12]/", str(file)):
+            file.write_text("damaged on purpose, so that reading it would fail")
+    warehouse = reopened(warehouse)
+    assert run(warehouse, locations, []).transformed == []
+    assert run(warehouse, locations, fetch(4)).published == [jan(4)]
+
+
+def test_a_settled_day_that_changes_in_either_layer_is_looked_at_again(spark, warehouse, locations):
+    run(warehouse, locations, fetch(1) + fetch(2) + fetch(3))
+    warehouse.bronze.append(bronze_of(spark, [reading("Cora")]))
+    warehouse.silver.replace_days(silver_of(spark, []), [jan(2)])
+    assert run(warehouse, locations, []).transformed == [jan(1), jan(2)]
+    assert sizes(warehouse)[:2] == [145, 145]
+
+
 def test_an_empty_warehouse_is_checked_and_only_warned_about(warehouse, locations, caplog):
     with caplog.at_level(logging.INFO, "skyledger"):
         run(warehouse, locations, [])
@@ -65,7 +85,7 @@ def test_an_empty_warehouse_is_checked_and_only_warned_about(warehouse, location
     assert [record.levelname for record in caplog.records].count("WARNING") == 1
 
 
-@pytest.mark.parametrize("stage", ["transform_missing", "publish_pending", "audit_latest"])
+@pytest.mark.parametrize("stage", ["transform_unsettled", "publish_pending", "audit_latest"])
 def test_a_run_that_stops_is_finished_by_the_next(warehouse, locations, monkeypatch, stage):
     payloads = fetch(1) + fetch(2)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):

@@ -7,6 +7,7 @@ import pytest
 from skyledger.functions.times import among
 from skyledger.operators import progress, reports
 from skyledger.operators.quality import check_days, score_days, tally_readings
+from skyledger.queries import steps
 from skyledger.sources.export import Export
 from tests.compare import data_folder, plan_of
 from tests.samples import batch, bronze_of, jan, silver_of
@@ -61,6 +62,12 @@ def test_checks_shuffle_one_row_per_city_of_an_hourly_batch(spark):
     assert tally_readings(bronze_of(spark, batch(1) * 3)).count() == 2
 
 
+@pytest.mark.parametrize("query", [steps.batch_for_day, steps.rows_loaded_on_day])
+def test_both_bounds_of_a_day_reach_parquet(spark, export, query):
+    pushed = re.search(r"PushedFilters: \[(.*?)\]", plan_of(query(spark, export.folder)))[1]
+    assert "GreaterThanOrEqual(ingested_at" in pushed and "LessThanOrEqual(ingested_at" in pushed
+
+
 def test_stored_layers_are_pruned_to_the_days_asked_for(spark, warehouse):
     rows = batch(1) + batch(2) + batch(9)
     warehouse.bronze.append_days(bronze_of(spark, rows))
