@@ -4,7 +4,7 @@ import argparse
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +15,11 @@ from skyledger.operators.days import DayRange
 from skyledger.operators.recovery import Mode
 from skyledger.plans import audit, backfill, daily, dashboard, ingest, merge, migrate, publish, setup, transform
 from skyledger.session import build_session
+from skyledger.sources import configuration
 from skyledger.sources.export import Export
 from skyledger.sources.files import read_files, read_locations
 from skyledger.sources.history import HistorySource, RecordedHistory
-from skyledger.sources.http_client import ServiceSettings
 from skyledger.sources.relational import Database, RelationalTable
-from skyledger.sources.service import WeatherService
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import layers, monitors, quality
 from skyledger.streaming.runner import watch
@@ -52,19 +51,29 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(dict(setting.split("=", 1) for setting in args.conf))
-    args.run(Warehouse(spark, args.warehouse, args.prefix), args)
+    warehouse = Warehouse(spark, args.warehouse, args.prefix)
+    warehouse.finish_rewrites()
+    try:
+        args.run(warehouse, args)
+    except configuration.ConfigurationError as error:
+        raise SystemExit(str(error)) from error
 
 
 def run_setup(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Create the layers and their tables, and optionally move an export's history in."""
+    """Create the layers, store or change the list of cities and the sources, and optionally move a history in."""
+    spark = warehouse.spark
     if not args.export and (args.from_database or args.upper_layers):
         raise SystemExit("Moving a history in needs --export.")
+    if args.locations:
+        configuration.store_locations(warehouse, read_locations(spark, args.locations))
+    elif args.export and not args.from_database:
+        configuration.tracked_locations(warehouse, Export(spark, args.export).locations())
+    locations = configuration.tracked_locations(warehouse)
+    configuration.store_sources(warehouse, _sources(warehouse, args))
     if args.export:
-        export = Export(warehouse.spark, args.export)
+        export = Export(spark, args.export)
         if args.from_database:
-            database = _database(warehouse.spark, args.from_database)
-            locations = read_locations(warehouse.spark, args.locations)
-            migrate.export_database(database, migrate.SourceTables(), locations, export)
+            migrate.export_database(_database(spark, args.from_database), migrate.SourceTables(), locations, export)
         setup.set_up(warehouse, export)
         if args.upper_layers:
             UPPER_LAYERS[args.upper_layers](warehouse, export)
@@ -72,15 +81,16 @@ def run_setup(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def run_daily(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Ingest, transform, publish and check."""
-    locations = read_locations(warehouse.spark, args.locations)
-    daily.run_daily(warehouse, _payloads(warehouse, args, locations), locations, utc_now()).checks.show(truncate=80)
+    """Fetch, ingest, transform, publish and check."""
+    locations = _locations(warehouse, args)
+    daily.run_daily(warehouse, _payloads(warehouse, args, locations), locations, args.now).checks.show(truncate=80)
 
 
 def run_ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Load the daily forecast into bronze, at most one batch per day."""
-    locations = read_locations(warehouse.spark, args.locations)
-    ingest.ingest(warehouse, _payloads(warehouse, args, locations), locations)
+    """Load the daily forecast into bronze, unless it has today's batch."""
+    locations = _locations(warehouse, args)
+    if args.payloads or day_of(args.now) not in warehouse.bronze.days():
+        ingest.ingest(warehouse, _payloads(warehouse, args, locations), locations)
 
 
 def run_transform(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -93,13 +103,13 @@ def run_transform(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def run_publish(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Summarise the days that gold lacks and that have enough silver rows."""
-    locations = read_locations(warehouse.spark, args.locations)
+    locations = _locations(warehouse, args)
     publish.publish_pending(warehouse, warehouse.silver.read(), locations, utc_now())
 
 
 def run_checks(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run the five checks on the latest bronze batch and log the results."""
-    locations = read_locations(warehouse.spark, args.locations)
+    locations = _locations(warehouse, args)
     audit.audit_latest(warehouse, warehouse.bronze.read_last_day(), locations, utc_now()).show(truncate=80)
 
 
@@ -108,17 +118,17 @@ def run_backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
     now = utc_now()
     span = _span(args, day_of(now))
     mode = Mode.from_flags(args.force, args.skip_bronze)
-    source = None if mode is Mode.REBUILD else _history(warehouse.spark, args)
-    outcomes = backfill.backfill(warehouse, source, read_locations(warehouse.spark, args.locations), span, now, mode)
+    source = None if mode is Mode.REBUILD else _history(warehouse, args)
+    outcomes = backfill.backfill(warehouse, source, _locations(warehouse, args), span, now, mode)
     lines = [f"{outcome.day}  {outcome.status:<8}{outcome.note}" for outcome in outcomes]
     print("\n".join(lines) or f"Nothing to do from {span.first} to {span.last}.")
 
 
 def run_fill_gaps(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Fetch just the city hours that bronze lacks in a range of past days, and rebuild those days."""
+    """Fetch the city days of a range that have hours missing, insert those hours, and rebuild the range."""
     now = utc_now()
-    span, locations = _span(args, day_of(now)), read_locations(warehouse.spark, args.locations)
-    backfill.fill_city_gaps(warehouse, _history(warehouse.spark, args), locations, span, day_of(now))
+    span, locations = _span(args, day_of(now)), _locations(warehouse, args)
+    backfill.fill_city_gaps(warehouse, _history(warehouse, args), locations, span, day_of(now), only_short_days=True)
     backfill.backfill(warehouse, None, locations, span, now, Mode.REBUILD)
 
 
@@ -143,8 +153,11 @@ def run_stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run a streaming job on the Parquet files that land in a folder."""
     start, schema, needs_locations = STREAMS[args.job]
     if needs_locations:
-        start = partial(start, locations=read_locations(warehouse.spark, args.locations))
-    start(watch(warehouse.spark, args.landing, schema), warehouse, interval=args.interval).awaitTermination()
+        start = partial(start, locations=_locations(warehouse, args))
+    # The gold stream takes a backlog whole, because a day must not close before its last file is read.
+    arrival_bytes = None if args.job == "gold" else args.arrival_mb << 20
+    arrivals = watch(warehouse.spark, args.landing, schema, arrival_bytes)
+    start(arrivals, warehouse, interval=args.interval).awaitTermination()
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -157,15 +170,16 @@ def build_parser() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         options.add_argument("--warehouse", required=True, help="the warehouse's folder")
         options.add_argument("--prefix", default="", help="put before the layers' names in the catalog")
-        options.add_argument("--locations", help="file or folder of tracked cities (default: five world cities)")
+        options.add_argument("--locations", help="file or folder of tracked cities; only setup can change them")
         options.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         return options
 
     def calling_service(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
         options.add_argument("--forecast-url", help="address of the service's forecast endpoint")
         options.add_argument("--archive-url", help="address of the service's archive endpoint")
-        options.add_argument("--calls-per-second", type=float, default=ServiceSettings.calls_per_second)
-        options.add_argument("--connections", type=int, default=ServiceSettings.connections)
+        options.add_argument("--recorded-forecasts", help="payloads to replay by their stamps, instead of the service")
+        options.add_argument("--calls-per-second", type=float, help="the limit for the whole cluster")
+        options.add_argument("--connections", type=int, help="the number of tasks that call the service")
         return options
 
     def fetching_history(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -175,13 +189,15 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--blocks", help="recorded answers, instead of the service")
         return calling_service(options)
 
-    options = command("setup", run_setup)
+    options = calling_service(command("setup", run_setup))
     options.add_argument("--export", help="folder with the history to move in")
     options.add_argument("--from-database", metavar="URL", help="first take that export from a relational warehouse")
     options.add_argument("--upper-layers", choices=UPPER_LAYERS, help="also fill silver and gold from the export")
 
     for name, run in (("daily", run_daily), ("ingest", run_ingest)):
-        calling_service(command(name, run)).add_argument("--payloads", help="landed answers, instead of a fetch")
+        options = calling_service(command(name, run))
+        options.add_argument("--payloads", help="landed answers, instead of a fetch")
+        options.add_argument("--now", type=datetime.fromisoformat, default=utc_now(), help="the clock, for a replay")
 
     scope = command("transform", run_transform).add_mutually_exclusive_group()
     scope.add_argument("--all", action="store_true", help="every batch that silver lacks, not just the latest")
@@ -206,6 +222,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("job", choices=STREAMS)
     options.add_argument("--landing", required=True, help="the folder to watch")
     options.add_argument("--interval", help="such as '1 minute' (default: catch up, then stop)")
+    options.add_argument("--arrival-mb", type=int, default=65_536, help="how much of a backlog to take at a time")
     return parser
 
 
@@ -221,24 +238,27 @@ def _span(args: argparse.Namespace, today: date) -> DayRange:
         raise SystemExit(str(error)) from error
 
 
-def _service(args: argparse.Namespace) -> WeatherService:
-    urls = {"forecast": args.forecast_url, "archive": args.archive_url}
-    return WeatherService(ServiceSettings(urls, args.calls_per_second, args.connections))
+def _locations(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    offered = read_locations(warehouse.spark, args.locations) if args.locations else None
+    return configuration.tracked_locations(warehouse, offered)
+
+
+def _sources(warehouse: Warehouse, args: argparse.Namespace) -> configuration.Sources:
+    """The warehouse's sources, with whatever the command line says otherwise."""
+    given = {name: getattr(args, name) for name in configuration.SOURCES.schema}
+    return configuration.stored_sources(warehouse).changed(**given)
 
 
 def _payloads(warehouse: Warehouse, args: argparse.Namespace, locations: DataFrame) -> DataFrame:
-    """The given payloads, or else those waiting in the warehouse, after a fetch if today's is still due."""
+    """The given payloads, or else those waiting in the warehouse after a fetch."""
     if args.payloads:
         return read_files(warehouse.spark, args.payloads, schemas.PAYLOADS)
-    now = utc_now()
-    if args.forecast_url and day_of(now) not in warehouse.bronze.days():
-        ingest.land_forecast(warehouse, _service(args), locations, now)
-    return ingest.waiting_payloads(warehouse)
+    return daily.fetch_waiting(warehouse, _sources(warehouse, args), locations, args.now)
 
 
-def _history(spark: SparkSession, args: argparse.Namespace) -> HistorySource:
+def _history(warehouse: Warehouse, args: argparse.Namespace) -> HistorySource:
     if args.blocks:
-        return RecordedHistory(read_files(spark, args.blocks, schemas.RECORDED_BLOCKS))
-    if args.forecast_url and args.archive_url:
-        return _service(args)
-    raise SystemExit("Fetching needs --blocks, or both --forecast-url and --archive-url.")
+        return RecordedHistory(read_files(warehouse.spark, args.blocks, schemas.RECORDED_BLOCKS))
+    if service := _sources(warehouse, args).history():
+        return service
+    raise SystemExit("Fetching needs --blocks, or both --forecast-url and --archive-url, here or at setup.")

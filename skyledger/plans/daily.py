@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.calendar import Day
 from skyledger.plans.audit import audit_latest
-from skyledger.plans.ingest import ingest
+from skyledger.plans.ingest import ingest, land_forecast, waiting_payloads
 from skyledger.plans.publish import publish_pending
 from skyledger.plans.transform import transform_unsettled
+from skyledger.sources.configuration import ConfigurationError, Sources, stored_sources, tracked_locations
 from skyledger.sources.warehouse import Warehouse
 
 
@@ -23,6 +24,21 @@ class DailyRun:
     checks: DataFrame
 
 
+def run_scheduled(warehouse: Warehouse, now: datetime) -> DailyRun:
+    """Fetch from the warehouse's own source for its own cities, and do the daily run on all that is waiting."""
+    locations = tracked_locations(warehouse)
+    return run_daily(warehouse, fetch_waiting(warehouse, stored_sources(warehouse), locations, now), locations, now)
+
+
+def fetch_waiting(warehouse: Warehouse, sources: Sources, locations: DataFrame, now: datetime) -> DataFrame:
+    """Land a new fetch, and return the payloads that wait for bronze. Fails with neither a source nor any of those."""
+    if source := sources.forecasts(warehouse.spark):
+        land_forecast(warehouse, source, locations, now)
+    elif waiting_payloads(warehouse).isEmpty():
+        raise ConfigurationError("There is no source to fetch from and nothing waiting. Run setup with --forecast-url.")
+    return waiting_payloads(warehouse)
+
+
 def run_daily(warehouse: Warehouse, payloads: DataFrame, locations: DataFrame, now: datetime) -> DailyRun:
     """Carry landed payloads through all layers.
 

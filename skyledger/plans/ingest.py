@@ -11,7 +11,7 @@ from skyledger.functions.calendar import Day, numbered_day
 from skyledger.functions.times import among, local_day
 from skyledger.operators.answers import first_run_of_each_day, payload_answers, rejected, to_readings
 from skyledger.session import cached
-from skyledger.sources.service import WeatherService
+from skyledger.sources.service import ForecastSource
 from skyledger.sources.tables import TableSpec
 from skyledger.sources.warehouse import Warehouse
 
@@ -21,9 +21,9 @@ LANDED_PAYLOADS = TableSpec("bronze", "forecast_payloads", {**schemas.PAYLOADS,
 REJECTED_ANSWERS = TableSpec("bronze", "rejected_answers", schemas.ANSWERS, ("target_day",))
 
 
-def land_forecast(warehouse: Warehouse, service: WeatherService, locations: DataFrame, now: datetime) -> None:
+def land_forecast(warehouse: Warehouse, source: ForecastSource, locations: DataFrame, now: datetime) -> None:
     """Fetch today's forecast for every location and store the answers as they came, failures included."""
-    payloads = service.forecast(locations, now)
+    payloads = source.forecast(locations, now)
     warehouse.table(LANDED_PAYLOADS).append(payloads.withColumn("ingest_day", local_day("fetched_at")))
 
 

@@ -40,9 +40,14 @@ class RecordedHistory:
         return answered.unionByName(unanswered, allowMissingColumns=True)
 
 
-def fetch_history(source: HistorySource, locations: DataFrame, days: DataFrame, today: date) -> DataFrame:
-    """Judged answers for every location on each of ``days``.
+def fetch_history(
+    source: HistorySource, locations: DataFrame, days: DataFrame, today: date, only: DataFrame | None = None
+) -> DataFrame:
+    """Judged answers for every location on each of ``days``, or ``only`` for some pairs of city and target day.
 
     They are checkpointed, so the source is asked once and all later steps see the same answers.
     """
-    return checkpoint(history_answers(source.reply(history_requests(locations, days, today))))
+    requests = history_requests(locations, days, today)
+    if only is not None:
+        requests = requests.join(only, ["city", "target_day"], "left_semi")
+    return checkpoint(history_answers(source.reply(requests)))

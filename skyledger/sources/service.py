@@ -1,8 +1,9 @@
-"""The live weather service as a source of DataFrames."""
+"""The live weather service as a source of DataFrames, and a replay of its daily answers."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from typing import Protocol
 
 import pandas as pd
 from pyspark import TaskContext
@@ -14,6 +15,24 @@ from skyledger.operators.payloads import parse_bodies
 from skyledger.sources.http_client import Connection, ServiceSettings
 
 
+class ForecastSource(Protocol):
+    """Anything that can answer the daily fetch."""
+
+    def forecast(self, locations: DataFrame, now: datetime) -> DataFrame:
+        """Payloads for the ``locations``, all stamped ``now``."""
+
+
+@dataclass(frozen=True)
+class RecordedForecasts:
+    """Replays a table of payloads in place of the service."""
+
+    payloads: DataFrame
+
+    def forecast(self, locations: DataFrame, now: datetime) -> DataFrame:
+        """What was received at the instant ``now``."""
+        return self.payloads.where(F.col("fetched_at") == now)
+
+
 @dataclass(frozen=True)
 class WeatherService:
     """Executors call the service and hand back text; Spark parses and judges it like any landed payload."""

@@ -12,9 +12,13 @@ from skyledger.sources.tables import TableSpec
 from skyledger.sources.warehouse import Warehouse
 
 
-def watch(spark: SparkSession, folder: str, schema: schemas.Schema) -> DataFrame:
-    """The Parquet files that land in ``folder``, as a stream. By default Spark would skip one over a week old."""
-    return spark.readStream.schema(schemas.ddl(schema)).option("maxFileAge", "36500d").parquet(folder)
+def watch(spark: SparkSession, folder: str, schema: schemas.Schema, arrival_bytes: int | None = None) -> DataFrame:
+    """The Parquet files that land in ``folder``, as a stream. By default Spark would skip one over a week old.
+
+    A backlog is taken in micro-batches of about ``arrival_bytes``, or else all at once.
+    """
+    reader = spark.readStream.schema(schemas.ddl(schema)).option("maxFileAge", "36500d")
+    return (reader.option("maxBytesPerTrigger", arrival_bytes) if arrival_bytes else reader).parquet(folder)
 
 
 def for_each_arrival(

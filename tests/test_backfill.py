@@ -161,3 +161,9 @@ def test_filling_gaps_inserts_only_absent_readings(spark, warehouse, locations):
     ]
     assert fills == [[(at(1, 22), 2.0), (at(1, 23), 2.0)], []]
     assert before < files_of(warehouse)
+
+
+def test_filling_gaps_can_spare_the_cities_that_are_complete(spark, warehouse, locations):
+    warehouse.bronze.append_days(bronze_of(spark, batch(1) + batch(2)[:-1]))
+    plan.fill_city_gaps(warehouse, source_of(spark, []), locations, DayRange(jan(1), jan(2)), jan(31), True)
+    assert values(warehouse.table(REJECTED_ANSWERS).read(), "city", "target_day") == [("Brix", jan(2))]

@@ -9,19 +9,44 @@ from skyledger.cli import main
 from skyledger.plans.dashboard import CARDS
 from skyledger.plans.ingest import LANDED_PAYLOADS
 from skyledger.session import unique_name
+from skyledger.sources.configuration import tracked_locations
 from skyledger.sources.files import read_locations
 from skyledger.sources.relational import Database, RelationalTable
-from tests.samples import CITIES, answer, at, batch, bronze_of, fetch, files_of, frame, jan, reading, recorded, values
+from tests.samples import (
+    CITIES,
+    answer,
+    at,
+    batch,
+    bronze_of,
+    counts,
+    fetch,
+    files_of,
+    frame,
+    jan,
+    reading,
+    recorded,
+    values,
+)
 
 
 @pytest.fixture
-def command(warehouse, tmp_path):
-    cities = tmp_path / "cities.csv"
-    cities.write_text("\n".join([",".join(schemas.LOCATIONS), *(f"{n},{city},1,2" for n, city in enumerate(CITIES))]))
-    common = ["--warehouse", warehouse.root, "--prefix", warehouse.prefix, "--locations", cities]
+def bare_command(warehouse):
+    common = ["--warehouse", warehouse.root, "--prefix", warehouse.prefix]
     return lambda *arguments: main([str(argument) for argument in (*arguments, *common)])
 
 
+@pytest.fixture
+def command(bare_command, tmp_path):
+    """Runs commands on a warehouse that was given its cities once, at setup."""
+    bare_command("setup", "--locations", city_file(tmp_path / "cities.csv", CITIES))
+    return bare_command
+
+
+def city_file(path, cities):
+    path.write_text("\n".join([",".join(schemas.LOCATIONS), *(f"{n},{city},1,2" for n, city in enumerate(cities))]))
+    return path
+
+
 def json_lines(path, rows):
     path.write_text("\n".join(json.dumps(row, default=lambda moment: moment.isoformat()) for row in rows))
     return path
@@ -62,14 +87,40 @@ def test_a_city_that_was_missed_is_filled_in_and_a_late_row_merged(spark, wareho
     assert files_of(warehouse) == before
 
 
-def test_the_service_is_asked_only_until_todays_batch_is_in(warehouse, command, tmp_path):
+def test_the_stored_service_is_asked_by_every_daily_run_and_by_ingest_once(warehouse, command, tmp_path):
     # A made-up response in a file; the "#" keeps the call's parameters out of the file's name.
     response = tmp_path / "response.json"
     response.write_text(json.dumps([answer(1)] * len(CITIES)))
+    command("setup", "--forecast-url", f"{response.as_uri()}#", "--connections", 1)
     for _ in range(2):
-        command("ingest", "--forecast-url", f"{response.as_uri()}#", "--connections", 1)
+        command("ingest")
     assert warehouse.bronze.read().count() == 48
     assert warehouse.table(LANDED_PAYLOADS).read().count() == len(CITIES)
+    command("daily")
+    assert warehouse.table(LANDED_PAYLOADS).read().count() == 2 * len(CITIES)
+
+
+def test_a_daily_run_without_a_source_fails(command):
+    with pytest.raises(SystemExit, match="no source"):
+        command("daily")
+
+
+def test_no_command_runs_with_another_list_of_cities(warehouse, command, tmp_path):
+    force = ["backfill", "--force", "--start", jan(1), "--end", jan(1)]
+    force += ["--blocks", json_lines(tmp_path / "old.jsonl", recorded(1))]
+    for listed in (["--locations", tmp_path / "cities.csv"], []):
+        command(*force, *listed)
+        assert counts(warehouse.bronze.read(), "city") == dict.fromkeys(CITIES, 24)
+    with pytest.raises(SystemExit, match="other cities"):
+        command(*force, "--locations", city_file(tmp_path / "other.csv", ["Cora"]))
+    command("setup", "--locations", tmp_path / "other.csv")
+    assert values(tracked_locations(warehouse), "city") == ["Cora"]
+
+
+def test_a_warehouse_with_readings_never_takes_the_default_list(spark, warehouse, bare_command):
+    warehouse.bronze.append_days(bronze_of(spark, batch(1)))
+    with pytest.raises(SystemExit, match="no list of cities"):
+        bare_command("publish")
 
 
 def test_a_stream_catches_up_and_stops(spark, warehouse, command, tmp_path):
