@@ -16,6 +16,9 @@ from skyledger.llm.shingles import text_digest
 from skyledger.session import checkpoint
 
 _LOADS = ("size", "tokens", "rows")
+# Bytes count double, so that a shard does not use them up while it still lacks rows.
+_WEIGHTS = np.array([2.0, 1.0, 1.0])
+_NO_ROOM = 1e-12
 # A heavy group fills more than one such part of a shard in some load, so each shard accounts for 3 * 64 at most.
 _HEAVY_PARTS = 64
 
@@ -67,13 +70,14 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
 def place(loads: np.ndarray, room: np.ndarray) -> np.ndarray:
     """The shard of each row of ``loads``, which is taken out of that shard's row of ``room``.
 
+    Both vectors are measured against all the room that is left in each load, so whichever is running out decides.
     A group whose bytes fit nowhere goes where the most bytes are free.
     """
     shards = np.empty(len(loads), np.int32)
-    for group in np.argsort(-loads[:, 0], kind="stable"):
-        load = loads[group]
+    for group in np.argsort(-np.linalg.norm(loads, axis=1), kind="stable"):
+        load, free = loads[group], np.maximum(room, _NO_ROOM)
         fits = room[:, 0] >= load[0]
-        scores = np.where(fits, np.maximum(room, 0) @ load, -1) if fits.any() else room[:, 0]
+        scores = np.where(fits, free @ (_WEIGHTS * load / free.sum(axis=0) ** 2), -1) if fits.any() else room[:, 0]
         shards[group] = shard = scores.argmax()
         room[shard] -= load
     return shards
@@ -90,7 +94,7 @@ def _place_groups(groups: DataFrame, shards: int, lane_groups: int) -> DataFrame
     heavy = groups.where(is_heavy).toArrow().sort_by("key")
     room = np.ones((shards, len(_LOADS)))
     heavy_shards = pa.table({"key": heavy["key"], "shard": place(loads_of(heavy), room)})
-    free = np.maximum(room, 1e-12)
+    free = np.maximum(room, _NO_ROOM)
 
     def place_lane(lane: pa.Table) -> pa.Table:
         lane = lane.sort_by("key")
