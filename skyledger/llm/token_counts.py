@@ -5,7 +5,6 @@ over the leaves holds the characters and the tokens under each node. An edit fin
 sums; only these are encoded again, and only the sums above them change.
 """
 
-import re
 from collections.abc import Iterator
 from itertools import islice
 from typing import NamedTuple
@@ -28,8 +27,7 @@ _INDEX = pa.schema(
         "token_sums": pa.list_(pa.int32()),
     }
 )
-# A leaf begins with a space or line feed and a character that is none, so a boundary depends on two characters.
-_BOUNDARY = re.compile(r"[ \n]\S")
+# Whether a leaf may begin at a place depends on so many characters from there on.
 _BOUNDARY_CHARS = 2
 
 
@@ -44,8 +42,7 @@ def index_tokens(docs: DataFrame, tokenizer_path: str, leaf_chars: int = 128) ->
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES):
-            cut = [_leaves(text, leaf_chars) for text in batch["text"].to_pylist()]
-            trees = [SegmentTree.over(leaves) for leaves in _measure(cut, encoder())]
+            trees = [SegmentTree.over(leaves) for leaves in _measure(batch["text"].to_pylist(), encoder(), leaf_chars)]
             yield _index_batch(batch["doc_id"], batch["text"], trees, [tree.chars[1] for tree in trees])
 
     return docs.select(F.col("doc_id").cast("long"), readable_text()).mapInArrow(index, from_arrow_schema(_INDEX))
@@ -157,25 +154,26 @@ def _edit_batch(batch: pa.RecordBatch, encoder: Encoder, leaf_chars: int) -> pa.
     trees = [SegmentTree(chars.tolist(), tokens.tolist()) for chars, tokens in zip(*sums)]
     scripts = (edits or [] for edits in batch["edits"].to_pylist())
     edited = list(map(_edit_text, batch["text"].to_pylist(), trees, scripts))
-    cut = [_leaves(text[region.start : region.end], leaf_chars) for text, regions in edited for region in regions]
-    measured = _measure(cut, encoder)
+    touched = [text[region.start : region.end] for text, regions in edited for region in regions]
+    measured = _measure(touched, encoder, leaf_chars)
     for row, (_, regions) in enumerate(edited):
         trees[row] = trees[row].replaced([(region.first, region.last, next(measured)) for region in regions])
     encoded = [sum(region.end - region.start for region in regions) for _, regions in edited]
     return _index_batch(batch["doc_id"], [text for text, _ in edited], trees, encoded)
 
 
-def _leaves(text: str, leaf_chars: int) -> list[str]:
+def _leaves(text: str, encoder: Encoder, leaf_chars: int) -> list[str]:
     """Cut at the first boundary after every ``leaf_chars`` characters. A short rest stays with the last leaf."""
     leaves, start = [], 0
-    while boundary := _BOUNDARY.search(text, start + leaf_chars, max(0, len(text) - leaf_chars // 2)):
+    while boundary := encoder.boundary.search(text, start + leaf_chars, max(0, len(text) - leaf_chars // 2)):
         leaves.append(text[start : boundary.start()])
         start = boundary.start()
     return [*leaves, text[start:]]
 
 
-def _measure(cut_texts: list[list[str]], encoder: Encoder) -> Iterator[list[tuple[int, int]]]:
+def _measure(texts: list[str], encoder: Encoder, leaf_chars: int) -> Iterator[list[tuple[int, int]]]:
     """The characters and tokens of each text's leaves, from one call of the encoder."""
+    cut_texts = [_leaves(text, encoder, leaf_chars) for text in texts]
     leaves = [leaf for text in cut_texts for leaf in text]
     measures = zip(map(len, leaves), encoder.count(leaves))
     return (list(islice(measures, len(text))) for text in cut_texts)

@@ -1,6 +1,7 @@
 """Token ids of many texts at once, running the tokenizer only on words that it has not seen yet."""
 
 import os
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -23,7 +24,7 @@ def _byte_class(members: bytes) -> np.ndarray:
 
 _ASCII_LETTER = _byte_class(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
 # The bytes with which Unicode's white space characters begin in UTF-8.
-_MAY_START_SPACE = _byte_class(b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3")
+_SPACE_INITIALS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
 # Every kind of place at which words are cut, to try a tokenizer on.
 _TRIAL = "It's 12 o'clock,  Zoë said.\n\nWe'll see... e.g., x.y \t(über)\n 北京 ́a.\nEnd. "
 
@@ -34,6 +35,9 @@ class Encoder:
     Texts are cut into words where a pre-tokenizer of the GPT-2 or CLIP kind always starts a new pre-token: before the
     last space or line feed of a gap, and between an ASCII letter and a full stop or comma. No merge crosses such a
     place, so a word's ids can be remembered. A tokenizer that does not behave so on a trial text is refused.
+
+    ``boundary`` matches the two characters that follow a cut in a gap. A gap before a special token is never cut,
+    because the tokenizer takes such tokens out first and then sees the gap as the end of a text.
     """
 
     def __init__(self, definition: str):
@@ -42,8 +46,11 @@ class Encoder:
         self._tokenizer.no_padding()
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
-        whole = self._tokenizer.encode(_TRIAL, add_special_tokens=False).ids
-        if self.encode(pa.array([_TRIAL]))[0].tolist() != whole:
+        special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._may_start_word = ~_byte_class(_SPACE_INITIALS + bytes(token.encode()[0] for token in special))
+        self.boundary = re.compile(rf"[ \n][^\s{re.escape(''.join(token[0] for token in special))}]")
+        trial = "  ".join([_TRIAL, *special, _TRIAL])
+        if self.encode(pa.array([trial]))[0].tolist() != self._tokenizer.encode(trial, add_special_tokens=False).ids:
             raise ValueError("This tokenizer merges across the boundaries of words, so it cannot encode in parts.")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +71,7 @@ class Encoder:
             # Common words were met early, so it is the later half that is forgotten.
             self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
         data, text_bounds = utf8_bytes(texts)
-        cuts = _word_bounds(data, text_bounds)
+        cuts = _word_bounds(data, text_bounds, self._may_start_word)
         known = len(self._words)
         coded = pa.concat_arrays([self._words, cut_bytes(data, cuts, pa.string())]).dictionary_encode()
         starts = range(known, len(coded.dictionary), _WORDS_PER_CALL)
@@ -99,11 +106,11 @@ def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
     return encoder
 
 
-def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+def _word_bounds(data: np.ndarray, text_bounds: np.ndarray, may_start_word: np.ndarray) -> np.ndarray:
     is_bound = np.zeros(len(data) + 1, bool)
     is_bound[text_bounds] = True
     gaps = np.flatnonzero(((data == ord(" ")) | (data == ord("\n"))) & ~is_bound[1:])
     marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
-    is_bound[gaps[~_MAY_START_SPACE[data[gaps + 1]]]] = True
+    is_bound[gaps[may_start_word[data[gaps + 1]]]] = True
     is_bound[marks[_ASCII_LETTER[data[marks - 1]]]] = True
     return np.flatnonzero(is_bound)
