@@ -13,7 +13,19 @@ from skyledger import schemas
 from skyledger.functions.times import day_of, utc_now
 from skyledger.operators.days import DayRange
 from skyledger.operators.recovery import Mode
-from skyledger.plans import audit, backfill, daily, dashboard, ingest, merge, migrate, publish, setup, transform
+from skyledger.plans import (
+    audit,
+    backfill,
+    daily,
+    dashboard,
+    ingest,
+    merge,
+    migrate,
+    mirror,
+    publish,
+    setup,
+    transform,
+)
 from skyledger.session import build_session
 from skyledger.sources import configuration
 from skyledger.sources.export import Export
@@ -143,10 +155,17 @@ def run_dashboard(warehouse: Warehouse, _: argparse.Namespace) -> None:
 
 
 def run_copy_gold(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Append gold's new days to a relational database."""
+    """Make a relational table equal to gold: add new days, replace revised ones and remove those that gold lacks."""
     table = RelationalTable(_database(warehouse.spark, args.url), args.table, schemas.GOLD)
     table.create_if_absent()
-    table.append_days(warehouse.gold.read())
+    print(f"Wrote {len(table.sync(warehouse.gold.read()))} day(s).")
+
+
+def run_copy_layers(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Append to a relational database the rows of bronze, silver and the audit log that it lacks."""
+    for name in args.layers:
+        rows = warehouse.table(mirror.GROWING_LAYERS[name].spec).read()
+        mirror.copy_layer(_database(warehouse.spark, args.url), name, rows)
 
 
 def run_stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -218,6 +237,10 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--url", required=True, help="JDBC address of the database")
     options.add_argument("--table", default="weather_daily")
 
+    options = command("copy-layers", run_copy_layers)
+    options.add_argument("--url", required=True, help="JDBC address of the database")
+    options.add_argument("--layers", nargs="+", choices=mirror.GROWING_LAYERS, default=list(mirror.GROWING_LAYERS))
+
     options = command("stream", run_stream)
     options.add_argument("job", choices=STREAMS)
     options.add_argument("--landing", required=True, help="the folder to watch")

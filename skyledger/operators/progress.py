@@ -179,3 +179,13 @@ def reconcile_gold(bronze: DataFrame, gold: DataFrame) -> DataFrame:
         )
         .where("gold_rows <> 1 OR raw_rows = 0 OR late_rows > 0")
     )
+
+
+def sync_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each row of a copy of gold ``after`` a sync, and whether it was ``inserted``, ``kept`` or ``replaced``."""
+    key = ["city", "day"]
+    whole = F.struct(*after.columns)
+    earlier = before.groupBy(*key).agg(F.count("*").alias("copies"), F.max(whole).alias("was"))
+    is_kept = (F.col("copies") == 1) & (F.col("was") == whole)
+    outcome = F.when(F.isnull("copies"), "inserted").when(is_kept, "kept").otherwise("replaced")
+    return after.join(earlier, key, "left").select(*after.columns, outcome.alias("outcome"))

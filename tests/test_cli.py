@@ -12,6 +12,7 @@ from skyledger.session import unique_name
 from skyledger.sources.configuration import tracked_locations
 from skyledger.sources.files import read_locations
 from skyledger.sources.relational import Database, RelationalTable
+from tests.compare import assert_same_rows
 from tests.samples import (
     CITIES,
     answer,
@@ -68,7 +69,15 @@ def test_from_an_empty_folder_to_the_dashboard(spark, warehouse, command, tmp_pa
     command("dashboard")
     command("copy-gold", "--url", url)
     assert values(warehouse.table(CARDS).read(), "city", "day_count") == [("Alba", 3), ("Brix", 3)]
-    assert RelationalTable(Database(spark, url), "weather_daily", schemas.GOLD).days() == [jan(1), jan(2), jan(3)]
+    copy = RelationalTable(Database(spark, url), "weather_daily", schemas.GOLD)
+    assert copy.days() == [jan(1), jan(2), jan(3)]
+
+    revised = json_lines(tmp_path / "revised.jsonl", recorded(2, temperature_2m=30.0))
+    command("backfill", "--force", "--start", jan(2), "--end", jan(2), "--blocks", revised)
+    command("copy-gold", "--url", url)
+    command("copy-layers", "--url", url, "--layers", "bronze")
+    assert_same_rows(copy.read(), warehouse.gold.read())
+    assert Database(spark, url).read("weather_raw", "id").count() == 3 * 48
 
 
 def test_a_city_that_was_missed_is_filled_in_and_a_late_row_merged(spark, warehouse, command, tmp_path):
