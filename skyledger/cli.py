@@ -16,12 +16,14 @@ from skyledger.operators.recovery import Mode
 from skyledger.plans import (
     audit,
     backfill,
+    compaction,
     daily,
     dashboard,
     ingest,
     merge,
     migrate,
     mirror,
+    names,
     publish,
     setup,
     transform,
@@ -149,6 +151,16 @@ def run_merge_late(warehouse: Warehouse, _: argparse.Namespace) -> None:
     merge.merge_stored_late_rows(warehouse, utc_now())
 
 
+def run_repair_names(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Refile readings with a misspelt name under their listed city, in silver and gold."""
+    names.repair_city_names(warehouse, _locations(warehouse, args), utc_now())
+
+
+def run_compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Merge the small files of bronze, silver, gold and the audit log."""
+    compaction.compact_warehouse(warehouse, args.target_mb << 20)
+
+
 def run_dashboard(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """Refresh the dashboard's data sets from gold."""
     dashboard.refresh_dashboard(warehouse, warehouse.gold.read())
@@ -231,6 +243,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     fetching_history(command("fill-gaps", run_fill_gaps))
     command("merge-late", run_merge_late)
+    command("repair-names", run_repair_names)
+    command("compact", run_compact).add_argument("--target-mb", type=int, default=compaction.TARGET_BYTES >> 20)
     command("dashboard", run_dashboard)
 
     options = command("copy-gold", run_copy_gold)

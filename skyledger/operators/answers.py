@@ -140,3 +140,16 @@ def rows_per_location(daily: DataFrame, history: DataFrame, locations: DataFrame
         .agg(F.sum("payload_rows").alias("payload_rows"), F.sum("block_rows").alias("block_rows"))
         .withColumn("total_rows", F.expr("payload_rows + block_rows"))
     )
+
+
+def fetch_yields(answers: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per fetch, by its stamp: the rows that its good answers yield, and the listed cities that have no good one."""
+    rows = F.expr(f"sum(if(reason IS NULL, size(hourly.{MEASURES[0]}), 0))")
+    listed = locations.agg(F.count_distinct("city")).scalar()
+    return (
+        answers.groupBy("ingested_at", "city")
+        .agg(rows.alias("rows"))
+        .groupBy("ingested_at")
+        .agg(F.sum("rows").alias("fetched_rows"), F.expr("count_if(rows > 0) AS answered"))
+        .select("ingested_at", "fetched_rows", (listed - F.col("answered")).alias("failed_cities"))
+    )

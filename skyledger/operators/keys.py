@@ -30,24 +30,28 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Count narrow, stored rows, and have them broadcast up to ``BROADCAST_ROWS`` and shuffled beyond."""
-    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else never_broadcast(keys)
-
-
 def salt(spread_by: str) -> Column:
     """One of 32 numbers, which as part of a key spreads its rows over as many tasks."""
     return F.hash(spread_by).bitwiseAND(_LAST_SALT)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
-    """Inner join with a ``lookup`` of one row per key, each key's ``rows`` being spread over many tasks.
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join with a ``lookup`` of one row per key, each key's ``rows`` being spread over many tasks.
 
     The lookup is copied once per salt, so it should be much the smaller side.
     """
     salted = rows.withColumn("_salt", salt(spread_by))
     copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {_LAST_SALT}))"))
-    return salted.join(never_broadcast(copies), [*key, "_salt"]).drop("_salt")
+    return salted.join(never_broadcast(copies), [*key, "_salt"], how).drop("_salt")
+
+
+def look_up(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
+    """Left join with a narrow, stored ``lookup``: broadcast if it has up to ``BROADCAST_ROWS`` rows, else salted."""
+    if lookup.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(key), "left")
+    return salted_join(rows, lookup, key, spread_by, "left")
 
 
 def unmatched(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions.times import utc_now
 from skyledger.operators import progress
+from skyledger.operators.answers import fetch_yields, payload_answers
 from skyledger.operators.cleaning import clean
 from skyledger.plans import merge, setup
-from skyledger.plans.daily import run_daily
-from skyledger.plans.ingest import ingest
+from skyledger.plans.daily import run_daily, run_scheduled
+from skyledger.plans.ingest import LANDED_PAYLOADS, ingest
+from skyledger.plans.names import repair_city_names
 from skyledger.plans.publish import gold_rows, publish_pending
 from skyledger.plans.transform import transform_latest, transform_missing
 from skyledger.rules import MEASURES
+from skyledger.sources.configuration import Sources, store_locations, store_sources
 from skyledger.sources.export import Export
 from skyledger.sources.warehouse import Warehouse
 
@@ -86,6 +89,32 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.gold.read(run.published)
 
 
+def daily_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """Run a new warehouse unattended, once for each recorded fetch, and report on the store after each run."""
+    export, warehouse = Export(spark, folder), Warehouse.scratch(spark)
+    store_locations(warehouse, export.locations())
+    store_sources(warehouse, Sources(recorded_forecasts=export.path("forecast_payloads")))
+    tables = {"bronze": warehouse.bronze, "silver": warehouse.silver, "gold": warehouse.gold, "audit": warehouse.audit_log}
+    reports = []
+    for now in sorted(export.read("forecast_payloads").select("fetched_at").distinct().toArrow()[0].to_pylist()):
+        passed = run_scheduled(warehouse, now).checks.where("status = 'PASS'").count()
+        reports.append((now, *(table.read().count() for table in tables.values()), passed))
+    counts = {**{f"{name}_rows": "BIGINT" for name in tables}, "checks_passed": "INT"}
+    runs = spark.createDataFrame(reports, schemas.ddl({"run_at": "TIMESTAMP", **counts}))
+    answers = payload_answers(warehouse.table(LANDED_PAYLOADS).read(), export.locations())
+    return fetch_yields(answers, export.locations()).withColumnRenamed("ingested_at", "run_at").join(runs, "run_at")
+
+
+def city_name_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Build silver and gold, refile misspelt names, and return all of gold with the readings that each row gained."""
+    export, warehouse = Export(spark, folder), Warehouse.scratch(spark)
+    setup.import_silver(warehouse, export.bronze())
+    warehouse.gold.append_days(gold_rows(warehouse.silver.read(), utc_now()))
+    gains = repair_city_names(warehouse, export.locations(), utc_now())
+    gold = warehouse.gold.read().select(*schemas.DAILY_SUMMARY)
+    return gold.join(gains, ["city", "day"], "left").fillna({"refiled_rows": 0})
+
+
 def silver_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the loaded batches, then the late ones, into a table with one current row per city and time."""
     export = Export(spark, folder)

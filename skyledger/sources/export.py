@@ -44,13 +44,17 @@ class Export:
     spark: SparkSession
     folder: str
 
+    def path(self, table: str) -> str:
+        """Where one of ``TABLES`` lies."""
+        return f"{self.folder}/{table}.parquet"
+
     def read(self, table: str) -> DataFrame:
         """One of ``TABLES``, with its declared schema."""
-        return self.spark.read.schema(schemas.ddl(TABLES[table])).parquet(f"{self.folder}/{table}.parquet")
+        return self.spark.read.schema(schemas.ddl(TABLES[table])).parquet(self.path(table))
 
     def write(self, table: str, rows: DataFrame) -> None:
         """Add one of ``TABLES`` to the export. It is an error if the export has it already."""
-        rows.selectExpr(*schemas.casts(TABLES[table])).write.parquet(f"{self.folder}/{table}.parquet")
+        rows.selectExpr(*schemas.casts(TABLES[table])).write.parquet(self.path(table))
 
     def stream(self, table: str) -> DataFrame:
         """One of ``TABLES`` as a stream in which all rows are waiting at the start."""

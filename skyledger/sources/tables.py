@@ -8,13 +8,12 @@ not for rows that come from the table itself; those go through ``Table.rewrite``
 """
 
 import hashlib
-import json
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
@@ -29,6 +28,8 @@ Partition = str
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _OWNER_PROPERTY = "skyledger.owner"
+_DUE = "The staged rows are due.\n"
+_DUE_BY_NUMBER = "The staged rows are due, one file per number.\n"
 
 
 @dataclass(frozen=True)
@@ -93,6 +94,15 @@ class Table:
         """The rows of the table's latest day."""
         return self.read(self.days()[-1:])
 
+    def partition_name(self) -> Column:
+        """The ``Partition`` that a row belongs to."""
+        folders = (f"concat('{name}=', coalesce(string({name}), '{_NULL_PARTITION}'))" for name in self.spec.partition_by)
+        return F.concat_ws("/", *map(F.expr, folders))
+
+    def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
+        """The rows of the given partitions."""
+        return self.read().where(self.partition_name().isin(list(partitions)))
+
     def days(self) -> list[Day]:
         """The days that the table has, in order. Asks the catalog and reads no data."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
@@ -151,8 +161,8 @@ class Table:
         if before:
             self._empty_unchanged(before, self.files(days))
 
-    def rewrite(self, rows: DataFrame, days: Collection[Day] = ()) -> None:
-        """Replace the partitions that ``rows`` fall into, and empty the rest of ``days``, with rows of the table itself.
+    def rewrite(self, rows: DataFrame) -> None:
+        """Like ``overwrite``, for rows that come from the table itself or are otherwise the only copy.
 
         The rows are first stored in a staging table, and a note says that they are due. If the job stops after
         that, ``finish_rewrite`` puts them in place. Rows with a ``file_number`` get one file per partition and number.
@@ -160,20 +170,17 @@ class Table:
         self.finish_rewrite()
         numbered = "file_number" in rows.columns
         self._staging().overwrite(rows if numbered else rows.hint("rebalance", *self.spec.partition_by))
-        due = {"numbered": numbered, "outdated": self.files(days) if days else {}}
-        write_note(self.spark, self._note, json.dumps(due) + "\n")
+        write_note(self.spark, self._note, _DUE_BY_NUMBER if numbered else _DUE)
         self.finish_rewrite()
 
     def finish_rewrite(self) -> None:
         """Complete a rewrite that is due. Every write does this first, as must a job that reads what it will write."""
         note = read_note(self.spark, self._note)
-        if not note.endswith("\n"):
+        if note not in (_DUE, _DUE_BY_NUMBER):
             return
-        due, staging = json.loads(note), self._staging()
-        rows = staging.read()
-        self._write(rows.repartition(*self.spec.partition_by, "file_number") if due["numbered"] else rows, True)
-        if due["outdated"]:
-            self._empty_unchanged(due["outdated"], self.files(set(map(partition_day, due["outdated"]))))
+        staging = self._staging()
+        rows = staging.read() if note == _DUE else staging.read().repartition(*self.spec.partition_by, "file_number")
+        self._write(rows, overwrite=True)
         write_note(self.spark, self._note, "")
         staging.overwrite(self.spark.range(0).selectExpr(*(f"NULL AS {name}" for name in self.spec.schema)))
 
