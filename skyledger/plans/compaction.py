@@ -29,7 +29,9 @@ def compact(table: Table, target_bytes: int = TARGET_BYTES) -> None:
     midway is finished by the next; see ``Table.rewrite``.
     """
     table.finish_rewrite()
-    while wanted := _files_wanted(table, target_bytes):
+    tried = None
+    while (wanted := _files_wanted(table, target_bytes)) and wanted != tried:
+        tried = wanted
         log.info("Compacting %d partition(s) of %s.", len(wanted), table.name)
         files = F.create_map(*(F.lit(part) for entry in wanted.items() for part in entry))[table.partition_name()]
         table.rewrite(table.read_partitions(wanted).withColumn("file_number", F.pmod(F.xxhash64("*"), files)))

@@ -94,13 +94,13 @@ def daily_schedule(spark: SparkSession, folder: str) -> DataFrame:
     export, warehouse = Export(spark, folder), Warehouse.scratch(spark)
     store_locations(warehouse, export.locations())
     store_sources(warehouse, Sources(recorded_forecasts=export.path("forecast_payloads")))
-    tables = {"bronze": warehouse.bronze, "silver": warehouse.silver, "gold": warehouse.gold, "audit": warehouse.audit_log}
+    tables = warehouse.bronze, warehouse.silver, warehouse.gold, warehouse.audit_log
     reports = []
     for now in sorted(export.read("forecast_payloads").select("fetched_at").distinct().toArrow()[0].to_pylist()):
         passed = run_scheduled(warehouse, now).checks.where("status = 'PASS'").count()
-        reports.append((now, *(table.read().count() for table in tables.values()), passed))
-    counts = {**{f"{name}_rows": "BIGINT" for name in tables}, "checks_passed": "INT"}
-    runs = spark.createDataFrame(reports, schemas.ddl({"run_at": "TIMESTAMP", **counts}))
+        reports.append((now, *(table.read().count() for table in tables), passed))
+    counts = {f"{layer}_rows": "BIGINT" for layer in ("bronze", "silver", "gold", "audit")}
+    runs = spark.createDataFrame(reports, schemas.ddl({"run_at": "TIMESTAMP", **counts, "checks_passed": "INT"}))
     answers = payload_answers(warehouse.table(LANDED_PAYLOADS).read(), export.locations())
     return fetch_yields(answers, export.locations()).withColumnRenamed("ingested_at", "run_at").join(runs, "run_at")
 

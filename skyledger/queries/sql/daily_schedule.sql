@@ -13,7 +13,9 @@ published AS (
     WHERE so_far >= 16 * (SELECT count(*) FROM locations)
     GROUP BY day
 ),
-gold AS (SELECT DISTINCT city, day, published_at FROM batches JOIN published USING (day) WHERE ingested_at <= published_at),
+gold AS (
+    SELECT DISTINCT city, day, published_at FROM batches JOIN published USING (day) WHERE ingested_at <= published_at
+),
 scores AS (
     SELECT ingested_at, count(*) FILTER (status = 'PASS') AS passed
     FROM {{checked}} JOIN (SELECT DISTINCT ingest_day, ingested_at FROM batches) USING (ingest_day)

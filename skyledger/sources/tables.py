@@ -96,7 +96,7 @@ class Table:
 
     def partition_name(self) -> Column:
         """The ``Partition`` that a row belongs to."""
-        folders = (f"concat('{name}=', coalesce(string({name}), '{_NULL_PARTITION}'))" for name in self.spec.partition_by)
+        folders = (f"'{name}=' || coalesce(string({name}), '{_NULL_PARTITION}')" for name in self.spec.partition_by)
         return F.concat_ws("/", *map(F.expr, folders))
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:

@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         {
             **local_settings(8),
             "spark.driver.memory": "6g",
+            # Thousands of tiny jobs never repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(folder / "catalog"),

@@ -35,14 +35,14 @@ def write_export(spark: SparkSession, folder: Path, tables: Mapping[str, list[di
 def with_distant_days(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
     """The tables with readings and good answers for a time in milliseconds and for one before the year 1."""
     tables = {name: list(rows) for name, rows in tables.items()}
+    storm = {"precipitation": 6.0, "weather_code": 95.0}
     for number, start_s in enumerate([int(at(30).timestamp()) * 1000, -(10**11)], start=10_000):
-        block = answer(30, precipitation=6.0, weather_code=95.0) | {"start_s": start_s, "end_s": start_s + 86_400}
+        block = answer(30, **storm) | {"start_s": start_s, "end_s": start_s + 86_400}
         tables["forecast_payloads"].append(payload(block, at(32)))
         where = {"location_idx": 0, "target_day": at(32).date(), "endpoint": "archive"}
         tables["hourly_blocks"].append({"block_id": number, **where, **block})
         instant = pa.scalar(start_s * 1_000_000, pa.timestamp("us", "UTC"))
-        for stamp in (at(30), at(70)):
-            tables["weather_raw"].append(reading("Velmora", instant, ingested_at=stamp, precipitation=6, weather_code=95))
+        tables["weather_raw"] += [reading("Velmora", instant, ingested_at=at(day), **storm) for day in (30, 70)]
     return tables
 
 
