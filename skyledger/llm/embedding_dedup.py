@@ -66,7 +66,9 @@ def similar_embeddings(
     )
 
 
-def _forests(distinct: DataFrame, threshold: float, reach: float | None, sample_rows: int, block_rows: int) -> DataFrame:
+def _forests(
+    distinct: DataFrame, threshold: float, reach: float | None, sample_rows: int, block_rows: int
+) -> DataFrame:
     spark = distinct.sparkSession
     labels = distinct.groupBy("label").agg(F.count("*").alias("rows"), F.max(F.size("embedding")).alias("width"))
     count, largest_label, dimensions = labels.agg(F.sum("rows"), F.max("rows"), F.max("width")).first()

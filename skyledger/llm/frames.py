@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.session import scratch_folder
+from skyledger.session import locate, scratch_folder
 
 # The most counters that ``numbered`` broadcasts, unless there are more keys than this.
 _COUNTERS = 1 << 20
@@ -13,8 +13,7 @@ _COUNTERS = 1 << 20
 
 def own_folder(spark: SparkSession, label: str) -> str:
     """A new path under the shared folder, for data that is removed when the application ends."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(scratch_folder(spark, label))
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system, path = locate(spark, scratch_folder(spark, label))
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return f"{path.toString()}/data"

@@ -15,7 +15,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import run_bounds, run_numbers
@@ -88,7 +88,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
     return kept.select("row.*").union(docs.where("doc_id IS NULL"))
 
 
-def _describe_group() -> dict:
+def _describe_group() -> dict[str, Column]:
     return {
         "group": F.when(F.size("prefix") > 0, F.xxhash64("size", "prefix")),
         "n_shared": F.expr("octet_length(shared) div 8"),

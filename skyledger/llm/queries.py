@@ -36,7 +36,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, and report for each the size and digest of the payload that the archives give back."""
     archives = own_folder(spark, "archives")
     warc.write_archives(read_table(spark, folder, "pages"), archives, segment_bytes=SEGMENT_BYTES)
-    measures = {"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": warc.payload_digest("payload")}
+    size = F.octet_length("payload").cast("long")
+    measures = {"payload_bytes": size, "payload_digest": warc.payload_digest("payload")}
     records = warc.read_archives(spark, archives).withColumns(measures)
     catalogue = records.select("record_id", "record_type", "page_id", "refers_to_record", "problem", *measures)
     resolved = warc.resolve_revisits(stored(catalogue, "archive_catalogue"), *measures)

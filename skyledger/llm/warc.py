@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyledger.llm.frames import lookup_join, with_totals
 from skyledger.llm.warc_format import chunked, http_payload, parse_records, record_bytes
+from skyledger.session import locate
 
 MAX_SEGMENT_BYTES = 1 << 23
 _BATCH_BYTES = 1 << 22
@@ -73,7 +74,7 @@ def write_archives(
     if not 0 < segment_bytes <= MAX_SEGMENT_BYTES or chunk_bytes < 1:
         raise ValueError(f"Segments hold from 1 to {MAX_SEGMENT_BYTES} bytes, and chunks at least 1.")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
-    rows = pages.selectExpr("CAST(page_id AS BIGINT) AS page_id", "url", "CAST(coalesce(html, '') AS BINARY) AS payload")
+    rows = pages.selectExpr("bigint(page_id) AS page_id", "url", "binary(coalesce(html, '')) AS payload")
     # SHA-1 has known collisions, so it only goes into the header and does not decide which payloads are equal.
     rows = with_totals(rows.withColumn("key", F.sha2("payload", 256)), ["key"], "page_id", newest=(F.max, "page_id"))
     rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("key", "salt", "page_id").orderBy("url")))
@@ -105,7 +106,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select("path", "content")
 
     def records(segmented: bool) -> DataFrame:
-        return files.mapInArrow(lambda batches: _batches(_parse(batches, segmented), _PARSED), from_arrow_schema(_PARSED))
+        schema = from_arrow_schema(_PARSED)
+        return files.mapInArrow(lambda batches: _batches(_parse(batches, segmented), _PARSED), schema)
 
     whole = records(segmented=False).select("record_id", *_HEAD, "problem", "block")
     reassembled = _reassemble(records(segmented=True)).select(whole.columns)
@@ -174,12 +176,11 @@ def _open_member(record: bytes) -> bytes:
 
 def _name_as_archives(spark: SparkSession, folder: str) -> None:
     """Give the files that were just written their usual ending. They can be read under either name."""
-    path_of = spark._jvm.org.apache.hadoop.fs.Path
-    file_system = path_of(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-    for status in file_system.listStatus(path_of(folder)):
+    file_system, path = locate(spark, folder)
+    for status in file_system.listStatus(path):
         name = status.getPath().getName()
         if name.endswith(".txt"):
-            file_system.rename(status.getPath(), path_of(folder, f"{name.removesuffix('.txt')}.warc.gz"))
+            file_system.rename(status.getPath(), path.suffix(f"/{name.removesuffix('.txt')}.warc.gz"))
 
 
 def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -202,7 +203,8 @@ def _parse(files: Iterator[pa.RecordBatch], segmented: bool) -> Iterator[dict]:
         try:
             for fields, block in parse_records(stream):
                 if segmented == (_FIELDS["number"] in fields or _FIELDS["origin"] in fields):
-                    row = {column: fields.get(name) for column, name in _FIELDS.items()} | {"file": path, "block": block}
+                    row = {column: fields.get(name) for column, name in _FIELDS.items()}
+                    row.update(file=path, block=block)
                     yield row if segmented else _decoded(row)
         except (ValueError, EOFError, OSError, zlib.error) as error:
             if not segmented:

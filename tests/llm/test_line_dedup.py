@@ -41,7 +41,7 @@ def test_the_stored_documents(spark):
 @pytest.mark.parametrize(("batch_rows", "min_documents"), [(1, 3), (7, 3), (50, 2), (5, 6)])
 def test_keys_that_span_batches_and_tasks(spark, batch_rows, min_documents):
     chance = random.Random(batch_rows)
-    lines = [FOOTER] * 150 + [f"line number {number} of the made-up stock" for number in range(300)] + ["", "short"] * 20
+    lines = [FOOTER] * 150 + [f"line number {number} of the stock" for number in range(300)] + ["", "short"] * 20
     rows = [(number, "\n".join(chance.choices(lines, k=chance.randrange(12)))) for number in range(200)]
     cut_small = {
         "spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows),
@@ -59,8 +59,9 @@ def test_bitmaps_hold_runs_and_only_for_documents_that_change(spark):
 
 def test_odd_rows(spark):
     edges = "\n".join(["é" * 19, "\U0001f327" * 20, ""])
-    rows = [(1, None), (2, ""), (3, "\n\n"), (4, f"\t{FOOTER.upper()} \r\n\xa0{FOOTER}"), (5, f"{FOOTER}\nx\n" * 100_000)]
-    rows += [(6, edges), (7, edges), (8, edges), (9, f"{FOOTER}\n{FOOTER}"), (0, f"x\n{FOOTER}"), (0, f"{FOOTER}\ny\nz")]
+    rows = [(1, None), (2, ""), (3, "\n\n"), (4, f"\t{FOOTER.upper()} \r\n\xa0{FOOTER}")]
+    rows += [(5, f"{FOOTER}\nx\n" * 100_000), (6, edges), (7, edges), (8, edges)]
+    rows += [(9, f"{FOOTER}\n{FOOTER}"), (0, f"x\n{FOOTER}"), (0, f"{FOOTER}\ny\nz")]
     rows += [(10, "a line of a row that is repeated")] * 3 + [(11, "a line of a row that is repeated")]
     kept = drop_repeated_lines(with_clashes(documents(spark, [*rows, (None, FOOTER)]), "n_lines", "flips"))
     assert values(kept, "doc_id", "n_lines", "n_dropped", "text") == [*brute_force(rows), (None, 1, 0, FOOTER)]

@@ -38,7 +38,8 @@ def test_the_stored_documents(spark, monkeypatch, broadcast_sources):
 
 
 def test_sources_reach_their_weights_in_a_shuffled_order_that_only_the_seed_changes(spark):
-    docs = spark.range(30_000).selectExpr("id AS doc_id", "'' AS text", "elt(int(id % 10 div 4) + 1, 'a', 'b', 'c') AS source")
+    source = "elt(int(id % 10 div 4) + 1, 'a', 'b', 'c') AS source"
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "'' AS text", source)
 
     def order(rows, seed):
         mix = mixing.mix_sources(rows, {"a": 1, "c": 3, "absent": 9}, epochs=2, seed=seed)
@@ -53,11 +54,12 @@ def test_sources_reach_their_weights_in_a_shuffled_order_that_only_the_seed_chan
 def test_a_tiny_source_is_repeated_thousands_of_times(spark):
     docs = table(spark, DOCUMENTS, [(number, "", "rare" if number < 2 else "common") for number in range(100)])
     mix = mixing.mix_sources(docs, {"rare": 1}, epochs=100, size=F.lit(1))
-    assert values(mix, "doc_id", "copy") == [(doc_id, copy) for doc_id in (0, 1) for copy in range(copies(doc_id, 5000))]
+    expected = [(doc_id, copy) for doc_id in (0, 1) for copy in range(copies(doc_id, 5000))]
+    assert values(mix, "doc_id", "copy") == expected
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, None), (2, "", None), (3, "x" * 1_000_000, None), (4, "twice", ""), (4, "twice", ""), (None, "a", "")]
+    rows = [(1, None, None), (2, "", None), (3, "x" * 1_000_000, None), *[(4, "twice", "")] * 2, (None, "a", "")]
     docs = with_clashes(table(spark, DOCUMENTS, rows), "copy", "size", "draw")
     mix = mixing.mix_sources(docs, {None: 1, "": 2}, epochs=6, size=F.lit(1))
     expected = {1: copies(1, 4), 2: copies(2, 4), 3: copies(3, 4), 4: 2 * copies(4, 8)}

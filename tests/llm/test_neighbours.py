@@ -66,8 +66,8 @@ def test_probing_everything_is_exact_with_ties_across_many_blocks(spark):
 
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [NAN, 1.0], [float("-inf"), 1.0]]
-    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-2.0]), (3, [0.0, 5.0]), (None, [1.0, 1.0]), *enumerate(unusable, 10)]
-    vectors = with_clashes(embeddings(spark, rows), "score", "part")
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-2.0]), (3, [0.0, 5.0]), (None, [1.0, 1.0])]
+    vectors = with_clashes(embeddings(spark, [*rows, *enumerate(unusable, 10)]), "score", "part")
     assert values(search(build_index(vectors), vectors)) == [
         (1, 1, 3, 0.0),
         (1, 2, 2, -2.0),

@@ -96,7 +96,8 @@ def test_the_plan_for_billions_of_pieces_is_small():
 
 
 def test_odd_rows_are_found_again_in_their_sequences(spark):
-    rows = [(1, None), (2, ""), (3, "a " * 15), (4, "a " * 16), (5, "é北 " * 20_000), (6, "twice"), (6, "twice"), (None, "x")]
+    rows = [(1, None), (2, ""), (3, "a " * 15), (4, "a " * 16), (5, "é北 " * 20_000)]
+    rows += [(6, "twice"), (6, "twice"), (None, "x")]
     docs = with_clashes(documents(spark, rows), "ids", "length")
     pieces = token_pieces(docs, tokenizer_file(queries.PACKING_TOKENIZER), 1, capacity=16)
     packed = pack(with_clashes(pieces, "offset", "rank", "pieces"), 16)

@@ -38,5 +38,6 @@ def test_odd_and_empty_tables_run_through(spark, tmp_path, copies):
     rows = [*enumerate(texts), (None, "no id")] * copies
     docs = table(spark, "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT", rows)
     with_clashes(docs).write.parquet(str(tmp_path / "documents.parquet"))
-    table(spark, "doc_id BIGINT, toxic INT", [(1, None), (2, 0)] * copies).write.parquet(str(tmp_path / "labels.parquet"))
+    labels = table(spark, "doc_id BIGINT, toxic INT", [(1, None), (2, 0)] * copies)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty() == (copies == 0)

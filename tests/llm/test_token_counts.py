@@ -87,7 +87,8 @@ def test_counts_follow_waves_of_random_edits(spark, name):
 def test_a_small_edit_of_a_long_stored_text_encodes_little(spark, tmp_path):
     text, path = " ".join(words(200_000, 0, 5000)), tokenizer_file(NAMES[0])
     index_tokens(documents(spark, [(1, text), (2, "untouched")]), path).write.parquet(str(tmp_path / "index"))
-    edited = apply_edits(spark.read.parquet(str(tmp_path / "index")), table(spark, EDITS, [(1, 999_999, 1_000_003, "é")]), path)
+    index = spark.read.parquet(str(tmp_path / "index"))
+    edited = apply_edits(index, table(spark, EDITS, [(1, 999_999, 1_000_003, "é")]), path)
     (tokens, encoded), (_, untouched) = [row[1:] for row in values(edited, "doc_id", "n_tokens", "encoded_chars")]
     assert tokens == len(ids_of(NAMES[0], text[:999_999] + "é" + text[1_000_003:]))
     assert 0 < encoded < 300 and untouched == 0

@@ -24,9 +24,8 @@ def model(spark):
     """Learned from documents of which every fifth has one offending sentence among twelve."""
     chance, rows = random.Random(0), []
     for number in range(400):
-        offending = chance.randrange(12) if number % 5 == 0 else None
-        parts = [sentence(chance.random(), chance.choice(INSULTS) if place == offending else None) for place in range(12)]
-        rows.append((number, "".join(parts)))
+        insults = {chance.randrange(12): chance.choice(INSULTS)} if number % 5 == 0 else {}
+        rows.append((number, "".join(sentence(chance.random(), insults.get(place)) for place in range(12))))
     labels = [(number, int(number % 5 == 0)) for number in range(402)] + [(1, None), (None, 1), (5, 1)]
     return toxicity.train(with_clashes(documents(spark, [*rows, (401, None)]), "toxic"), table(spark, LABELS, labels))
 
