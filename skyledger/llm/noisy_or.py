@@ -11,6 +11,7 @@ from typing import NamedTuple
 import numpy as np
 
 _STEPS = 400
+_STEPS_PER_PRUNING = 20
 _LEARNING_RATE = 0.15
 _FIRST_WEIGHT = 6.0
 # Under a higher bias, weak cues would add up over a long document.
@@ -26,6 +27,12 @@ class Bags(NamedTuple):
     sentence_of_cue: np.ndarray
     cues: np.ndarray
 
+    def only(self, is_kept: np.ndarray) -> "Bags":
+        """Without the other cues, and without the sentences that this leaves empty."""
+        kept = is_kept[self.cues]
+        sentences, places = np.unique(self.sentence_of_cue[kept], return_inverse=True)
+        return Bags(self.labels, self.document_of_sentence[sentences], places, self.cues[kept])
+
 
 def hazard(logits: np.ndarray | float) -> np.ndarray:
     """``-log(1 - sigmoid(logits))``."""
@@ -46,7 +53,8 @@ def fit(bags: Bags, leans: np.ndarray, penalty: float) -> tuple[np.ndarray, floa
     """The cues' weights, the bias and the leak's logit that make the labels most likely, found by Adam.
 
     Each cue costs ``penalty * log(1 + weight)``, so few strong cues are preferred to many weak ones. A weight of 0
-    has almost no gradient, so each starts from the cue's lean to toxic documents, which is from 0 to 1.
+    has almost no gradient, so each starts from the cue's lean to toxic documents, which is from 0 to 1, and a cue
+    whose weight has fallen to 0 is left out from then on.
     """
     values = np.append(_FIRST_WEIGHT * leans, [_HIGHEST_BIAS, _FIRST_LEAK])
     mean, square = np.zeros_like(values), np.zeros_like(values)
@@ -58,6 +66,8 @@ def fit(bags: Bags, leans: np.ndarray, penalty: float) -> tuple[np.ndarray, floa
         values -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-8)
         values[:-2] = np.maximum(values[:-2], 0)
         values[-2] = min(values[-2], _HIGHEST_BIAS)
+        if step % _STEPS_PER_PRUNING == 0:
+            bags = bags.only(values[:-2] > 0)
     return values[:-2], float(values[-2]), float(values[-1])
 
 

@@ -109,7 +109,10 @@ def _judge(texts: pa.Array, model: ToxicityModel, sentence_threshold: float) ->
 
 
 def _screen(sample: DataFrame, max_cues: int) -> pa.Table:
-    """The cues of at least two toxic documents whose ``lean`` to them, from 0 to 1, is least likely to be chance."""
+    """The cues of at least two toxic documents whose ``lean`` to them, from 0 to 1, is least likely to be chance.
+
+    A cue must double the odds. That leaves out common words, which are in most sentences and explain no label.
+    """
     toxic, documents = sample.agg(F.count_if("toxic"), F.count("*")).first()
     usual = (toxic + 1) / (documents + 2)
     counts = sample.mapInArrow(_count_cues, "cue STRING, toxic BIGINT, clean BIGINT").groupBy("cue")
@@ -117,7 +120,8 @@ def _screen(sample: DataFrame, max_cues: int) -> pa.Table:
     share = (toxic + usual) / (toxic + clean + 1)
     evidence = toxic * F.log(share / usual) + clean * F.log((1 - share) / (1 - usual))
     lean = (share - usual) / (1 - usual) * F.least(evidence / _CLEAR_EVIDENCE, F.lit(1.0))
-    leaning = counts.agg(F.when((toxic >= 2) & (share > usual), evidence).alias("evidence"), lean.alias("lean"))
+    doubles_the_odds = share / (1 - share) >= 2 * usual / (1 - usual)
+    leaning = counts.agg(F.when((toxic >= 2) & doubles_the_odds, evidence).alias("evidence"), lean.alias("lean"))
     return leaning.dropna().orderBy(F.desc("evidence"), "cue").limit(max_cues).toArrow()
 
 
