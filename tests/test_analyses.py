@@ -177,7 +177,8 @@ def test_wind_sectors_include_their_lower_edge(spark):
     assert found == {str(direction): sector for direction, sector in sectors.items()}
 
 
-def test_reports_on_empty_gold(spark):
-    gold = summarise_days(silver_of(spark, []))
-    assert values(reports.headline_metrics(gold)) == [(None, None, None)]
+def test_reports_on_empty_layers(spark):
+    silver = silver_of(spark, [])
+    gold = summarise_days(silver)
+    assert values(reports.headline_metrics(silver)) == [(None, None, None)]
     assert reports.monthly_summary(gold).isEmpty()
