@@ -26,7 +26,7 @@ _SAMPLE_ROWS_PER_LIST = 16
 def similar_embeddings(
     vectors: DataFrame,
     threshold: float = 0.93,
-    reach: float | None = None,
+    reach: float = 1.0,
     sample_rows: int = 32_768,
     block_rows: int = 4096,
 ) -> DataFrame:
@@ -35,8 +35,8 @@ def similar_embeddings(
     Returns a row per input row: ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the least id
     reached through links) and ``kept`` (whether that is its own id).
 
-    ``reach`` is the share of the sufficient distance that is probed. At 1 no link can be missed. The default is one
-    half, and more below 64 dimensions, since little of a difference lies along any one direction. The index is
+    ``reach`` is the share of the sufficient distance that is probed. At 1, the default, no link can be missed.
+    Anything less can lose every link between two groups that lie away from the border of their lists. The index is
     fitted on at most ``sample_rows`` vectors, has up to one list per 16 of them, and holds every vector. A task
     compares two blocks of about ``block_rows``.
 
@@ -66,9 +66,7 @@ def similar_embeddings(
     )
 
 
-def _forests(
-    distinct: DataFrame, threshold: float, reach: float | None, sample_rows: int, block_rows: int
-) -> DataFrame:
+def _forests(distinct: DataFrame, threshold: float, reach: float, sample_rows: int, block_rows: int) -> DataFrame:
     spark = distinct.sparkSession
     labels = distinct.groupBy("label").agg(F.count("*").alias("rows"), F.max(F.size("embedding")).alias("width"))
     count, largest_label, dimensions = labels.agg(F.sum("rows"), F.max("rows"), F.max("width")).first()
@@ -78,7 +76,6 @@ def _forests(
     lists = math.ceil(min(math.sqrt(largest_label) / 4, sample_rows / _SAMPLE_ROWS_PER_LIST))
     sample = directions(sample_matrix(distinct, count, width, sample_rows))
     model = spark.sparkContext.broadcast(tuple(Quantiser.fit(sample, lists)))
-    reach = min(1.0, max(0.5, 4 / math.sqrt(dimensions))) if reach is None else reach
     margin = reach * _linking_distance(threshold) / 2
 
     label_type = distinct.schema["label"].dataType.simpleString()

@@ -36,12 +36,21 @@ def test_the_full_reach_finds_exactly_the_links_across_lists_and_tiles(spark, pl
     assert values(found) == brute_force(planted)
 
 
-def test_the_usual_reach_finds_nearly_all_links_and_no_others(spark, planted):
-    found = np.array([links for _, links, *_ in values(similar_embeddings(embeddings(spark, planted)))])
-    truth = np.array([links for _, links, *_ in brute_force(planted)])
-    assert (found <= truth).all()
-    assert found[:2000].sum() >= 0.99 * truth[:2000].sum() > 1000
-    assert found[2000:].sum() >= 0.99 * truth[2000:].sum()
+def test_the_usual_reach_finds_all_links_and_no_others(spark, planted):
+    found = values(similar_embeddings(embeddings(spark, planted)))
+    assert found == brute_force(planted)
+    assert sum(links for _, links, *_ in found[:2000]) > 1010
+
+
+def test_two_large_groups_far_from_the_border_between_their_lists_are_one_class(spark, tmp_path):
+    # Made up for the test: distinct near copies of two directions at a cosine of 0.95, each 0.16 from the border.
+    centres = np.zeros((2, 64))
+    centres[:, :2] = [[1, 0], [0.95, np.sqrt(1 - 0.95**2)]]
+    vectors = np.repeat(centres, 300, axis=0) + 0.002 * np.random.default_rng(2).standard_normal((600, 64))
+    rows = [(number, vector.tolist(), 1) for number, vector in enumerate(vectors)]
+    embeddings(spark, rows).write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = values(queries.near_duplicate_embeddings(spark, str(tmp_path)))
+    assert found == brute_force(rows) == [(number, 599, 0, number == 0) for number in range(600)]
 
 
 def test_looked_up_distances_are_within_the_coding_error_and_rule_out_most_pairs():
