@@ -49,12 +49,13 @@ def with_totals(
 ) -> DataFrame:
     """Add sums, minima or maxima over each row's ``key``, which is never null, and the ``salt`` that spread it.
 
-    This gives what a window over the key would, but only one subtotal per salt ever meets in a task.
+    This gives what a window over the key would, but only one subtotal per salt ever meets in a task. Neither side is
+    broadcast: Spark would size rows that were exploded from arrays by the few bytes of the files that they came from.
     """
     salted = _salted(rows, spread_by)
     subtotals = salted.groupBy(*key, "salt").agg(*(fold(value).alias(name) for name, (fold, value) in totals.items()))
     whole = {name: fold(name).over(Window.partitionBy(*key)) for name, (fold, _) in totals.items()}
-    return salted.join(subtotals.withColumns(whole), [*key, "salt"])
+    return salted.join(subtotals.withColumns(whole).hint("merge"), [*key, "salt"])
 
 
 def numbered(rows: DataFrame, key: str, keys: int, order: str, name: str) -> DataFrame:

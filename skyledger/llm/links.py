@@ -70,7 +70,7 @@ def classes(forests: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``links`` in all tiles and the least node of its ``component``."""
     forests = stored(forests, "forests")
     links = forests.groupBy("node").agg(F.sum("links").alias("links"))
-    roots = connected_components(forests.select("node", "root"))
+    roots = connected_components(forests.select("node", "root")).hint("merge")
     return links.join(roots, "node", "left").select("node", "links", F.coalesce("root", "node").alias("component"))
 
 
@@ -89,7 +89,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lesser end of each edge to that end's own least neighbour."""
     least = edges.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("least"))
-    moved = lookup_join(edges.withColumnRenamed("root", "via"), least, ["via"], "node")
+    moved = lookup_join(edges.withColumnRenamed("root", "via"), least.hint("merge"), ["via"], "node")
     return moved.select("node", F.coalesce("least", "via").alias("root"))
 
 

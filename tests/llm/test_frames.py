@@ -7,8 +7,9 @@ from itertools import combinations, pairwise
 from pyspark.sql import functions as F
 
 from skyledger.llm.frames import lookup_join, numbered, stored, with_totals
-from skyledger.llm.links import connected_components, tiled
+from skyledger.llm.links import FOREST, classes, connected_components, tiled
 from skyledger.session import shared_folder
+from tests.compare import plan_of
 from tests.llm.samples import least_reachable, table
 from tests.samples import counts, values
 
@@ -47,3 +48,10 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     expected = least_reachable({node for link in links for node in link}, links)
     found = dict(values(connected_components(table(spark, "node BIGINT, root BIGINT", links))))
     assert found == {node: root for node, root in expected.items() if node != root}
+
+
+def test_members_exploded_from_a_small_file_and_their_classes_are_not_broadcast(spark):
+    index = stored(spark.range(2000).selectExpr("id AS node", "sequence(0, 99) AS probes"), "index")
+    members = index.selectExpr("node", "explode(probes) AS cell")
+    assert "Broadcast" not in plan_of(tiled(members, ["cell"], F.lit(1), 4096))
+    assert "Broadcast" not in plan_of(classes(table(spark, FOREST, [(1, 1, 1), (2, 1, 1)])))
