@@ -3,10 +3,11 @@
 import logging
 import math
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from skyledger.session import locate
+from skyledger.session import configured, locate
 from skyledger.sources.tables import Partition, Table
 from skyledger.sources.warehouse import CORE_TABLES, Warehouse
 
@@ -14,6 +15,11 @@ log = logging.getLogger(__name__)
 
 TARGET_BYTES = 128 << 20
 
+# Partitions up to this size share one scan and a shuffle, which costs less than a scan for each.
+_SHUFFLED_BYTES = 1 << 20
+# Bounds the size of a plan, which every task has to load.
+_SCANS_PER_REWRITE = 64
+
 
 def compact_warehouse(warehouse: Warehouse, target_bytes: int = TARGET_BYTES) -> None:
     """Compact bronze, the audit log, silver and gold."""
@@ -24,25 +30,42 @@ def compact_warehouse(warehouse: Warehouse, target_bytes: int = TARGET_BYTES) ->
 def compact(table: Table, target_bytes: int = TARGET_BYTES) -> None:
     """Rewrite the partitions that have at least twice the files that their bytes need, and touch no others.
 
-    Rows are dealt to a partition's new files by a hash, so a large day is written by many tasks. Merged files are
-    smaller than their parts were, so this goes on until a further run would find nothing to do. A run that stops
-    midway is finished by the next; see ``Table.rewrite``.
+    Each new file has a task that streams its share of the old files into it, so a large day is written by many tasks
+    and none holds its rows. Merged files are smaller than their parts were, so this goes on until a further run would
+    find nothing to do. A run that stops midway is finished by the next; see ``Table.rewrite``.
     """
     table.finish_rewrite()
+    even_shares = {
+        "spark.sql.files.maxPartitionBytes": math.ceil(target_bytes / 2),
+        "spark.sql.files.openCostInBytes": 0,
+        "spark.sql.files.minPartitionNum": 1,
+        # Otherwise Spark runs a union of one-task pieces as a single task.
+        "spark.sql.unionOutputPartitioning": "false",
+    }
     tried = None
-    while (wanted := _files_wanted(table, target_bytes)) and wanted != tried:
+    while sizes := _scattered_bytes(table, target_bytes):
+        wanted = {partition: math.ceil(size / target_bytes) for partition, size in sizes.items()}
+        if wanted == tried:
+            return
         tried = wanted
         log.info("Compacting %d partition(s) of %s.", len(wanted), table.name)
-        files = F.create_map(*(F.lit(part) for entry in wanted.items() for part in entry))[table.partition_name()]
-        table.rewrite(table.read_partitions(wanted).withColumn("file_number", F.pmod(F.xxhash64("*"), files)))
+        small = [name for name, size in sizes.items() if name and size <= min(_SHUFFLED_BYTES, target_bytes)]
+        if small:
+            table.rewrite(table.read_partitions(small).repartition(*table.spec.partition_by), laid_out=True)
+        large = sorted(set(wanted).difference(small))
+        for start in range(0, len(large), _SCANS_PER_REWRITE):
+            names = large[start : start + _SCANS_PER_REWRITE]
+            pieces = (table.read_partitions([name]).coalesce(wanted[name]) for name in names)
+            with configured(table.spark, even_shares):
+                table.rewrite(reduce(DataFrame.union, pieces), laid_out=True)
 
 
-def _files_wanted(table: Table, target_bytes: int) -> Mapping[Partition, int]:
-    wanted = {}
+def _scattered_bytes(table: Table, target_bytes: int) -> Mapping[Partition, int]:
+    sizes = {}
     for partition, names in table.files().items():
         if len(names) > 1:
             file_system, folder = locate(table.spark, f"{table.location}/{partition}")
-            needed = math.ceil(file_system.getContentSummary(folder).getLength() / target_bytes)
-            if len(names) >= 2 * needed:
-                wanted[partition] = needed
-    return wanted
+            size = file_system.getContentSummary(folder).getLength()
+            if len(names) >= 2 * math.ceil(size / target_bytes):
+                sizes[partition] = size
+    return sizes

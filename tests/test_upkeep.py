@@ -1,12 +1,14 @@
 """Compaction and the repair of names, also when they stop midway."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.operators import keys
 from skyledger.plans.compaction import compact
 from skyledger.plans.names import repair_city_names
 from skyledger.plans.publish import gold_rows
 from tests.compare import assert_same_rows
+from tests.effort import effort_of, many_readings
 from tests.samples import NAN, NOW, at, batch, bronze_of, counts, files_of, jan, reading, reopened, silver_of, values
 
 
@@ -34,6 +36,18 @@ def test_a_large_day_keeps_several_files(spark, warehouse):
     assert warehouse.bronze.read().count() == 12 * 200 * 24
 
 
+def test_large_days_are_compacted_without_shuffling_or_holding_their_rows(spark, warehouse):
+    for append in range(3):
+        warehouse.bronze.append(many_readings(spark).withColumn("id", F.xxhash64("id", F.lit(append))))
+    rows, settings = warehouse.bronze.read().toArrow(), spark.conf.getAll
+    with effort_of(spark) as effort:
+        compact(warehouse.bronze)
+    assert (effort.shuffled_rows, effort.memory_bytes) == (0, 0)
+    assert [len(names) for names in warehouse.bronze.files().values()] == [1, 1]
+    assert_same_rows(warehouse.bronze.read(), rows)
+    assert spark.conf.getAll == settings
+
+
 @pytest.mark.parametrize(("stopped_in", "broadcast_rows"), [("weather_daily", 100), ("weather_cleaned", 0)])
 def test_misspelt_names_are_refiled_once(
     spark, warehouse, locations, crash_in_overwrite, monkeypatch, stopped_in, broadcast_rows
