@@ -12,6 +12,7 @@ from skyledger.operators.cleaning import current_readings, placed
 from skyledger.operators.keys import salt
 from skyledger.operators.neighbours import nearest_neighbours
 from skyledger.operators.quality import is_missing, out_of_range
+from skyledger.operators.repeats import has_repeats, past_the_hour
 from skyledger.rules import MEASURES, REQUIRED_COLUMNS, ROWS_PER_LOCATION
 from skyledger.session import checkpoint
 
@@ -109,8 +110,8 @@ def rank_faulty_days(silver: DataFrame, locations: DataFrame, neighbour_km: floa
 def _daily_signals(silver: DataFrame) -> DataFrame:
     """For each city day that is complete and passes the checks: its ``signals``, and the city's ``usual`` ones."""
     fails = F.greatest(*map(is_missing, REQUIRED_COLUMNS), out_of_range())
-    deliveries = placed(silver).groupBy("city", "day", "date", "ingest_day")
-    faulted = deliveries.agg(((F.count("*") > 1) | F.bool_or(fails)).alias("fails")).where("fails")
+    deliveries = placed(silver).groupBy("city", "day", "ingest_day", past_the_hour())
+    faulted = deliveries.agg((has_repeats() | F.bool_or(fails)).alias("fails")).where("fails")
     usual = ", ".join(f"median(signals[{at}]) OVER (PARTITION BY city)" for at in _PLACES)
     return (
         current_readings(silver)
