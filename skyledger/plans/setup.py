@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.operators.cleaning import clean
+from skyledger.operators.days import gathered
 from skyledger.operators.summary import summarise_days
 from skyledger.sources.export import Export
 from skyledger.sources.warehouse import CORE_TABLES, Warehouse
@@ -53,7 +54,7 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
 
 def import_bronze(warehouse: Warehouse, bronze: DataFrame) -> None:
     """Copy in, unchanged, the raw readings of every ingest day that the warehouse lacks."""
-    warehouse.bronze.append_days(bronze)
+    warehouse.bronze.append_days(gathered(bronze, "ingest_day"), laid_out=True)
 
 
 def import_audit_log(warehouse: Warehouse, log: DataFrame) -> None:
@@ -63,7 +64,7 @@ def import_audit_log(warehouse: Warehouse, log: DataFrame) -> None:
 
 def import_silver(warehouse: Warehouse, bronze: DataFrame) -> None:
     """Clean raw readings, in whatever order they lie, into the ingest days that silver lacks."""
-    warehouse.silver.append_days(clean(bronze.hint("rebalance", "ingest_day")))
+    warehouse.silver.append_days(clean(gathered(bronze, "ingest_day")))
 
 
 def import_gold_keys(warehouse: Warehouse, keys: DataFrame) -> None:

@@ -124,10 +124,11 @@ class Table:
         self.finish_rewrite()
         self._insert(rows, overwrite=False, laid_out=laid_out)
 
-    def append_days(self, rows: DataFrame) -> None:
+    def append_days(self, rows: DataFrame, laid_out: bool = False) -> None:
         """Add the rows of the days that the table lacks. Days that it has are left as they are."""
         self.finish_rewrite()
-        self._insert(rows.where(F.isnotnull(self._day_column) & ~among(self._day_column, self.days())), overwrite=True)
+        is_new = F.isnotnull(self._day_column) & ~among(self._day_column, self.days())
+        self._insert(rows.where(is_new), overwrite=True, laid_out=laid_out)
 
     def append_new(self, rows: DataFrame, key: Sequence[str], days: Collection[Day] | None = None) -> None:
         """Add the rows whose key the table lacks, which also completes a write that was cut short.

@@ -5,6 +5,8 @@ import pytest
 from skyledger.plans import setup
 from skyledger.session import checkpoint, ensure_folder, shared_folder, unique_name
 from skyledger.sources.warehouse import CORE_TABLES, ROW_KEY, Warehouse
+from tests.compare import assert_same_rows
+from tests.effort import effort_of, many_readings
 from tests.samples import at, batch, bronze_of, counts, files_of, jan, reading, reopened, silver_of, values
 
 
@@ -39,6 +41,21 @@ def test_appending_days_leaves_stored_days_alone(spark, warehouse):
     assert before < files_of(warehouse)
 
 
+@pytest.mark.parametrize(("layer", "load"), [("bronze", setup.import_bronze), ("silver", setup.import_silver)])
+def test_a_history_that_lies_by_day_is_imported_without_a_shuffle(spark, warehouse, layer, load):
+    rows = many_readings(spark)
+    with effort_of(spark) as effort:
+        load(warehouse, rows)
+    assert effort.shuffled_rows < 100
+    assert_same_rows(getattr(warehouse, layer).read().select(*ROW_KEY), rows.select(*ROW_KEY))
+
+
+def test_a_scattered_history_is_gathered_into_a_file_per_day(spark, warehouse):
+    setup.import_bronze(warehouse, many_readings(spark).repartition(8))
+    assert [len(names) for names in warehouse.bronze.files().values()] == [1, 1]
+    assert counts(warehouse.bronze.read(), "ingest_day") == {jan(1): 48_000, jan(2): 48_000}
+
+
 def test_appending_by_key_completes_a_partial_write(spark, warehouse):
     rows = [reading(None, None), *batch(1), *batch(2)]
     warehouse.silver.append_new(silver_of(spark, rows[:20]), ROW_KEY)
