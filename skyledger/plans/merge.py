@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions.calendar import Day
 from skyledger.functions.times import among
-from skyledger.operators.cleaning import current_readings, placed
-from skyledger.operators.days import collect_days
+from skyledger.operators.cleaning import current_parts, current_readings, placed
+from skyledger.operators.days import collect_days, is_scattered
 from skyledger.operators.keys import BROADCAST_ROWS
 from skyledger.operators.progress import late_rows
 from skyledger.plans.publish import gold_rows
@@ -18,7 +18,7 @@ from skyledger.session import checkpoint
 from skyledger.sources.tables import Table, TableSpec
 from skyledger.sources.warehouse import Warehouse
 
-CURRENT_READINGS = TableSpec("silver", "weather_current", schemas.CURRENT_READINGS, ("day",))
+CURRENT_READINGS = TableSpec("silver", "weather_current", schemas.CURRENT_READINGS, ("day",), rebalance=False)
 
 
 def upsert_current(table: Table, silver: DataFrame) -> list[Day]:
@@ -30,12 +30,20 @@ def upsert_current(table: Table, silver: DataFrame) -> list[Day]:
     incoming = placed(silver).select(*table.spec.schema)
     days = collect_days(incoming, "day")
     if set(days).isdisjoint(table.days()):
-        table.overwrite(current_readings(incoming))
+        table.overwrite(_current_by_day(incoming))
     else:
-        table.rewrite(current_readings(incoming.unionByName(table.read(days))))
+        table.rewrite(_current_by_day(incoming.unionByName(table.read(days))), laid_out=True)
     return days
 
 
+def _current_by_day(readings: DataFrame) -> DataFrame:
+    """The current readings, laid out for a write by day. Those without rivals move only if they lie scattered."""
+    if is_scattered(readings, "day"):
+        return current_readings(readings).hint("rebalance", "day")
+    single, winners = current_parts(readings)
+    return single.unionByName(winners.hint("rebalance", "day"))
+
+
 def summarise_only(silver: DataFrame, city_days: DataFrame, now: datetime) -> DataFrame:
     """The gold rows of some stored ``city_days``.
 

@@ -1,12 +1,15 @@
 """Merges and the dashboard's data sets."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from skyledger.operators.cleaning import clean
 from skyledger.operators.summary import summarise_days
 from skyledger.plans import dashboard, merge
 from skyledger.plans.merge import CURRENT_READINGS, merge_late_rows, upsert_current
 from skyledger.plans.publish import gold_rows
-from tests.samples import NOW, at, batch, files_of, jan, reading, reopened, silver_of, values
+from tests.effort import effort_of, many_readings
+from tests.samples import NOW, at, batch, counts, files_of, jan, reading, reopened, silver_of, values
 
 
 @pytest.mark.parametrize("order", [(0, 1, 1), (1, 0, 0)])
@@ -26,6 +29,16 @@ def test_upserts_give_the_same_table_in_any_order(spark, warehouse, order):
     ]
 
 
+def test_an_upsert_shuffles_only_the_readings_that_may_have_rivals(spark, warehouse):
+    table, first = warehouse.table(CURRENT_READINGS), many_readings(spark, cities=4000)
+    revised = first.where("id < 240").withColumns({"id": F.col("id") + 1_000_000, "rain": F.lit(2.0)})
+    with effort_of(spark) as effort:
+        for load in (first, revised):
+            upsert_current(table, clean(load, NOW))
+    assert 0 < effort.shuffled_rows < 192_000 / 4
+    assert counts(table.read(), "rain") == {0.0: 192_000 - 240, 2.0: 240}
+
+
 def test_late_rows_change_only_their_own_city_days(spark, warehouse):
     early, late = [reading(), reading("Brix"), reading(date=at(5))], [reading(temperature_2m=30), reading("Cora")]
     warehouse.gold.append_days(gold_rows(silver_of(spark, early), at(9)))
