@@ -1,5 +1,6 @@
 """Telling extreme weather without its weather code."""
 
+import math
 from datetime import date
 
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -23,6 +24,9 @@ FEATURES = (
 # Below every real value, so that one split sets the missing ones apart.
 _MISSING = -1e6
 
+# MLlib keeps a task's training rows as one block of objects, ten times the size of the Parquet that they came from.
+_TASK_ROWS = 250_000
+
 
 def impute_extreme_flag(silver: DataFrame, cutoff: date) -> DataFrame:
     """Predict the extreme flag of each row that has no code or was ingested from ``cutoff`` on.
@@ -30,14 +34,18 @@ def impute_extreme_flag(silver: DataFrame, cutoff: date) -> DataFrame:
     A decision tree learns the share of extreme readings from all other rows. Weather codes are themselves
     thresholds on the measures, which suits a tree.
     """
-    rows = with_features(silver, FEATURES, _MISSING).withColumn("label", F.col("is_extreme_weather").cast("double"))
+    rows = silver.withColumn("label", F.col("is_extreme_weather").cast("double"))
     known = F.isnotnull("weather_code") & (F.col("ingest_day") < cutoff)
-    training, scored = rows.where(known), rows.where(~known)
-    if training.isEmpty():
+    training, scored = rows.where(known), with_features(rows.where(~known), FEATURES, _MISSING)
+    tasks = math.ceil(training.count() / _TASK_ROWS)
+    if tasks > 1:
+        # Sorted, so that the sample from which the tree takes its thresholds is the same in every run.
+        training = training.repartition(tasks, "id").sortWithinPartitions("id")
+    if not tasks:
         scored = scored.withColumn("prediction", F.lit(0.0))
     else:
         tree = DecisionTreeRegressor(maxDepth=8, maxBins=128, minInstancesPerNode=3, seed=0)
-        scored = tree.fit(training).transform(scored)
+        scored = tree.fit(with_features(training, FEATURES, _MISSING)).transform(scored)
     return scored.selectExpr(
         "id",
         "if(weather_code IS NULL, NULL, is_extreme_weather) AS actual_extreme",
