@@ -7,6 +7,7 @@ from skyledger.functions.exact import nan_to_null
 from skyledger.functions.names import folded_name
 from skyledger.operators.keys import flag_unmatched, never_broadcast
 from skyledger.operators.quality import is_missing, out_of_range
+from skyledger.operators.repeats import split_repeats
 from skyledger.rules import MEASURES, REQUIRED_COLUMNS
 
 FAULTS = ("has_null", "out_of_range", "is_surplus")
@@ -49,11 +50,14 @@ def flag_faults(bronze: DataFrame) -> DataFrame:
 
     Among the copies of a reading in one day's batch, all but the one with the least id are surplus. That one is
     found again by its id, which spreads the join evenly even if a single reading is a third of the table.
+    Only rows that may have copies take part in it, and they are gathered by day again; the others stay in their tasks.
     """
     reading = ["ingest_day", "city", "date"]
-    originals = never_broadcast(bronze.groupBy(*reading).agg(F.min("id").alias("id")))
+    single, contested = split_repeats(bronze, "ingest_day")
+    originals = never_broadcast(contested.groupBy(*reading).agg(F.min("id").alias("id")))
+    judged = flag_unmatched(contested, originals, [*reading, "id"], "is_surplus").hint("rebalance", "ingest_day")
     flags = {"has_null": F.greatest(*map(is_missing, REQUIRED_COLUMNS)), "out_of_range": out_of_range()}
-    return flag_unmatched(bronze, originals, [*reading, "id"], "is_surplus").withColumns(flags)
+    return single.withColumn("is_surplus", F.lit(False)).unionByName(judged).withColumns(flags)
 
 
 def measure_profile(bronze: DataFrame) -> DataFrame:

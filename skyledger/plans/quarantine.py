@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.operators.days import collect_days
+from skyledger.operators.days import collect_days, gathered
 from skyledger.operators.diagnostics import FAULTS, flag_faults
-from skyledger.session import checkpoint
+from skyledger.session import snapshot
 from skyledger.sources.tables import TableSpec
 from skyledger.sources.warehouse import Warehouse
 
 _ROWS = {**schemas.RAW_READINGS, "ingest_day": "DATE"}
 
-ACCEPTED_ROWS = TableSpec("bronze", "accepted_rows", _ROWS, ("ingest_day",))
+ACCEPTED_ROWS = TableSpec("bronze", "accepted_rows", _ROWS, ("ingest_day",), rebalance=False)
 QUARANTINED_ROWS = TableSpec(
     "bronze", "quarantined_rows", {**_ROWS, **dict.fromkeys(FAULTS, "BOOLEAN")}, ("ingest_day",)
 )
@@ -23,7 +23,7 @@ def quarantine_rows(warehouse: Warehouse, bronze: DataFrame) -> None:
 
     Rows are flagged once and both tables are written from that result, so no row can be in both or in neither.
     """
-    flagged, is_faulty = checkpoint(flag_faults(bronze)), F.expr(" OR ".join(FAULTS))
+    flagged, is_faulty = snapshot(flag_faults(bronze)), F.expr(" OR ".join(FAULTS))
     days = collect_days(flagged, "ingest_day")
     warehouse.table(QUARANTINED_ROWS).replace_days(flagged.where(is_faulty), days)
-    warehouse.table(ACCEPTED_ROWS).replace_days(flagged.where(~is_faulty), days)
+    warehouse.table(ACCEPTED_ROWS).replace_days(gathered(flagged.where(~is_faulty), "ingest_day"), days)

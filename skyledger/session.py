@@ -111,6 +111,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def snapshot(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, which suits many wide rows. It is removed when the application ends."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "snapshot")
+    rows.write.parquet(folder)
+    file_system, path = locate(spark, folder)
+    file_system.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. The lineage stays, so lost parts are computed again."""

@@ -5,6 +5,7 @@ import unicodedata
 from skyledger.operators import diagnostics
 from skyledger.operators.quality import check_batch, score_days
 from skyledger.plans.quarantine import ACCEPTED_ROWS, QUARANTINED_ROWS, quarantine_rows
+from tests.effort import effort_of, many_readings
 from tests.samples import NAN, at, batch, bronze_of, jan, location_list, reading, values
 
 
@@ -84,6 +85,16 @@ def test_quarantine_takes_exactly_the_faulty_rows(spark, warehouse):
     assert values(warehouse.table(ACCEPTED_ROWS).read(), "id") == ids[1:3]
 
 
+def test_quarantine_shuffles_only_faulty_rows_and_those_that_may_have_copies(spark, warehouse):
+    sound = many_readings(spark)
+    copies = sound.where("id < 240").withColumn("id", sound.id + 1_000_000)
+    with effort_of(spark) as effort:
+        quarantine_rows(warehouse, sound.union(copies))
+    assert 0 < effort.shuffled_rows < 96_000 / 4
+    assert values(warehouse.table(ACCEPTED_ROWS).read(), "id") == list(range(96_000))
+    assert values(warehouse.table(QUARANTINED_ROWS).read(), "id") == list(range(1_000_000, 1_000_240))
+
+
 def test_unlisted_names_are_matched_across_case_spaces_and_unicode_form(spark):
     listed = location_list(spark, dict.fromkeys(["Zürs", "ZÜRS", "Щука"], (0.0, 0.0)))
     likely = {"": None, " zürs ": "ZÜRS", unicodedata.normalize("NFD", "Zürs"): "ZÜRS", "Zurs": None, "щУКА": "Щука"}
