@@ -1,6 +1,6 @@
 """What Spark's tasks did during a block, and made-up readings that are many enough to show it."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.cleaning import with_ingest_day
 from skyledger.session import unique_name
-from tests.samples import MILD, at
+from skyledger.sources.export import TABLES, Export
+from tests.samples import MILD, at, fetch, frame, location_list, recorded
 
 
 @dataclass
@@ -48,3 +49,16 @@ def many_readings(spark: SparkSession, days: int = 2, cities: int = 2000) -> Dat
         f"timestamp_seconds({start} + id div {batch_rows} * 86400 + id % 24 * 3600) AS date",
     )
     return with_ingest_day(rows.withColumns({name: F.lit(value) for name, value in MILD.items()}))
+
+
+def assert_history_is_not_shuffled(spark: SparkSession, job: Callable[..., DataFrame], folder: str) -> None:
+    """Run a job on a new export with a long, loaded history and two small new days; most rows must stay in place."""
+    export, history = Export(spark, folder), many_readings(spark)
+    loads = history.selectExpr("ingested_at", "ingested_at AS transformed_at").distinct()
+    large = {"weather_raw": history, "silver_loads": loads, "locations": location_list(spark)}
+    small = {"hourly_blocks": recorded(5), "forecast_payloads": fetch(7)}
+    for name, schema in TABLES.items():
+        export.write(name, large[name] if name in large else frame(spark, schema, small.get(name, [])))
+    with effort_of(spark) as effort:
+        assert not job(spark, folder).isEmpty()
+    assert 0 < effort.shuffled_rows < history.count() / 2
