@@ -2,12 +2,13 @@
 
 import pytest
 
-from skyledger.queries import backfills
+from skyledger.queries import backfills, layers
 from tests.effort import assert_history_is_not_shuffled
 
 JOBS = [
     backfills.backfill_force,
     backfills.backfill_missing,
+    layers.daily_refresh,
 ]
 
 
