@@ -9,6 +9,7 @@ JOBS = [
     backfills.backfill_force,
     backfills.backfill_missing,
     layers.daily_refresh,
+    backfills.backfill_city_gaps,
 ]
 
 
