@@ -15,9 +15,10 @@ from tests.samples import MILD, at, fetch, frame, location_list, recorded
 
 @dataclass
 class Effort:
-    """The rows that all tasks shuffled, and the most execution memory that the tasks of one stage took together."""
+    """What all tasks shuffled, and the most execution memory that the tasks of one stage took together."""
 
     shuffled_rows: int = 0
+    shuffled_bytes: int = 0
     memory_bytes: int = 0
 
 
@@ -36,6 +37,7 @@ def effort_of(spark: SparkSession) -> Iterator[Effort]:
         if context.statusTracker().getStageInfo(stage):
             figures = context._jsc.sc().statusStore().lastStageAttempt(stage)
             effort.shuffled_rows += figures.shuffleWriteRecords()
+            effort.shuffled_bytes += figures.shuffleWriteBytes()
             effort.memory_bytes = max(effort.memory_bytes, figures.peakExecutionMemory())
 
 

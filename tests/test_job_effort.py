@@ -2,8 +2,13 @@
 
 import pytest
 
+from skyledger.operators.days import day_frame
 from skyledger.queries import backfills, layers
-from tests.effort import assert_history_is_not_shuffled
+from skyledger.rules import MEASURES
+from skyledger.session import checkpoint
+from skyledger.sources.history import RecordedHistory, fetch_history
+from tests.effort import assert_history_is_not_shuffled, effort_of
+from tests.samples import at, counts, jan, location_list
 
 JOBS = [
     backfills.backfill_force,
@@ -16,3 +21,25 @@ JOBS = [
 @pytest.mark.parametrize("job", JOBS)
 def test_the_history_is_not_shuffled(spark, tmp_path, job):
     assert_history_is_not_shuffled(spark, job, str(tmp_path))
+
+
+def many_locations(spark, cities=2000):
+    return location_list(spark, {f"City {number}": (1.0, 2.0) for number in range(cities)})
+
+
+def random_blocks(spark, cities=2000):
+    """A block per city for 1 January. The values are made up at random, so that they do not compress."""
+    hourly = ", ".join(f"transform(sequence(1, 24), hour -> rand({n})) AS {name}" for n, name in enumerate(MEASURES))
+    axis = f"{int(at(1).timestamp())}L AS start_s", f"{int(at(2).timestamp())}L AS end_s", "3600L AS interval_s"
+    request = "id AS location_idx", "DATE'2024-01-01' AS target_day", "'archive' AS endpoint"
+    return checkpoint(spark.range(cities).selectExpr("id AS block_id", *request, *axis, f"struct({hourly}) AS hourly"))
+
+
+def test_a_fetch_shuffles_the_recorded_arrays_once(spark):
+    blocks = random_blocks(spark)
+    with effort_of(spark) as once:
+        checkpoint(blocks.repartition("block_id"))
+    with effort_of(spark) as effort:
+        answers = fetch_history(RecordedHistory(blocks), many_locations(spark), day_frame(spark, [jan(1)]), jan(31))
+    assert effort.shuffled_bytes < 1.5 * once.shuffled_bytes
+    assert counts(answers.where("city = 'City ' || answer_id"), "reason") == {None: 2000}
