@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.functions.times import among
 from skyledger.operators.cleaning import clean
-from skyledger.operators.days import gathered
+from skyledger.operators.days import collect_days, gathered
 from skyledger.operators.summary import summarise_days
 from skyledger.sources.export import Export
 from skyledger.sources.warehouse import CORE_TABLES, Warehouse
@@ -77,4 +78,5 @@ def import_gold_days(warehouse: Warehouse, silver: DataFrame, keys: DataFrame) -
     """Summarise the days that were published elsewhere, keeping the time of their publication."""
     # One row per calendar day, so the size is bounded.
     published = F.broadcast(keys.groupBy("day").agg(F.max("loaded_at").alias("loaded_at")))
-    warehouse.gold.append_days(summarise_days(silver).join(published, "day"))
+    readings = silver.where(among("day", collect_days(keys, "day")))
+    warehouse.gold.append_days(summarise_days(readings).join(published, "day"))

@@ -2,13 +2,16 @@
 
 import pytest
 
+from skyledger.operators.cleaning import clean
 from skyledger.operators.days import day_frame
+from skyledger.plans.setup import import_gold_days
 from skyledger.queries import backfills, layers
 from skyledger.rules import MEASURES
 from skyledger.session import checkpoint
+from skyledger.sources.export import TABLES
 from skyledger.sources.history import RecordedHistory, fetch_history
-from tests.effort import assert_history_is_not_shuffled, effort_of
-from tests.samples import at, counts, jan, location_list
+from tests.effort import assert_history_is_not_shuffled, effort_of, many_readings
+from tests.samples import NOW, at, counts, frame, jan, location_list
 
 JOBS = [
     backfills.backfill_force,
@@ -43,3 +46,12 @@ def test_a_fetch_shuffles_the_recorded_arrays_once(spark):
         answers = fetch_history(RecordedHistory(blocks), many_locations(spark), day_frame(spark, [jan(1)]), jan(31))
     assert effort.shuffled_bytes < 1.5 * once.shuffled_bytes
     assert counts(answers.where("city = 'City ' || answer_id"), "reason") == {None: 2000}
+
+
+def test_only_the_published_days_of_a_history_are_summarised(spark, warehouse):
+    keys = frame(spark, TABLES["gold_keys"], [{"day": day, "loaded_at": at(3)} for day in (jan(2), jan(2), None)])
+    with effort_of(spark) as effort:
+        import_gold_days(warehouse, clean(many_readings(spark, days=6), NOW), keys)
+    assert effort.shuffled_rows < 4 * 2000
+    assert counts(warehouse.gold.read(), "day") == {jan(2): 2000}
+    assert counts(warehouse.gold.read(), "hours_of_data") == {24: 2000}
