@@ -32,6 +32,8 @@ _DUE = "The staged rows are due"
 
 # A task writes to several partitions at once instead of sorting its rows by partition. Each open file buffers a page.
 _UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES, "parquet.page.size": 256 << 10}
+# Version 2 of the format stores ids and instants as the differences between neighbours, which are small.
+_ENCODING = {"spark.sql.parquet.compression.codec": "zstd", "parquet.writer.version": "v2"}
 _TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": 1 << 40, "spark.sql.files.openCostInBytes": 1 << 40}
 
 
@@ -218,7 +220,7 @@ class Table:
         absent = set(self.spec.optional).difference(rows.columns)
         columns = [*self._data_columns, *self.spec.partition_by]
         ordered = rows.selectExpr(*(f"NULL AS {name}" if name in absent else name for name in columns))
-        with configured(rows.sparkSession, _UNSORTED_WRITE):
+        with configured(rows.sparkSession, _UNSORTED_WRITE | _ENCODING):
             ordered.write.insertInto(self.name, overwrite=overwrite)
         # A micro-batch writes through a session of its own, which leaves this one's file listing stale.
         self.spark.catalog.refreshTable(self.name)

@@ -56,6 +56,13 @@ def test_a_scattered_history_is_gathered_into_a_file_per_day(spark, warehouse):
     assert counts(warehouse.bronze.read(), "ingest_day") == {jan(1): 48_000, jan(2): 48_000}
 
 
+@pytest.mark.parametrize(("layer", "load"), [("bronze", setup.import_bronze), ("silver", setup.import_silver)])
+def test_unchanging_weather_takes_less_than_a_byte_per_reading(spark, warehouse, layer, load):
+    rows = many_readings(spark)
+    load(warehouse, rows)
+    assert sum(file.stat().st_size for file in files_of(warehouse, layer)) < rows.count()
+
+
 def test_appending_by_key_completes_a_partial_write(spark, warehouse):
     rows = [reading(None, None), *batch(1), *batch(2)]
     warehouse.silver.append_new(silver_of(spark, rows[:20]), ROW_KEY)
