@@ -3,7 +3,8 @@
 import pytest
 
 from skyledger.operators.cleaning import clean
-from skyledger.operators.days import day_frame
+from skyledger.operators.days import DayRange, day_frame
+from skyledger.plans.backfill import fill_city_gaps
 from skyledger.plans.setup import import_gold_days
 from skyledger.queries import backfills, layers
 from skyledger.rules import MEASURES
@@ -11,7 +12,7 @@ from skyledger.session import checkpoint
 from skyledger.sources.export import TABLES
 from skyledger.sources.history import RecordedHistory, fetch_history
 from tests.effort import assert_history_is_not_shuffled, effort_of, many_readings
-from tests.samples import NOW, at, counts, frame, jan, location_list
+from tests.samples import NOW, at, counts, frame, jan, location_list, values
 
 JOBS = [
     backfills.backfill_force,
@@ -55,3 +56,13 @@ def test_only_the_published_days_of_a_history_are_summarised(spark, warehouse):
     assert effort.shuffled_rows < 4 * 2000
     assert counts(warehouse.gold.read(), "day") == {jan(2): 2000}
     assert counts(warehouse.gold.read(), "hours_of_data") == {24: 2000}
+
+
+def test_filling_gaps_does_not_shuffle_the_stored_readings_of_its_own_days(spark, warehouse):
+    stored = many_readings(spark, days=1).where("id <> 29")
+    warehouse.bronze.append_days(stored)
+    source, span = RecordedHistory(random_blocks(spark, cities=10)), DayRange(jan(1), jan(1))
+    with effort_of(spark) as effort:
+        inserted = fill_city_gaps(warehouse, source, many_locations(spark, cities=10), span, jan(31))
+        assert values(inserted, "city", "date") == [("City 1", at(1, 5))]
+    assert effort.shuffled_rows < stored.count() / 10
