@@ -33,7 +33,12 @@ _DUE = "The staged rows are due"
 # A task writes to several partitions at once instead of sorting its rows by partition. Each open file buffers a page.
 _UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES, "parquet.page.size": 256 << 10}
 # Version 2 of the format stores ids and instants as the differences between neighbours, which are small.
-_ENCODING = {"spark.sql.parquet.compression.codec": "zstd", "parquet.writer.version": "v2"}
+# Instants are stored as plain numbers in any session; the default INT96 has no statistics and is decoded row by row.
+_ENCODING = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "parquet.writer.version": "v2",
+}
 _TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": 1 << 40, "spark.sql.files.openCostInBytes": 1 << 40}
 
 
@@ -153,7 +158,9 @@ class Table:
         if begun:
             self._register_stored_partitions()
             stored = never_broadcast(self.read(begun))
-            self.append(unmatched(rows.where(among(self._day_column, begun)), stored, key))
+            missing = unmatched(rows.where(among(self._day_column, begun)), stored, key)
+            # The join scatters the rows, so that every task would otherwise write a file to every partition.
+            self.append(missing.hint("rebalance", *self.spec.partition_by), laid_out=True)
         if wanted - begun:
             self.append_days(rows)
 

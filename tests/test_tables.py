@@ -1,9 +1,10 @@
 """The warehouse's tables and their repeatable writes."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from skyledger.plans import setup
-from skyledger.session import checkpoint, ensure_folder, shared_folder, unique_name
+from skyledger.session import checkpoint, configured, ensure_folder, shared_folder, unique_name
 from skyledger.sources.warehouse import CORE_TABLES, ROW_KEY, Warehouse
 from tests.compare import assert_same_rows
 from tests.effort import effort_of, many_readings
@@ -71,6 +72,24 @@ def test_appending_by_key_completes_a_partial_write(spark, warehouse):
     assert values(warehouse.silver.read(), "id") == [row["id"] for row in rows]
 
 
+def test_completing_a_partial_write_adds_one_file_per_partition(spark, warehouse):
+    rows = batch(1)
+    warehouse.silver.append_new(silver_of(spark, rows[:2]), ROW_KEY)
+    before = files_of(warehouse)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        warehouse.silver.append_new(silver_of(spark, rows), ROW_KEY)
+    assert sorted(file.parent.name for file in files_of(warehouse) - before) == ["day=2024-01-01", "day=2024-01-02"]
+    assert values(warehouse.silver.read(), "id") == [row["id"] for row in rows]
+
+
+def test_instants_are_stored_as_numbers_whatever_the_session_prefers(spark, warehouse):
+    with configured(spark, {"spark.sql.parquet.outputTimestampType": "INT96"}):
+        warehouse.bronze.append_days(bronze_of(spark, batch(1)))
+    (file,) = files_of(warehouse)
+    types = {column.name: column.physical_type for column in pq.read_metadata(file).schema}
+    assert types["ingested_at"] == types["date"] == "INT64"
+
+
 def test_replacing_days_also_removes_partitions_that_get_no_rows(spark, warehouse):
     strays = [reading(date=None), reading(date=at(20))]
     warehouse.silver.append_days(silver_of(spark, strays + batch(1) + batch(2) + batch(3)))
