@@ -34,11 +34,7 @@ _DUE = "The staged rows are due"
 _UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES, "parquet.page.size": 256 << 10}
 # Version 2 of the format stores ids and instants as the differences between neighbours, which are small.
 # Instants are stored as plain numbers in any session; the default INT96 has no statistics and is decoded row by row.
-_ENCODING = {
-    "spark.sql.parquet.compression.codec": "zstd",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "parquet.writer.version": "v2",
-}
+_ENCODING = {"parquet.writer.version": "v2", "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 _TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": 1 << 40, "spark.sql.files.openCostInBytes": 1 << 40}
 
 
@@ -51,6 +47,7 @@ class TableSpec:
         optional: columns that a writer may leave out; they are stored as null.
         rebalance: shuffle before each write, which merges small days into few files and splits a large day over
             many tasks. Off for tables whose rows arrive already laid out.
+        compression: the Parquet codec of new files; by default the session's.
     """
 
     layer: str
@@ -59,6 +56,7 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
     rebalance: bool = True
+    compression: str | None = None
 
 
 class Table:
@@ -232,7 +230,8 @@ class Table:
         absent = set(self.spec.optional).difference(rows.columns)
         columns = [*self._data_columns, *self.spec.partition_by]
         ordered = rows.selectExpr(*(f"NULL AS {name}" if name in absent else name for name in columns))
-        with configured(rows.sparkSession, _UNSORTED_WRITE | _ENCODING):
+        codec = {"spark.sql.parquet.compression.codec": self.spec.compression} if self.spec.compression else {}
+        with configured(rows.sparkSession, _UNSORTED_WRITE | _ENCODING | codec):
             ordered.write.insertInto(self.name, overwrite=overwrite)
         # A micro-batch writes through a session of its own, which leaves this one's file listing stale.
         self.spark.catalog.refreshTable(self.name)

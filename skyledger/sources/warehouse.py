@@ -10,7 +10,10 @@ BRONZE = TableSpec("bronze", "weather_raw", schemas.BRONZE, ("ingest_day",), opt
 AUDIT_LOG = TableSpec("bronze", "check_log", schemas.AUDIT_LOG, optional=("ingest_day", "load_id"))
 # A batch spans two days and a day draws on two batches: loads prune silver by ingest day, gold prunes it by day.
 # Its rows come straight from bronze's files, so writing it needs no shuffle.
-SILVER = TableSpec("silver", "weather_cleaned", schemas.SILVER, ("ingest_day", "day"), rebalance=False)
+# As the largest table, it is packed hardest.
+SILVER = TableSpec(
+    "silver", "weather_cleaned", schemas.SILVER, ("ingest_day", "day"), rebalance=False, compression="zstd"
+)
 GOLD = TableSpec("gold", "weather_daily", schemas.GOLD, ("day",))
 
 CORE_TABLES = (BRONZE, AUDIT_LOG, SILVER, GOLD)
